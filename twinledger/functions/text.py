@@ -55,7 +55,7 @@ def strip_leading_prefix(
 def strict_date(day: str | Column, pattern: str = "yyyyMMdd") -> Column:
     """The date of an exactly-eight-digit ``yyyyMMdd`` text, else null (never an error)."""
     c = _col(day)
-    return F.when(c.rlike(EIGHT_DIGITS), F.try_to_date(c, F.lit(pattern)))
+    return F.when(c.rlike(EIGHT_DIGITS), F.try_to_date(c, pattern))
 
 
 def display_date(day: str | Column, out_pattern: str = "dd/MM/yyyy") -> Column:
