@@ -124,44 +124,55 @@ def daily_series(conformed: DataFrame) -> DataFrame:
 def forecast(series: DataFrame, horizon: int = 7, history: int = 28) -> DataFrame:
     """Forecast ``horizon`` days after the last day of each type.
 
-    A weekday-seasonal level times a linear trend: for each type, the mean
-    per weekday over the last ``history`` days, scaled by the ratio of the
-    fitted trend at the forecast day to the trend at the window's middle.
-    Series are tiny (days x types); everything stays in Spark.
+    Multiplicative weekday seasonality with a linear trend: over the last
+    ``history`` days of each type, each weekday's mean is its level; each
+    day divided by its weekday level gives a deseasonalised ratio, whose
+    least-squares line over time is the trend.  A forecast is the weekday
+    level times the trend line at that day.  Series are tiny (days x
+    types), so all of it is a few small aggregations and joins in Spark.
     """
     last = series.groupBy(F.col("type_recharge").alias("_t")).agg(F.max("_date").alias("_last"))
-    recent = series.join(last, F.col("type_recharge").eqNullSafe(F.col("_t"))).where(
-        F.datediff(F.col("_last"), F.col("_date")) < history
-    ).select("type_recharge", "_date", "cnt", "amount", "_last")
-    t = F.datediff(F.col("_date"), F.col("_last")).cast("double")
-    fit = recent.groupBy("type_recharge", "_last").agg(
-        F.avg(t).alias("_tm"),
-        F.avg("cnt").alias("_cm"),
-        F.avg("amount").alias("_am"),
-        F.covar_pop(t, F.col("cnt")).alias("_cc"),
-        F.covar_pop(t, F.col("amount")).alias("_ca"),
-        F.var_pop(t).alias("_vt"),
-        F.count(F.lit(1)).alias("basis_days"),
+    recent = (
+        series.join(last, F.col("type_recharge").eqNullSafe(F.col("_t")))
+        .where(F.datediff(F.col("_last"), F.col("_date")) < history)
+        .select("type_recharge", "_date", "cnt", "amount", "_last", F.dayofweek("_date").alias("_dow"))
     )
-    weekday = recent.groupBy(F.col("type_recharge").alias("_wt"), F.dayofweek("_date").alias("_wdow")).agg(
+    weekday = recent.groupBy(F.col("type_recharge").alias("_wt"), F.col("_dow").alias("_wdow")).agg(
         F.avg("cnt").alias("_wc"), F.avg("amount").alias("_wa")
     )
-    future = fit.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn(
-        "_date", F.date_add(F.col("_last"), F.col("_h"))
-    ).withColumn("_dow", F.dayofweek("_date"))
-    j = future.join(weekday, [F.col("type_recharge").eqNullSafe(F.col("_wt")), F.col("_dow") == F.col("_wdow")], "left")
-    slope_c = F.when(F.col("_vt") > 0, F.col("_cc") / F.col("_vt")).otherwise(F.lit(0.0))
-    slope_a = F.when(F.col("_vt") > 0, F.col("_ca") / F.col("_vt")).otherwise(F.lit(0.0))
-    shift = F.col("_h").cast("double") - F.col("_tm")
-    level_c = F.coalesce(F.col("_wc"), F.col("_cm"))
-    level_a = F.coalesce(F.col("_wa"), F.col("_am"))
-    trend_c = F.when(F.col("_cm") > 0, (F.col("_cm") + slope_c * shift) / F.col("_cm")).otherwise(F.lit(1.0))
-    trend_a = F.when(F.col("_am") > 0, (F.col("_am") + slope_a * shift) / F.col("_am")).otherwise(F.lit(1.0))
+    same_weekday = [F.col("type_recharge").eqNullSafe(F.col("_wt")), F.col("_dow") == F.col("_wdow")]
+    ratios = recent.join(weekday, same_weekday).select(
+        "type_recharge",
+        "_last",
+        F.datediff(F.col("_date"), F.col("_last")).cast("double").alias("_x"),
+        F.when(F.col("_wc") != 0, F.col("cnt") / F.col("_wc")).alias("_rc"),
+        F.when(F.col("_wa") != 0, F.col("amount") / F.col("_wa")).alias("_ra"),
+    )
+    fit = ratios.groupBy("type_recharge", "_last").agg(
+        F.avg("_x").alias("_xm"),
+        F.avg("_rc").alias("_rcm"),
+        F.avg("_ra").alias("_ram"),
+        F.covar_pop("_x", "_rc").alias("_cc"),
+        F.covar_pop("_x", "_ra").alias("_ca"),
+        F.var_pop("_x").alias("_vx"),
+        F.count(F.lit(1)).alias("basis_days"),
+    )
+    future = (
+        fit.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .withColumn("_date", F.date_add(F.col("_last"), F.col("_h")))
+        .withColumn("_dow", F.dayofweek("_date"))
+    )
+    j = future.join(weekday, same_weekday, "left")
+    shift = F.col("_h").cast("double") - F.col("_xm")
+    slope_c = F.when(F.col("_vx") > 0, F.col("_cc") / F.col("_vx")).otherwise(F.lit(0.0))
+    slope_a = F.when(F.col("_vx") > 0, F.col("_ca") / F.col("_vx")).otherwise(F.lit(0.0))
+    trend_c = F.coalesce(F.col("_rcm"), F.lit(1.0)) + slope_c * shift
+    trend_a = F.coalesce(F.col("_ram"), F.lit(1.0)) + slope_a * shift
     return j.select(
         "type_recharge",
         F.date_format("_date", "yyyyMMdd").alias("day"),
-        F.greatest(F.lit(0.0), level_c * trend_c).alias("forecast_cnt"),
-        (level_a * trend_a).alias("forecast_mnt"),
+        F.greatest(F.lit(0.0), F.coalesce(F.col("_wc"), F.lit(0.0)) * trend_c).alias("forecast_cnt"),
+        (F.coalesce(F.col("_wa"), F.lit(0.0)) * trend_a).alias("forecast_mnt"),
         "basis_days",
     )
 

@@ -312,14 +312,14 @@ def multi_pass(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame
     subscriber, type, plan and day whatever the amount (in amount order).
     Pass 3 pairs leftovers with the same subscriber, type, plan and amount
     whose valid days are one day apart.  What is left is listed with pass
-    null.  ``copies`` counts identical pairs (or identical unmatched rows).
+    null and ``unmatched_side``, the feed holding it.  ``copies`` counts identical pairs (or identical unmatched rows).
     Each pass's leftovers are checkpointed in the shared folder, so later
     passes neither recompute nor carry the earlier plans.
     """
     counts = tp.copy_counts(conformed_in, conformed_zebra)
     m = F.least(LEFT_COPIES, RIGHT_COPIES)
     exact = counts.where(m > 0).select(
-        F.lit(1).alias("pass"), *PAIR_KEYS,
+        F.lit(1).alias("pass"), F.lit(None).cast("string").alias("unmatched_side"), *PAIR_KEYS,
         F.col("day").alias("in_day"), F.col("day").alias("ze_day"),
         F.col("montant").alias("in_montant"), F.col("montant").alias("ze_montant"),
         m.alias("copies"),
@@ -338,10 +338,10 @@ def multi_pass(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame
     ).select(*PAIR_KEYS, "montant", F.substring("day", 1, 4).alias("year"), F.substring("day", 5, 2).alias("month"), "day", "side", "_used")
     rest3 = _consume(rest2, used3)
 
-    out2 = pairs2.select(F.lit(2).alias("pass"), *PAIR_KEYS, F.col("day").alias("in_day"), F.col("day").alias("ze_day"), "in_montant", "ze_montant", "copies")
-    out3 = pairs3.select(F.lit(3).alias("pass"), *PAIR_KEYS, "in_day", "ze_day", F.col("montant").alias("in_montant"), F.col("montant").alias("ze_montant"), "copies")
+    out2 = pairs2.select(F.lit(2).alias("pass"), F.lit(None).cast("string").alias("unmatched_side"), *PAIR_KEYS, F.col("day").alias("in_day"), F.col("day").alias("ze_day"), "in_montant", "ze_montant", "copies")
+    out3 = pairs3.select(F.lit(3).alias("pass"), F.lit(None).cast("string").alias("unmatched_side"), *PAIR_KEYS, "in_day", "ze_day", F.col("montant").alias("in_montant"), F.col("montant").alias("ze_montant"), "copies")
     unmatched = rest3.select(
-        F.lit(None).cast("int").alias("pass"), *PAIR_KEYS,
+        F.lit(None).cast("int").alias("pass"), F.col("side").alias("unmatched_side"), *PAIR_KEYS,
         F.when(F.col("side") == tp.IN_SIDE, F.col("day")).alias("in_day"),
         F.when(F.col("side") == tp.ZEBRA_SIDE, F.col("day")).alias("ze_day"),
         F.when(F.col("side") == tp.IN_SIDE, F.col("montant")).alias("in_montant"),

@@ -30,10 +30,15 @@ def stream_location(path: str) -> str:
 
 
 def read_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None, recursive: bool = True
 ) -> DataFrame:
-    """A stream of the Parquet files under ``path``, under a declared schema."""
-    reader = spark.readStream.schema(schema)
+    """A stream of the Parquet files under ``path``, under a declared schema.
+
+    With ``recursive`` (the default) files in sub-folders of a landing
+    folder count too, for instance one sub-folder per delivered load; the
+    files must then carry every column, since folder names are not read.
+    """
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", str(recursive).lower())
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(stream_location(path))
