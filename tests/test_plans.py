@@ -13,19 +13,30 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _scans(df) -> list[str]:
+    """The scan nodes of the plan, one string each."""
+    return [line for line in _plan(df).splitlines() if "FileScan parquet" in line]
+
+
+def _pushed(scan: str) -> str:
+    return scan.split("PushedFilters: [")[1].split("]")[0]
+
+
 def test_in_scan_prunes_columns_and_pushes_the_channel_filter(spark, small_dir):
-    plan = _plan(batch.conform_in_feed(spark, small_dir))
-    assert "PushedFilters" in plan and "canal_recharge" in plan.split("PushedFilters")[1][:2000]
-    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    df = batch.conform_in_feed(spark, small_dir)
+    plan = _plan(df)
+    (scan,) = _scans(df)
+    assert "EqualTo(canal_recharge,Ca Seddo)" in _pushed(scan)
+    read_schema = scan.split("ReadSchema: ")[1]
     for unused in ("region", "segment", "zone_drv", "channel_ca_recharge"):
         assert unused not in read_schema
     assert "PythonUDF" not in plan and "EvalPython" not in plan
 
 
 def test_zebra_scan_pushes_the_code_filter(spark, small_dir):
-    plan = _plan(batch.conform_zebra_feed(spark, small_dir))
-    assert "type_recharge" in plan.split("PushedFilters")[1][:2000]
-    read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
+    (scan,) = _scans(batch.conform_zebra_feed(spark, small_dir))
+    assert "In(type_recharge" in _pushed(scan)
+    read_schema = scan.split("ReadSchema: ")[1]
     assert "date_recharge" not in read_schema and "heure_recharge" not in read_schema
 
 

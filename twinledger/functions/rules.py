@@ -95,10 +95,20 @@ def left_label(rules: Sequence[Rule], canal: Column, channel: Column) -> Column:
 
 
 def left_keep(rules: Sequence[Rule], canal: Column, channel: Column, keep_canals: Sequence[str] = ()) -> Column:
-    """True when some rule matches a left-feed row or its channel is one of ``keep_canals``."""
+    """True when some rule matches a left-feed row or its channel is one of ``keep_canals``.
+
+    Null where a null text leaves it undecided: as a filter that keeps the
+    row out, and the plain OR of equalities is pushed into the Parquet
+    scan.  Wrap it in ``is_true`` where a stored boolean is wanted.
+    """
     cond = canal.isin(list(keep_canals)) if keep_canals else F.lit(False)
     for rule in rules:
         cond = cond | _rule_condition(rule, canal, channel)
+    return cond
+
+
+def is_true(cond: Column) -> Column:
+    """``cond`` with null read as false."""
     return F.coalesce(cond, F.lit(False))
 
 
@@ -112,9 +122,9 @@ def right_label(rules: Sequence[Rule], code: Column) -> Column:
 
 
 def right_keep(rules: Sequence[Rule], code: Column) -> Column:
-    """True when ``code`` equals some rule's right-feed code exactly."""
+    """True when ``code`` equals some rule's right-feed code exactly (null for a null code)."""
     codes = [r.code for r in rules if r.code is not None]
-    return F.coalesce(code.isin(codes), F.lit(False)) if codes else F.lit(False)
+    return code.isin(codes) if codes else F.lit(False)
 
 
 # -- join-based application, for rule tables too large to inline -----------------------------

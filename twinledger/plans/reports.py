@@ -61,7 +61,7 @@ def zebra_code_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
         )
     code = F.col("type_recharge")
     return codes.select(
-        "type_recharge", "rows", "amount", R.right_keep(rules, code).alias("kept"), R.right_label(rules, code).alias("label")
+        "type_recharge", "rows", "amount", R.is_true(R.right_keep(rules, code)).alias("kept"), R.right_label(rules, code).alias("label")
     )
 
 

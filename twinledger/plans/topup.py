@@ -73,7 +73,7 @@ def in_keep_and_label(in_raw: DataFrame, types: DataFrame, max_rules: int = R.MA
     canal, channel = F.col("canal_recharge"), F.col("channel_name")
     return in_raw.withColumns(
         {
-            "_keep": R.left_keep(rules, canal, channel, ALWAYS_KEPT_IN_CANALS),
+            "_keep": R.is_true(R.left_keep(rules, canal, channel, ALWAYS_KEPT_IN_CANALS)),
             "_label": R.left_label(rules, canal, channel),
         }
     )

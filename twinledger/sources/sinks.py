@@ -130,9 +130,8 @@ def read_report(spark: SparkSession, location: str, schema: T.StructType, fmt: s
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable file or folder of files."""
+    """True when ``path`` holds at least one readable file (a file listing; no job runs)."""
     try:
-        spark.read.format("binaryFile").load(path).select("path").limit(1).collect()
-        return True
+        return len(spark.read.format("binaryFile").load(path).inputFiles()) > 0
     except AnalysisException:
         return False
