@@ -48,7 +48,7 @@ def reconcile_detail_keep_duplicates(spark: SparkSession, data_dir: str) -> Data
 
 
 def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count and amount gaps of the unmatched top-ups per day and type, with the original rules:
+    """Count and amount gaps of the unmatched top-ups per day and type, with the default rules:
     unmatched rows only, gap computed before zero filling, null keys never paired."""
     return tp.summary(reconcile_detail(spark, data_dir))
 
@@ -87,7 +87,7 @@ def decimal_sides(spark: SparkSession, data_dir: str, scale: int = 2) -> tuple[D
 
 
 def reconcile_summary_decimal(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The original summary with amounts as exact decimals: order-independent sums, large amounts distinct."""
+    """The default summary with amounts as exact decimals: order-independent sums, large amounts distinct."""
     a, b = decimal_sides(spark, data_dir)
     detail = tp.detail(a, b)
     zero = F.lit(0).cast("decimal(38,2)")
