@@ -63,10 +63,15 @@ def display_date(day: str | Column, out_pattern: str = "dd/MM/yyyy") -> Column:
     return F.date_format(strict_date(day), out_pattern)
 
 
+def _as_integer(text: str | Column) -> Column:
+    """Text read as an integer (surrounding spaces allowed), else null."""
+    t = F.trim(_col(text))
+    return F.when(t.rlike(r"\A[+-]?[0-9]+\z"), t.try_cast("int"))
+
+
 def stored_month_key(year: str | Column, month: str | Column) -> Column:
     """Stored year and month read as integers, as ``yyyyMM`` text; null unless both are integers."""
-    y = F.when(_col(year).rlike(r"\A[+-]?[0-9]+\z"), _col(year).try_cast("int"))
-    m = F.when(_col(month).rlike(r"\A[+-]?[0-9]+\z"), _col(month).try_cast("int"))
+    y, m = _as_integer(year), _as_integer(month)
     return F.when(y.isNotNull() & m.isNotNull(), F.format_string("%04d%02d", y, m))
 
 

@@ -55,8 +55,9 @@ def approx_heavy_subscribers(spark: SparkSession, data_dir: str, share: float =
         f.zebra_raw.select(F.lit(tp.ZEBRA_SIDE).alias("feed"), "msisdn")
     )
     per = rows.groupBy("feed", "msisdn").agg(F.count(F.lit(1)).alias("rows"))
-    # One row per feed: the table joined to every subscriber count has exactly two rows.
-    totals = rows.groupBy("feed").agg(F.count(F.lit(1)).alias("_feed_rows"))
+    # One row per feed, summed from the per-subscriber counts (null numbers included):
+    # the broadcast side has exactly two rows and the feeds are scanned once.
+    totals = per.groupBy("feed").agg(F.sum("rows").alias("_feed_rows"))
     j = per.where(F.col("msisdn").isNotNull()).join(F.broadcast(totals), "feed")
     out = j.select("feed", "msisdn", "rows", (F.col("rows") / F.col("_feed_rows")).alias("share"))
     return out.where(F.col("share") >= share)
@@ -82,17 +83,17 @@ def sampled_gap_estimate(spark: SparkSession, data_dir: str, fraction: float = 0
     sf = tp.Feeds(f.in_raw.where(keep), f.zebra_raw.where(keep), f.types)
     a, b = tp.conformed_sides(sf)
     rows = a.withColumn(tp.SOURCE, F.lit(tp.IN_SIDE)).unionByName(b.withColumn(tp.SOURCE, F.lit(tp.ZEBRA_SIDE)))
-    g = compare.compare_sides(
-        rows, ["year", "month", "type_recharge"], tp.SOURCE, "montant", tp.IN_SIDE, tp.ZEBRA_SIDE,
-        null_safe=True, missing_as_zero=True,
-    )
-    subs = rows.groupBy("year", "month", "type_recharge").agg(
-        F.hll_sketch_estimate(F.hll_sketch_agg("numero", HLL_LG_K)).alias("sampled_subscribers")
+    is_in, is_ze = F.col(tp.SOURCE) == tp.IN_SIDE, F.col(tp.SOURCE) == tp.ZEBRA_SIDE
+    g = rows.groupBy("year", "month", "type_recharge").agg(
+        F.count_if(is_in).alias("in_cnt"),
+        F.count_if(is_ze).alias("ze_cnt"),
+        F.coalesce(F.sum(F.when(is_in, F.col("montant"))), F.lit(0.0)).alias("in_mnt"),
+        F.coalesce(F.sum(F.when(is_ze, F.col("montant"))), F.lit(0.0)).alias("ze_mnt"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("numero", HLL_LG_K)).alias("sampled_subscribers"),
+    ).withColumns(
+        {"ecart_cnt": F.col("in_cnt") - F.col("ze_cnt"), "ecart_mnt": F.col("in_mnt") - F.col("ze_mnt")}
     )
     scale = F.lit(1.0 / fraction)
-    g = g.join(subs, [g[k].eqNullSafe(subs[k]) for k in ("year", "month", "type_recharge")], "left").select(
-        g["year"], g["month"], g["type_recharge"], "sampled_subscribers", *[g[c] for c in ("in_cnt", "ze_cnt", "in_mnt", "ze_mnt", "ecart_cnt", "ecart_mnt")]
-    )
     return compare.order_nulls_first(
         g.select(
             "year",

@@ -24,7 +24,7 @@ from twinledger.functions.text import clean_text, digits_only_number, folded, st
 from twinledger.operators.diff import LEFT_COPIES, RIGHT_COPIES
 from twinledger.plans import batch
 from twinledger.plans import topup as tp
-from twinledger.sources.workspace import shared_dir
+from twinledger.sources.workspace import shared_dir, stage
 
 PAIR_KEYS = ["numero", "type_recharge", "formule"]
 AMOUNT_TOLERANCE = 1.0
@@ -91,8 +91,11 @@ def clear_with_tolerance(detail: DataFrame, days: int = 1, tolerance: float = AM
 
 
 def reconcile_with_tolerance(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Detail rows without a counterpart even when the day may differ by one and the amount by 1.0."""
-    return clear_with_tolerance(batch.reconcile_detail(spark, data_dir))
+    """Detail rows without a counterpart even when the day may differ by one and the amount by 1.0.
+
+    The detail is probed and joined against itself, so it is staged once.
+    """
+    return clear_with_tolerance(stage(spark, batch.reconcile_detail(spark, data_dir)))
 
 
 # -- near-miss pairs ----------------------------------------------------------------------------
@@ -153,8 +156,11 @@ def near_miss(detail: DataFrame) -> DataFrame:
 
 
 def near_miss_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """IN-only and ZEBRA-only top-ups differing only in amount, or by exactly one day."""
-    return near_miss(batch.reconcile_detail(spark, data_dir))
+    """IN-only and ZEBRA-only top-ups differing only in amount, or by exactly one day.
+
+    Both sides of the pairing come from the detail, so it is staged once.
+    """
+    return near_miss(stage(spark, batch.reconcile_detail(spark, data_dir)))
 
 
 # -- cleaned text -------------------------------------------------------------------------------
@@ -390,5 +396,8 @@ def open_items(detail: DataFrame) -> DataFrame:
 
 
 def open_item_aging(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How long each unmatched top-up stayed open before a counterpart arrived on a later day."""
-    return open_items(batch.reconcile_detail(spark, data_dir))
+    """How long each unmatched top-up stayed open before a counterpart arrived on a later day.
+
+    The detail is read twice (the aging cut-off, then the items), so it is staged once.
+    """
+    return open_items(stage(spark, batch.reconcile_detail(spark, data_dir)))

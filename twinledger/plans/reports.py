@@ -184,23 +184,28 @@ def top_subscribers_by_gap(spark: SparkSession, data_dir: str, top: int = 20) ->
 def in_gaps_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """IN top-ups missing from ZEBRA per subscriber region: rows, amount and subscribers.
 
-    Raw IN rows are first aggregated per (conformed row, region), so repeated
-    rows collapse before they meet the IN-only keys in a semi-join.
+    One scan of each feed: both conformed feeds are aggregated together on
+    the seven columns plus the IN region (null for ZEBRA rows), with partial
+    aggregation before the shuffle; a window over the seven columns then
+    adds the ZEBRA copies of the same top-up to every region's row.  The
+    window's exchange moves only the aggregated rows.
     """
     f = tp.read_feeds(spark, data_dir)
     marked = tp.in_keep_and_label(f.in_raw, f.types).where("_keep")
-    conformed = marked.select(*tp.conformed_in_columns(F.col("_label")), "region", F.col("montant").alias("_raw_amount"))
-    per_row = conformed.groupBy(*tp.CONFORMED_COLUMNS, "region").agg(
-        F.count(F.lit(1)).alias("_rows"), F.sum("_raw_amount").alias("_amount")
+    in_rows = marked.select(
+        *tp.conformed_in_columns(F.col("_label")), "region", F.col("montant").alias("_raw"),
+        F.lit(1).alias("_l"), F.lit(0).alias("_r"),
     )
-    counts = batch.copy_counts(spark, data_dir)
-    in_only = counts.where((F.col(LEFT_COPIES) > 0) & (F.col(RIGHT_COPIES) == 0)).select(*tp.CONFORMED_COLUMNS)
-    cond = None
-    for c in tp.CONFORMED_COLUMNS:
-        e = per_row[c].eqNullSafe(in_only[c])
-        cond = e if cond is None else cond & e
-    hit = per_row.join(in_only, cond, "left_semi")
-    return hit.groupBy("region").agg(
+    ze_rows = tp.conform_zebra(f.zebra_raw, f.types).select(
+        *tp.CONFORMED_COLUMNS, F.lit(None).cast("string").alias("region"), F.lit(None).cast("long").alias("_raw"),
+        F.lit(0).alias("_l"), F.lit(1).alias("_r"),
+    )
+    g = in_rows.unionByName(ze_rows).groupBy(*tp.CONFORMED_COLUMNS, "region").agg(
+        F.sum("_l").alias("_rows"), F.sum("_r").alias("_ze"), F.sum("_raw").alias("_amount")
+    )
+    w = Window.partitionBy(*tp.CONFORMED_COLUMNS)
+    in_only = g.withColumn("_ze_total", F.sum("_ze").over(w)).where((F.col("_rows") > 0) & (F.col("_ze_total") == 0))
+    return in_only.groupBy("region").agg(
         F.sum("_rows").alias("rows"), F.sum("_amount").alias("amount"), F.count_distinct("numero").alias("subscribers")
     )
 

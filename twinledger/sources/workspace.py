@@ -37,3 +37,14 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
 def unique_table_name(name: str) -> str:
     """A catalog table name that no other run uses."""
     return f"{name}_{uuid.uuid4().hex[:12]}"
+
+
+def stage(spark: SparkSession, df):
+    """Materialise ``df`` once in the shared folder and continue from the written copy.
+
+    Used where a result feeds several branches of a plan: the branches read
+    the copy instead of each recomputing (and reshuffling) the input, and a
+    lost executor recomputes nothing upstream of it.
+    """
+    shared_dir(spark)
+    return df.checkpoint(eager=True)
