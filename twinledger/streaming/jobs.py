@@ -23,7 +23,7 @@ table is the latest entry per key (``latest_per_key``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.text import strict_date
@@ -180,9 +180,16 @@ def daily_totals_watermark_stream(
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
-    """The newest entry of each key in a change log (null equal to null in keys)."""
-    w = Window.partitionBy(*keys).orderBy(F.col(BATCH_COLUMN).desc())
-    return changes.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank", BATCH_COLUMN)
+    """The newest entry of each key in a change log (null equal to null in keys).
+
+    A ``max_by`` aggregation: each map task keeps only its newest entry per
+    key before the shuffle, so a key touched by many batches costs little.
+    """
+    values = [c for c in changes.columns if c not in keys and c != BATCH_COLUMN]
+    latest = changes.groupBy(*keys).agg(F.max_by(F.struct(*values), F.col(BATCH_COLUMN)).alias("_v"))
+    return latest.select(*keys, *[F.col("_v").getField(c).alias(c) for c in values]).select(
+        *[c for c in changes.columns if c != BATCH_COLUMN]
+    )
 
 
 def detail_stream(
