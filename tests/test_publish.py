@@ -185,3 +185,12 @@ def test_query_functions_read_a_data_folder(spark, scratch_dir):
     a, b = tp.conformed_sides(january)
     assert rows_of(publish.reconcile_previous_month(spark, folder, "20240201")) == rows_of(tp.summary(tp.detail(a, b)))
     assert isinstance(s.schema, T.StructType)
+
+
+def test_input_fingerprint_changes_when_a_file_arrives(spark, scratch_dir):
+    folder = os.path.join(scratch_dir, "landing")
+    spark.createDataFrame([("u1", 5)], "msisdn string, montant bigint").write.parquet(os.path.join(folder, "a"))
+    before = publish.input_fingerprint(spark, (folder,))
+    assert before == publish.input_fingerprint(spark, (folder,))
+    spark.createDataFrame([("u2", 6)], "msisdn string, montant bigint").write.parquet(os.path.join(folder, "b"))
+    assert publish.input_fingerprint(spark, (folder,)) != before

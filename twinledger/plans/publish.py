@@ -76,11 +76,26 @@ def validate_period(period: str) -> tuple[str, str]:
 # -- run state ----------------------------------------------------------------------------------
 
 
-def _run_key(f: tp.Feeds, run_date: str) -> str:
-    """Identifies a run by its run date and the exact input files (names, as listed by Spark)."""
-    files = sorted(f.in_raw.inputFiles()) + ["|"] + sorted(f.zebra_raw.inputFiles()) + ["|"] + sorted(f.types.inputFiles())
-    digest = hashlib.sha256("\n".join([run_date, *files]).encode("utf-8")).hexdigest()
-    return digest[:20]
+def input_fingerprint(spark: SparkSession, locations: tuple[str, ...]) -> str:
+    """A fingerprint of the files under ``locations``: their count and an order-free
+    checksum of (path, size, modification time), computed by a Spark job over the
+    file listing; file contents are not read."""
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(locations))
+    row = files.agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum(F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")).alias("h"),
+    ).collect()[0]
+    return f"{row['n']}:{row['h']}"
+
+
+def _run_key(spark: SparkSession, f: tp.Feeds, run_date: str) -> str:
+    """Identifies a run by its run date and its inputs: the fingerprint of the files it reads,
+    or, for feeds built in memory, the plans of the three inputs."""
+    if f.locations:
+        inputs = "|".join(f.locations) + "#" + input_fingerprint(spark, f.locations)
+    else:
+        inputs = "|".join(df.semanticHash().__str__() for df in (f.in_raw, f.zebra_raw, f.types))
+    return hashlib.sha256(f"{run_date}\n{inputs}".encode("utf-8")).hexdigest()[:20]
 
 
 class RunState:
@@ -124,7 +139,7 @@ def run_reconciliation(
     if stop_after is not None and stop_after not in STEPS:
         raise ValueError(f"unknown step {stop_after!r}; steps are {STEPS}")
     t = targets.resolved()
-    state = RunState(spark, f"{t.root}/runs/{_run_key(f, run_date)}")
+    state = RunState(spark, f"{t.root}/runs/{_run_key(spark, f, run_date)}")
     detail_path, summary_path = state.staged("detail"), state.staged("summary")
 
     def step(name: str, action) -> bool:
@@ -173,7 +188,7 @@ def run_period(spark: SparkSession, f: tp.Feeds, period: str, targets: Targets)
     sinks.create_partitioned_table(spark, t.detail_table, t.detail_location, DETAIL_SCHEMA, PARTITION_COLUMNS)
     sinks.create_partitioned_table(spark, t.summary_table, t.summary_location, SUMMARY_SCHEMA, PARTITION_COLUMNS)
     in_month = F.col("day").startswith(period)
-    month_feeds = tp.Feeds(f.in_raw.where(in_month), f.zebra_raw.where(in_month), f.types)
+    month_feeds = tp.Feeds(f.in_raw.where(in_month), f.zebra_raw.where(in_month), f.types, f.locations)
     run_dir = new_run_dir(spark, f"period-{period}")
     a, b = tp.conformed_sides(month_feeds)
     tp.detail(a, b).write.mode("overwrite").parquet(f"{run_dir}/detail")
@@ -189,7 +204,7 @@ def run_period(spark: SparkSession, f: tp.Feeds, period: str, targets: Targets)
 def previous_month_feeds(f: tp.Feeds, run_date: str) -> tp.Feeds:
     """Both feeds limited to the rows stored (loaded) in the calendar month before ``run_date``."""
     cond = feeds.stored_in_previous_month(run_date)
-    return tp.Feeds(f.in_raw.where(cond), f.zebra_raw.where(cond), f.types)
+    return tp.Feeds(f.in_raw.where(cond), f.zebra_raw.where(cond), f.types, f.locations)
 
 
 # -- incremental loads --------------------------------------------------------------------------

@@ -44,11 +44,12 @@ BILLING_PREFIXES = ("HYBRIDE-", "POSTPAID-", "PREPAID-")
 
 @dataclass(frozen=True)
 class Feeds:
-    """The raw inputs of a reconciliation."""
+    """The raw inputs of a reconciliation, with the locations they were read from (if any)."""
 
     in_raw: DataFrame
     zebra_raw: DataFrame
     types: DataFrame
+    locations: tuple[str, ...] = ()
 
 
 def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
@@ -57,6 +58,7 @@ def read_feeds(spark: SparkSession, data_dir: str) -> Feeds:
         feeds.read_in_feed(spark, data_dir),
         feeds.read_zebra_feed(spark, data_dir),
         feeds.read_topup_types(spark, data_dir),
+        tuple(feeds.table_path(data_dir, t) for t in (feeds.IN_TABLE, feeds.ZEBRA_TABLE, feeds.TYPES_TABLE)),
     )
 
 
