@@ -65,7 +65,7 @@ def test_detail_summary_and_totals_streams_end_as_batch(spark, scratch_dir):
     for i in range(3):
         _land(in_parts[i], in_dir, f"load{i}")
         _land(ze_parts[i], ze_dir, f"load{i}")
-        run_until_drained(jobs.detail_stream(spark, in_dir, ze_dir, f.types, d_sink, d_ckpt))
+        run_until_drained(jobs.detail_stream(spark, in_dir, ze_dir, f.types, d_sink, d_ckpt, summary_sink=d_sink + "-s"))
         run_until_drained(jobs.feed_totals_stream(spark, in_dir, ze_dir, f.types, t_sink, t_ckpt))
         now = {(r.numero, r[tp.SOURCE]) for r in jobs.current_detail(spark, d_sink).collect()}
         seen_u01_alone |= ("u01", "IN") in now
@@ -73,6 +73,7 @@ def test_detail_summary_and_totals_streams_end_as_batch(spark, scratch_dir):
     assert seen_u01_alone
     assert rows_of(jobs.current_detail(spark, d_sink)) == rows_of(batch_detail)
     assert rows_of(jobs.current_summary(spark, d_sink)) == rows_of(tp.summary(batch_detail))
+    assert rows_of(jobs.current_summary_table(spark, d_sink + "-s")) == rows_of(tp.summary(batch_detail))
     totals = jobs.latest_batch(spark, t_sink)
     rows = a.withColumn(tp.SOURCE, F.lit("IN")).unionByName(b.withColumn(tp.SOURCE, F.lit("ZEBRA")))
     from twinledger.operators import compare

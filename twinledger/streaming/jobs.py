@@ -23,10 +23,11 @@ table is the latest entry per key (``latest_per_key``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions.text import strict_date
+from twinledger.operators import compare
 from twinledger.operators.diff import LEFT_COPIES, RIGHT_COPIES
 from twinledger.plans import topup as tp
 from twinledger.plans import validation
@@ -192,28 +193,57 @@ def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
+DAY_PART = "_day_part"
+
+
+def _day_part(day: Column) -> Column:
+    """A partition value per day that keeps empty text and null apart ('d' + day, null for null)."""
+    return F.concat(F.lit("d"), day)
+
+
 def detail_stream(
     spark: SparkSession, in_path: str, zebra_path: str, types: DataFrame, sink: str, checkpoint: str,
-    trigger: dict | None = None, max_files_per_trigger: int | None = None,
+    trigger: dict | None = None, max_files_per_trigger: int | None = None, summary_sink: str | None = None,
 ):
     """Keep the copy counts of every conformed top-up current while both feeds stream in.
 
     Each batch appends the new counts of the top-ups it touched to the
-    change log ``sink``; ``current_detail`` reads the rows present on one
-    side only, so a row leaves the detail as soon as its counterpart arrives.
+    change log ``sink`` (partitioned by day); ``current_detail`` reads the
+    rows present on one side only, so a row leaves the detail as soon as
+    its counterpart arrives.  With ``summary_sink`` the batch also
+    recomputes the summary of the days it touched, from those days' change
+    log partitions only, and appends it with the list of touched days;
+    ``current_summary_table`` reads the latest summary of every day.
     """
     rows = _tagged_conformed_streams(spark, in_path, zebra_path, types, max_files_per_trigger)
     counts = rows.groupBy(*tp.CONFORMED_COLUMNS).agg(
         F.count_if(F.col(tp.SOURCE) == tp.IN_SIDE).alias(LEFT_COPIES),
         F.count_if(F.col(tp.SOURCE) == tp.ZEBRA_SIDE).alias(RIGHT_COPIES),
     )
-    w = counts.writeStream.outputMode("update").foreachBatch(batch_writer(sink)).option("checkpointLocation", checkpoint)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        out = f"{sink}/{BATCH_COLUMN}={batch_id}"
+        batch.withColumn(DAY_PART, _day_part(F.col("day"))).write.mode("overwrite").partitionBy(DAY_PART).parquet(out)
+        if summary_sink is None:
+            return
+        touched = spark.read.parquet(out).select(DAY_PART).distinct()
+        touched.write.mode("overwrite").parquet(f"{summary_sink}/days/{BATCH_COLUMN}={batch_id}")
+        touched = spark.read.parquet(f"{summary_sink}/days/{BATCH_COLUMN}={batch_id}")
+        log = spark.read.parquet(sink)
+        affected = log.join(touched, log[DAY_PART].eqNullSafe(touched[DAY_PART]), "left_semi")
+        counts_now = latest_per_key(affected.drop(DAY_PART), tp.CONFORMED_COLUMNS)
+        summary = tp.summary_unordered(tp.detail_from_counts(counts_now))
+        summary.withColumn(DAY_PART, _day_part(F.col("day"))).write.mode("overwrite").parquet(
+            f"{summary_sink}/rows/{BATCH_COLUMN}={batch_id}"
+        )
+
+    w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _start(w, trigger)
 
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current copy counts per conformed top-up, from the detail change log."""
-    return latest_per_key(spark.read.parquet(sink), tp.CONFORMED_COLUMNS)
+    return latest_per_key(spark.read.parquet(sink).drop(DAY_PART), tp.CONFORMED_COLUMNS)
 
 
 def current_detail(spark: SparkSession, sink: str) -> DataFrame:
@@ -222,10 +252,21 @@ def current_detail(spark: SparkSession, sink: str) -> DataFrame:
 
 
 def current_summary(spark: SparkSession, sink: str) -> DataFrame:
-    """The reconciliation summary as of the last committed batch, in report order."""
+    """The reconciliation summary computed from the detail change log, in report order."""
     return tp.summary(current_detail(spark, sink))
 
 
+def current_summary_table(spark: SparkSession, summary_sink: str) -> DataFrame:
+    """The maintained summary: for every day, the rows written by the last batch that touched it."""
+    days = spark.read.parquet(f"{summary_sink}/days")
+    latest = days.groupBy(DAY_PART).agg(F.max(BATCH_COLUMN).alias("_latest"))
+    rows = spark.read.parquet(f"{summary_sink}/rows")
+    cur = rows.join(
+        latest, rows[DAY_PART].eqNullSafe(latest[DAY_PART]) & (rows[BATCH_COLUMN] == latest["_latest"]), "left_semi"
+    )
+    return compare.order_nulls_first(cur.select(*tp.SUMMARY_COLUMNS), tp.GROUP_KEYS)
+
+
 def burst_alert_stream(
     spark: SparkSession, zebra_path: str, sink: str, checkpoint: str, threshold: int = 20,
     trigger: dict | None = None, max_files_per_trigger: int | None = None,
@@ -314,8 +355,9 @@ def stream_reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary maintained by a stream over both feeds, after both are drained."""
     in_path, zebra_path, types = _paths_and_types(spark, data_dir)
     sink, ckpt = _folders(spark, "stream-summary")
-    run_until_drained(detail_stream(spark, in_path, zebra_path, types, sink, ckpt))
-    return current_summary(spark, sink)
+    summary_sink = f"{sink}-summary"
+    run_until_drained(detail_stream(spark, in_path, zebra_path, types, sink, ckpt, summary_sink=summary_sink))
+    return current_summary_table(spark, summary_sink)
 
 
 def stream_validate_feed_rows(spark: SparkSession, data_dir: str) -> DataFrame:
