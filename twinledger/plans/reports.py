@@ -181,35 +181,48 @@ def top_subscribers_by_gap(spark: SparkSession, data_dir: str, top: int = 20) ->
     )
 
 
-def in_gaps_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
-    """IN top-ups missing from ZEBRA per subscriber region: rows, amount and subscribers.
+def in_gaps_by(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
+    """IN top-ups missing from ZEBRA, counted per raw IN columns ``by``: rows, amount, subscribers.
 
+    The kept IN rows whose conformed row is IN-only count, repeats included.
     One scan of each feed: both conformed feeds are aggregated together on
-    the seven columns plus the IN region (null for ZEBRA rows), with partial
+    the seven columns plus ``by`` (null for ZEBRA rows), with partial
     aggregation before the shuffle; a window over the seven columns then
-    adds the ZEBRA copies of the same top-up to every region's row.  The
+    adds the ZEBRA copies of the same top-up to every breakdown row.  The
     window's exchange moves only the aggregated rows.
     """
     f = tp.read_feeds(spark, data_dir)
     marked = tp.in_keep_and_label(f.in_raw, f.types).where("_keep")
+    extra = [F.col(c).alias(f"_by_{c}") for c in by]
     in_rows = marked.select(
-        *tp.conformed_in_columns(F.col("_label")), "region", F.col("montant").alias("_raw"),
+        *tp.conformed_in_columns(F.col("_label")), *extra, F.col("montant").alias("_raw"),
         F.lit(1).alias("_l"), F.lit(0).alias("_r"),
     )
     ze_rows = tp.conform_zebra(f.zebra_raw, f.types).select(
-        *tp.CONFORMED_COLUMNS, F.lit(None).cast("string").alias("region"), F.lit(None).cast("long").alias("_raw"),
-        F.lit(0).alias("_l"), F.lit(1).alias("_r"),
+        *tp.CONFORMED_COLUMNS, *[F.lit(None).cast("string").alias(f"_by_{c}") for c in by],
+        F.lit(None).cast("long").alias("_raw"), F.lit(0).alias("_l"), F.lit(1).alias("_r"),
     )
-    g = in_rows.unionByName(ze_rows).groupBy(*tp.CONFORMED_COLUMNS, "region").agg(
+    g = in_rows.unionByName(ze_rows).groupBy(*tp.CONFORMED_COLUMNS, *[f"_by_{c}" for c in by]).agg(
         F.sum("_l").alias("_rows"), F.sum("_r").alias("_ze"), F.sum("_raw").alias("_amount")
     )
     w = Window.partitionBy(*tp.CONFORMED_COLUMNS)
     in_only = g.withColumn("_ze_total", F.sum("_ze").over(w)).where((F.col("_rows") > 0) & (F.col("_ze_total") == 0))
-    return in_only.groupBy("region").agg(
+    return in_only.groupBy(*[F.col(f"_by_{c}").alias(c) for c in by]).agg(
         F.sum("_rows").alias("rows"), F.sum("_amount").alias("amount"), F.count_distinct("numero").alias("subscribers")
     )
 
 
+def in_gaps_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IN top-ups missing from ZEBRA per subscriber region, for field follow-up."""
+    return in_gaps_by(spark, data_dir, ["region"])
+
+
+def in_gaps_by_channel_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """IN top-ups missing from ZEBRA per raw channel, sub-channel and day, to tell a channel
+    outage (one channel, a few days) from a feed fault (every channel)."""
+    return in_gaps_by(spark, data_dir, ["canal_recharge", "channel_name", "day"])
+
+
 def gap_alert_days(spark: SparkSession, data_dir: str, threshold: float = 0.05) -> DataFrame:
     """Days and types where unmatched top-ups exceed ``threshold`` of what both feeds recorded.
 
