@@ -208,11 +208,12 @@ def detail_stream(
     """Keep the copy counts of every conformed top-up current while both feeds stream in.
 
     Each batch appends the new counts of the top-ups it touched to the
-    change log ``sink`` (partitioned by day); ``current_detail`` reads the
+    change log ``sink``; ``current_detail`` reads the
     rows present on one side only, so a row leaves the detail as soon as
-    its counterpart arrives.  With ``summary_sink`` the batch also
-    recomputes the summary of the days it touched, from those days' change
-    log partitions only, and appends it with the list of touched days;
+    its counterpart arrives.  With ``summary_sink`` the log is partitioned
+    by day and each batch also recomputes the summary of the days it
+    touched, from those days' log partitions only, and appends it with the
+    list of touched days;
     ``current_summary_table`` reads the latest summary of every day.
     """
     rows = _tagged_conformed_streams(spark, in_path, zebra_path, types, max_files_per_trigger)
@@ -223,9 +224,13 @@ def detail_stream(
 
     def write(batch: DataFrame, batch_id: int) -> None:
         out = f"{sink}/{BATCH_COLUMN}={batch_id}"
-        batch.withColumn(DAY_PART, _day_part(F.col("day"))).write.mode("overwrite").partitionBy(DAY_PART).parquet(out)
         if summary_sink is None:
+            batch.write.mode("overwrite").parquet(out)
             return
+        # Partitioned by day so a batch re-reads only the days it touched; the
+        # rebalance gives each day few files and splits an oversized day.
+        by_day = batch.withColumn(DAY_PART, _day_part(F.col("day"))).hint("rebalance", DAY_PART)
+        by_day.write.mode("overwrite").partitionBy(DAY_PART).parquet(out)
         touched = spark.read.parquet(out).select(DAY_PART).distinct()
         touched.write.mode("overwrite").parquet(f"{summary_sink}/days/{BATCH_COLUMN}={batch_id}")
         touched = spark.read.parquet(f"{summary_sink}/days/{BATCH_COLUMN}={batch_id}")
@@ -243,7 +248,8 @@ def detail_stream(
 
 def current_counts(spark: SparkSession, sink: str) -> DataFrame:
     """Current copy counts per conformed top-up, from the detail change log."""
-    return latest_per_key(spark.read.parquet(sink).drop(DAY_PART), tp.CONFORMED_COLUMNS)
+    log = spark.read.parquet(sink)
+    return latest_per_key(log.drop(DAY_PART) if DAY_PART in log.columns else log, tp.CONFORMED_COLUMNS)
 
 
 def current_detail(spark: SparkSession, sink: str) -> DataFrame:
