@@ -104,3 +104,14 @@ def test_keep_duplicates_counts_copies(spark):
     u07 = [r for r in multi.collect() if r.numero == "u07"]
     # Two IN copies against one ZEBRA copy: one surplus IN row.
     assert len(u07) == 1 and u07[0][tp.SOURCE] == "IN"
+
+
+def test_reconcile_options_match_the_named_variants(spark):
+    a, b = _golden(spark)
+    detail, summary = tp.reconcile(a, b)
+    assert rows_of(detail) == rows_of(tp.detail(a, b))
+    assert rows_of(summary) == rows_of(tp.summary(tp.detail(a, b)))
+    multi, corrected = tp.reconcile(a, b, keep_duplicates=True, missing_as_zero=True, null_safe_groups=True)
+    gap = sum(r.ecart_cnt for r in corrected.collect())
+    assert gap == a.count() - b.count()
+    assert len(multi.collect()) >= len(detail.collect())

@@ -210,3 +210,23 @@ def summary_unordered(
 def summary(detail_rows: DataFrame, null_safe: bool = False, missing_as_zero: bool = False) -> DataFrame:
     """The summary in report order: year, month, day, type ascending, nulls first."""
     return compare.order_nulls_first(summary_unordered(detail_rows, null_safe, missing_as_zero), GROUP_KEYS)
+
+
+def reconcile(
+    conformed_in: DataFrame,
+    conformed_zebra: DataFrame,
+    keep_duplicates: bool = False,
+    missing_as_zero: bool = False,
+    null_safe_groups: bool = False,
+) -> tuple[DataFrame, DataFrame]:
+    """Detail and summary of two conformed feeds, with the corrections switched on one by one.
+
+    The defaults keep the established rules.  ``keep_duplicates`` keeps
+    surplus copies (a double charge shows up), ``missing_as_zero`` counts an
+    absent side as 0 before taking the gap, ``null_safe_groups`` pairs
+    groups whose keys hold nulls.  Both results come from one aggregation
+    of the two feeds.
+    """
+    counts = copy_counts(conformed_in, conformed_zebra)
+    rows = detail_keep_duplicates_from_counts(counts) if keep_duplicates else detail_from_counts(counts)
+    return rows, summary(rows, null_safe=null_safe_groups, missing_as_zero=missing_as_zero)
