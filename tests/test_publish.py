@@ -194,3 +194,26 @@ def test_input_fingerprint_changes_when_a_file_arrives(spark, scratch_dir):
     assert before == publish.input_fingerprint(spark, (folder,))
     spark.createDataFrame([("u2", 6)], "msisdn string, montant bigint").write.parquet(os.path.join(folder, "b"))
     assert publish.input_fingerprint(spark, (folder,)) != before
+
+
+def test_incremental_loads_empty_days_that_become_matched(spark, scratch_dir):
+    # Made-up loads: January brings two IN-only top-ups, one on a normal day and one on the
+    # malformed day '5'; February's late ZEBRA rows match both, so both days must end empty.
+    in_rows = [
+        (None, None, None, None, "CA Wave", 100, None, "B", None, None, None, None, None, None, None, None, "2024", "01", "20240105"),
+        (None, None, None, None, "CA Wave", 200, None, "B", None, None, None, None, None, None, None, None, "2024", "01", "5"),
+        (None, None, None, None, "CA Wave", 300, None, "B", None, None, None, None, None, None, None, None, "2024", "01", "20240106"),
+    ]
+    in_rows = [("u1",) + r[1:] for r in in_rows]
+    ze_rows = [
+        (None, None, None, None, 100.0, "W", None, "u1", "B", "2024", "02", "20240105"),
+        (None, None, None, None, 200.0, "W", None, "u1", "B", "2024", "02", "5"),
+    ]
+    from twinledger.sources.schemas import IN_FEED_SCHEMA as IN_S
+    from fixtures import types_df
+
+    f = tp.Feeds(spark.createDataFrame(in_rows, IN_S), spark.createDataFrame(ze_rows, ZEBRA_FEED_SCHEMA), types_df(spark))
+    t = publish.Targets(os.path.join(scratch_dir, "incr2"), "t_detail_i2", "t_summary_i2").resolved()
+    final = publish.run_incremental(spark, f, t)
+    assert [(r.montant, r.day) for r in final.collect()] == [(300.0, "20240106")]
+    assert {r.day for r in spark.table(t.summary_table).collect()} == {"20240106"}

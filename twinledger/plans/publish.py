@@ -217,18 +217,58 @@ def load_key(year: str = "year", month: str = "month"):
     return F.coalesce(stored_month_key(year, month), F.lit("~"))
 
 
-def run_incremental(spark: SparkSession, f: tp.Feeds, targets: Targets, max_loads: int = 10_000) -> DataFrame:
+def _partition_tuple(day: str = "day") -> list:
+    """The (year, month, day) partition values a day's rows land in: slices of the day, empty text as null."""
+    d = F.col(day)
+    return [
+        F.nullif(F.substring(d, 1, 4), F.lit("")).alias("_p_year"),
+        F.nullif(F.substring(d, 5, 2), F.lit("")).alias("_p_month"),
+        F.nullif(d, F.lit("")).alias("_p_day"),
+    ]
+
+
+def _upsert_days(
+    spark: SparkSession, fresh: DataFrame, days: DataFrame, table: str, data_columns: list[str], max_days: int
+) -> bool:
+    """Replace the partitions of ``days`` in ``table`` with ``fresh``; False when a day
+    that lost all its rows has an empty partition value (which only a rewrite can clear).
+
+    Partitions that still have rows are replaced by a dynamic overwrite;
+    a day left without rows is emptied by a static overwrite of its own
+    partition.  Both touch only those partitions.
+    """
+    sinks.overwrite_present_partitions(spark, fresh.select(*data_columns, *PARTITION_COLUMNS), table, PARTITION_COLUMNS)
+    touched = days.select(*_partition_tuple("_affected_day")).distinct()
+    present = fresh.select(*_partition_tuple("day")).distinct()
+    same = [touched[c].eqNullSafe(present[c]) for c in ("_p_year", "_p_month", "_p_day")]
+    # One entry per emptied day of one load: bounded by the calendar, checked here.
+    emptied = touched.join(present, same, "left_anti").limit(max_days + 1).collect()
+    if len(emptied) > max_days:
+        raise ValueError(f"a load emptied more than {max_days} days")
+    if any(v is None for r in emptied for v in r):
+        return False
+    empty = spark.createDataFrame([], fresh.select(*data_columns).schema)
+    for y, m, d in emptied:
+        sinks.replace_partitions(spark, empty, table, {"year": y, "month": m, "day": d}, [])
+    return True
+
+
+def run_incremental(
+    spark: SparkSession, f: tp.Feeds, targets: Targets, max_loads: int = 10_000, max_days: int = 100_000
+) -> DataFrame:
     """Apply the feeds' loads in order, keeping both published tables current after each load.
 
     A load is the rows of both feeds stored with one (year, month).  After a
     load, every ``day`` value it carries is reconciled again over all rows
-    received so far, and those days' rows are replaced in both tables
-    (late rows reopen their old day); other days keep their rows.  Each new
-    table version is written to its own folder and the table is re-bound
-    to it, so readers never see a half-applied load.  Returns the detail
-    table after the last load.
+    received so far (late rows reopen their old day), and only those days'
+    partitions are replaced in both tables; other partitions are not
+    touched.  Empty text and null days share one partition, so a load
+    carrying either recomputes both.  The recomputed days are staged once in
+    the shared folder.  Returns the detail table after the last load.
     """
     t = targets.resolved()
+    sinks.create_partitioned_table(spark, t.detail_table, t.detail_location, DETAIL_SCHEMA, PARTITION_COLUMNS)
+    sinks.create_partitioned_table(spark, t.summary_table, t.summary_location, SUMMARY_SCHEMA, PARTITION_COLUMNS)
     in_l = f.in_raw.withColumn(LOAD_KEY, load_key())
     ze_l = f.zebra_raw.withColumn(LOAD_KEY, load_key())
     # The list of loads is one entry per stored month: bounded by the calendar, checked here.
@@ -238,14 +278,20 @@ def run_incremental(spark: SparkSession, f: tp.Feeds, targets: Targets, max_load
     ]
     if len(loads) > max_loads:
         raise ValueError(f"more than {max_loads} loads")
-    detail_cur = spark.createDataFrame([], DETAIL_SCHEMA)
-    summary_cur = spark.createDataFrame([], SUMMARY_SCHEMA)
+    detail_data = [c for c in tp.DETAIL_COLUMNS if c not in PARTITION_COLUMNS]
+    summary_data = [c for c in tp.SUMMARY_COLUMNS if c not in PARTITION_COLUMNS]
     for version, load in enumerate(loads):
-        days = (
-            in_l.where(F.col(LOAD_KEY) == load).select(F.col("day").alias("_affected_day"))
-            .union(ze_l.where(F.col(LOAD_KEY) == load).select(F.col("day").alias("_affected_day")))
+        carried = (
+            in_l.where(F.col(LOAD_KEY) == load).select("day")
+            .union(ze_l.where(F.col(LOAD_KEY) == load).select("day"))
             .distinct()
         )
+        odd = carried.where(F.col("day").isNull() | (F.col("day") == "")).select(
+            F.explode(F.array(F.lit(""), F.lit(None).cast("string"))).alias("day")
+        )
+        stage_days = f"{t.root}/loads/v{version:05d}/days"
+        carried.union(odd).distinct().select(F.col("day").alias("_affected_day")).write.mode("overwrite").parquet(stage_days)
+        days = spark.read.parquet(stage_days)
         affected = F.col("day").eqNullSafe(F.col("_affected_day"))
         received = tp.Feeds(
             in_l.where(F.col(LOAD_KEY) <= load).join(days, affected, "left_semi").drop(LOAD_KEY),
@@ -253,21 +299,35 @@ def run_incremental(spark: SparkSession, f: tp.Feeds, targets: Targets, max_load
             f.types,
         )
         a, b = tp.conformed_sides(received)
-        fresh_detail = tp.detail(a, b)
+        stage_detail = f"{t.root}/loads/v{version:05d}/detail"
+        tp.detail(a, b).write.mode("overwrite").parquet(stage_detail)
+        fresh_detail = spark.read.schema(DETAIL_SCHEMA).parquet(stage_detail)
         fresh_summary = tp.summary_unordered(fresh_detail)
-        keep_detail = detail_cur.join(days, affected, "left_anti")
-        keep_summary = summary_cur.join(days, affected, "left_anti")
-        d_path = f"{t.root}/versions/detail/v{version:05d}"
-        s_path = f"{t.root}/versions/summary/v{version:05d}"
-        keep_detail.unionByName(fresh_detail).write.mode("overwrite").parquet(d_path)
-        keep_summary.unionByName(fresh_summary).write.mode("overwrite").parquet(s_path)
-        detail_cur = spark.read.schema(DETAIL_SCHEMA).parquet(d_path)
-        summary_cur = spark.read.schema(SUMMARY_SCHEMA).parquet(s_path)
-        sinks.write_partitioned_table(detail_cur, t.detail_table, f"{t.root}/published/detail/v{version:05d}", PARTITION_COLUMNS)
-        sinks.write_partitioned_table(summary_cur, t.summary_table, f"{t.root}/published/summary/v{version:05d}", PARTITION_COLUMNS)
+        for fresh, table, location, data, schema in (
+            (fresh_detail, t.detail_table, t.detail_location, detail_data, DETAIL_SCHEMA),
+            (fresh_summary, t.summary_table, t.summary_location, summary_data, SUMMARY_SCHEMA),
+        ):
+            if not _upsert_days(spark, fresh, days, table, data, max_days):
+                _rewrite_days(spark, fresh, days, table, f"{t.root}/rewrites/v{version:05d}/{table}", schema)
     return spark.table(t.detail_table)
 
 
+def _rewrite_days(spark: SparkSession, fresh: DataFrame, days: DataFrame, table: str, location: str, schema) -> None:
+    """Replace the partitions of ``days`` by rewriting the whole table to a new location
+    and binding the table to it.
+
+    Used only when a day with an empty partition value lost all its rows.
+    """
+    current = spark.table(table)
+    touched = days.select(*_partition_tuple("_affected_day")).distinct()
+    keys = [F.col(c) for c in PARTITION_COLUMNS]
+    same = [k.eqNullSafe(touched[p]) for k, p in zip(keys, ("_p_year", "_p_month", "_p_day"))]
+    kept = current.join(touched, same, "left_anti").select(*schema.fieldNames())
+    rows = kept.unionByName(fresh.select(*schema.fieldNames())).hint("rebalance", *PARTITION_COLUMNS)
+    rows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(location)
+    sinks.point_table_at(spark, table, location, schema, PARTITION_COLUMNS)
+
+
 # -- queries over a data folder -----------------------------------------------------------------
 
 

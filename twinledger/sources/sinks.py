@@ -24,21 +24,28 @@ def _quote(name: str) -> str:
     return ".".join(f"`{p}`" for p in name.split("."))
 
 
+def _sql_text(value: str) -> str:
+    """Text escaped for a single-quoted Spark SQL literal."""
+    return value.replace("\\", "\\\\").replace("'", "\\'")
+
+
 def write_partitioned_table(df: DataFrame, table: str, location: str, partition_by: Sequence[str]) -> None:
     """Replace the whole content of an external table partitioned by ``partition_by``.
 
     The overwrite is static whatever the session's mode, so partitions of an
-    earlier run that the new result lacks are gone.
+    earlier run that the new result lacks are gone.  The mode is set for the
+    write only, not stored with the table, so later partition upserts on the
+    same table can still replace single partitions.
     """
-    (
-        df.hint("rebalance", *partition_by)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*partition_by)
-        .option("path", location)
-        .format("parquet")
-        .saveAsTable(table)
-    )
+    with _overwrite_mode(df.sparkSession, "static"):
+        (
+            df.hint("rebalance", *partition_by)
+            .write.mode("overwrite")
+            .partitionBy(*partition_by)
+            .option("path", location)
+            .format("parquet")
+            .saveAsTable(table)
+        )
 
 
 def write_table(df: DataFrame, table: str, location: str) -> None:
@@ -61,9 +68,10 @@ def create_partitioned_table(
 
 
 @contextmanager
-def _static_overwrite(spark: SparkSession):
+def _overwrite_mode(spark: SparkSession, mode: str):
+    """Run inserts with the session's partition overwrite mode set to ``mode``, then restore it."""
     previous = spark.conf.get(OVERWRITE_MODE_CONF, "static")
-    spark.conf.set(OVERWRITE_MODE_CONF, "static")
+    spark.conf.set(OVERWRITE_MODE_CONF, mode)
     try:
         yield
     finally:
@@ -85,20 +93,38 @@ def replace_partitions(
             raise ValueError(f"static partition value of {k!r} must be non-empty text")
     view = unique_table_name("_rows")
     df.hint("rebalance", *dynamic).createOrReplaceTempView(view) if dynamic else df.createOrReplaceTempView(view)
-    spec = ", ".join([f"`{k}` = '{v}'" for k, v in static.items()] + [f"`{c}`" for c in dynamic])
+    spec = ", ".join([f"`{k}` = '{_sql_text(v)}'" for k, v in static.items()] + [f"`{c}`" for c in dynamic])
     cols = ", ".join(f"`{c}`" for c in df.columns)
     try:
-        with _static_overwrite(spark):
+        with _overwrite_mode(spark, "static"):
             spark.sql(f"INSERT OVERWRITE TABLE {_quote(table)} PARTITION ({spec}) SELECT {cols} FROM `{view}`")
     finally:
         spark.catalog.dropTempView(view)
 
 
-def point_table_at(spark: SparkSession, table: str, location: str, partitioned: bool) -> None:
-    """Bind ``table`` to the Parquet data at ``location`` (dropping only the old binding)."""
+def overwrite_present_partitions(spark: SparkSession, df: DataFrame, table: str, partition_by: Sequence[str]) -> None:
+    """Replace the partitions of ``table`` that ``df`` has rows for; leave every other partition.
+
+    ``df`` holds the table's columns in table order (partition columns last).
+    """
+    with _overwrite_mode(spark, "dynamic"):
+        df.hint("rebalance", *partition_by).write.insertInto(table, overwrite=True)
+
+
+def point_table_at(
+    spark: SparkSession, table: str, location: str, schema: T.StructType, partition_by: Sequence[str] = ()
+) -> None:
+    """Bind ``table`` to the Parquet data at ``location`` under ``schema``.
+
+    Only the old catalog entry is dropped (the table is external, so no data
+    goes); partition columns keep their declared types and the partitions
+    found under ``location`` are registered.
+    """
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
     spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.catalog.createTable(table, path=location, source="parquet")
-    if partitioned:
+    spark.sql(f"CREATE TABLE {_quote(table)} ({cols}) USING parquet{parts} LOCATION '{_sql_text(location)}'")
+    if partition_by:
         spark.catalog.recoverPartitions(table)
 
 
