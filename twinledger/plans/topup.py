@@ -166,9 +166,26 @@ def conformed_sides(f: Feeds) -> tuple[DataFrame, DataFrame]:
 # -- reconciliation -----------------------------------------------------------------------------
 
 
+# The conformed row's year and month are slices of its day, so five columns decide a match.
+MATCH_COLUMNS = ["numero", "type_recharge", "formule", "montant", "day"]
+
+
 def copy_counts(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame:
-    """Every distinct conformed row of either feed with the copies IN and ZEBRA hold."""
-    return diff.side_counts(conformed_in, conformed_zebra, CONFORMED_COLUMNS)
+    """Every distinct conformed row of either feed with the copies IN and ZEBRA hold.
+
+    The rows are grouped on the five columns that decide a match and year
+    and month are sliced from day afterwards, so the shuffle carries two
+    columns fewer per row.  This relies on the conformed shape, where year
+    and month are always derived from day.
+    """
+    counts = diff.side_counts(
+        conformed_in.select(*MATCH_COLUMNS), conformed_zebra.select(*MATCH_COLUMNS), MATCH_COLUMNS
+    )
+    return counts.select(
+        "numero", "type_recharge", "formule", "montant",
+        year_of_day("day").alias("year"), month_of_day("day").alias("month"), "day",
+        diff.LEFT_COPIES, diff.RIGHT_COPIES,
+    )
 
 
 def detail_from_counts(counts: DataFrame) -> DataFrame:

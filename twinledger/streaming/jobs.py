@@ -26,7 +26,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.text import strict_date
+from twinledger.functions.text import month_of_day, strict_date, year_of_day
 from twinledger.operators import compare
 from twinledger.operators.diff import LEFT_COPIES, RIGHT_COPIES
 from twinledger.plans import topup as tp
@@ -217,12 +217,17 @@ def detail_stream(
     ``current_summary_table`` reads the latest summary of every day.
     """
     rows = _tagged_conformed_streams(spark, in_path, zebra_path, types, max_files_per_trigger)
-    counts = rows.groupBy(*tp.CONFORMED_COLUMNS).agg(
+    # State is keyed by the five columns that decide a match; year and month follow from day.
+    counts = rows.groupBy(*tp.MATCH_COLUMNS).agg(
         F.count_if(F.col(tp.SOURCE) == tp.IN_SIDE).alias(LEFT_COPIES),
         F.count_if(F.col(tp.SOURCE) == tp.ZEBRA_SIDE).alias(RIGHT_COPIES),
     )
 
-    def write(batch: DataFrame, batch_id: int) -> None:
+    def write(changed: DataFrame, batch_id: int) -> None:
+        batch = changed.select(
+            "numero", "type_recharge", "formule", "montant",
+            year_of_day("day").alias("year"), month_of_day("day").alias("month"), "day", LEFT_COPIES, RIGHT_COPIES,
+        )
         out = f"{sink}/{BATCH_COLUMN}={batch_id}"
         if summary_sink is None:
             batch.write.mode("overwrite").parquet(out)
