@@ -166,3 +166,15 @@ def test_forecast_recovers_a_weekly_pattern_on_held_out_days(spark):
     truth = {(start + timedelta(days=t)).strftime("%Y%m%d"): rows[t][2] for t in range(49, 56)}
     errors = [abs(pred[k] - v) / v for k, v in truth.items()]
     assert max(errors) < 0.05
+
+
+def test_sampled_totals_stay_close_to_the_full_totals(spark, data_root):
+    import os
+
+    folder = os.path.join(data_root, "sf0.01")
+    a, b = tp.conformed_sides(tp.read_feeds(spark, folder))
+    in_rows, ze_rows = a.count(), b.count()
+    for seed in (1, 2, 3):
+        est = estimates.sampled_gap_estimate(spark, folder, fraction=0.3, seed=seed)
+        got = est.agg(F.sum("est_in_cnt"), F.sum("est_ze_cnt")).collect()[0]
+        assert abs(got[0] / in_rows - 1) < 0.1 and abs(got[1] / ze_rows - 1) < 0.1

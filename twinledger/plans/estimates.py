@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from twinledger.functions import rules as R
 from twinledger.functions.text import strict_date
 from twinledger.operators import compare
 from twinledger.operators.diff import LEFT_COPIES, RIGHT_COPIES
@@ -69,47 +70,81 @@ def subscriber_sample(numero: str = "numero", fraction: float = 0.1, seed: int =
     return bucket < F.lit(int(round(fraction * SAMPLE_BUCKETS)))
 
 
+# Subscribers holding at least this share of a feed's rows are always counted in full:
+# at most 1 / share of them per feed, so the list joined to every row has a proven bound.
+ALWAYS_COUNTED_SHARE = 0.001
+
+
+def heavy_subscribers(f: tp.Feeds, share: float) -> DataFrame:
+    """Subscriber numbers holding at least ``share`` of either feed's rows (at most 2 / share rows)."""
+    rows = f.in_raw.select(F.lit(tp.IN_SIDE).alias("feed"), "msisdn").unionByName(
+        f.zebra_raw.select(F.lit(tp.ZEBRA_SIDE).alias("feed"), "msisdn")
+    )
+    per = rows.groupBy("feed", "msisdn").agg(F.count(F.lit(1)).alias("_n"))
+    totals = per.groupBy("feed").agg(F.sum("_n").alias("_total"))
+    heavy = per.join(F.broadcast(totals), "feed").where(
+        F.col("msisdn").isNotNull() & (F.col("_n") >= F.col("_total") * share)
+    )
+    return heavy.select(F.col("msisdn").alias("_heavy")).distinct()
+
+
 def sampled_gap_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
     """Monthly count and amount totals and net gaps per type, estimated from a subscriber sample.
 
-    Both feeds are limited to the sampled subscribers before conforming
-    (the filter runs in the scan), totals are scaled by 1 / fraction.  Net
-    gaps count every copy, as the corrected summary does.
+    Subscribers are sampled by a seeded hash of their number, so a sample is
+    reproducible and keeps each subscriber's top-ups together on both feeds.
+    Heavy subscribers (at least 0.1% of a feed's rows, such as bulk
+    accounts) would swing the estimate by their whole volume, so they are
+    counted in full with weight 1; every other sampled row weighs
+    1 / fraction.  Net gaps count every copy, as the corrected summary does.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     f = tp.read_feeds(spark, data_dir)
-    keep = subscriber_sample("msisdn", fraction, seed)
-    sf = tp.Feeds(f.in_raw.where(keep), f.zebra_raw.where(keep), f.types)
-    a, b = tp.conformed_sides(sf)
+    heavy = F.broadcast(heavy_subscribers(f, ALWAYS_COUNTED_SHARE))
+
+    def sample(raw: DataFrame) -> DataFrame:
+        marked = raw.join(heavy, raw["msisdn"] == heavy["_heavy"], "left")
+        kept = marked.where(F.col("_heavy").isNotNull() | subscriber_sample("msisdn", fraction, seed))
+        return kept.withColumn("_weight", F.when(F.col("_heavy").isNotNull(), F.lit(1.0)).otherwise(F.lit(1.0 / fraction)))
+
+    in_s, ze_s = sample(f.in_raw), sample(f.zebra_raw)
+    a = tp.in_keep_and_label(in_s, f.types).where("_keep").select(*tp.conformed_in_columns(F.col("_label")), "_weight")
+    b = _conform_zebra_weighted(ze_s, f.types)
     rows = a.withColumn(tp.SOURCE, F.lit(tp.IN_SIDE)).unionByName(b.withColumn(tp.SOURCE, F.lit(tp.ZEBRA_SIDE)))
     is_in, is_ze = F.col(tp.SOURCE) == tp.IN_SIDE, F.col(tp.SOURCE) == tp.ZEBRA_SIDE
+    w = F.col("_weight")
     g = rows.groupBy("year", "month", "type_recharge").agg(
-        F.count_if(is_in).alias("in_cnt"),
-        F.count_if(is_ze).alias("ze_cnt"),
-        F.coalesce(F.sum(F.when(is_in, F.col("montant"))), F.lit(0.0)).alias("in_mnt"),
-        F.coalesce(F.sum(F.when(is_ze, F.col("montant"))), F.lit(0.0)).alias("ze_mnt"),
+        F.sum(F.when(is_in, w)).alias("_in_cnt"),
+        F.sum(F.when(is_ze, w)).alias("_ze_cnt"),
+        F.sum(F.when(is_in, w * F.col("montant"))).alias("_in_mnt"),
+        F.sum(F.when(is_ze, w * F.col("montant"))).alias("_ze_mnt"),
         F.hll_sketch_estimate(F.hll_sketch_agg("numero", HLL_LG_K)).alias("sampled_subscribers"),
-    ).withColumns(
-        {"ecart_cnt": F.col("in_cnt") - F.col("ze_cnt"), "ecart_mnt": F.col("in_mnt") - F.col("ze_mnt")}
     )
-    scale = F.lit(1.0 / fraction)
-    return compare.order_nulls_first(
-        g.select(
-            "year",
-            "month",
-            "type_recharge",
-            F.lit(fraction).alias("sample_fraction"),
-            "sampled_subscribers",
-            (F.col("in_cnt") * scale).alias("est_in_cnt"),
-            (F.col("ze_cnt") * scale).alias("est_ze_cnt"),
-            (F.col("ecart_cnt") * scale).alias("est_gap_cnt"),
-            (F.col("in_mnt") * scale).alias("est_in_mnt"),
-            (F.col("ze_mnt") * scale).alias("est_ze_mnt"),
-            (F.col("ecart_mnt") * scale).alias("est_gap_mnt"),
-        ),
-        ["year", "month", "type_recharge"],
+    z = F.lit(0.0)
+    est = g.select(
+        "year", "month", "type_recharge",
+        F.lit(fraction).alias("sample_fraction"),
+        "sampled_subscribers",
+        F.coalesce("_in_cnt", z).alias("est_in_cnt"),
+        F.coalesce("_ze_cnt", z).alias("est_ze_cnt"),
+        (F.coalesce("_in_cnt", z) - F.coalesce("_ze_cnt", z)).alias("est_gap_cnt"),
+        F.coalesce("_in_mnt", z).alias("est_in_mnt"),
+        F.coalesce("_ze_mnt", z).alias("est_ze_mnt"),
+        (F.coalesce("_in_mnt", z) - F.coalesce("_ze_mnt", z)).alias("est_gap_mnt"),
     )
+    return compare.order_nulls_first(est, ["year", "month", "type_recharge"])
+
+
+def _conform_zebra_weighted(ze_rows: DataFrame, types: DataFrame) -> DataFrame:
+    """Conformed ZEBRA rows carrying their sampling weight."""
+    rules = R.load_rules(types)
+    if rules is None:
+        joined = R.right_rules_by_join(ze_rows, types, "type_recharge", "_label")
+        return joined.select(*tp.conformed_zebra_columns(F.col("_label")), "_weight")
+    code = F.col("type_recharge")
+    kept = ze_rows.where(R.right_keep(rules, code))
+    return kept.select(*tp.conformed_zebra_columns(R.right_label(rules, code)), "_weight")
 
 
 def daily_series(conformed: DataFrame) -> DataFrame:
