@@ -98,3 +98,18 @@ def test_unequal_types_are_rejected(spark):
     except TypeError:
         return
     raise AssertionError("a type mismatch must be rejected")
+
+
+def test_a_hot_row_repeated_many_times(spark):
+    # Made-up bulk account: one identical top-up logged 30,000 times on IN and 29,990 on ZEBRA,
+    # next to a few ordinary rows.
+    hot_in = spark.range(30_000).select(F.lit("bulk").alias("k"), F.lit(100.0).alias("v"))
+    hot_ze = spark.range(29_990).select(F.lit("bulk").alias("k"), F.lit(100.0).alias("v"))
+    other = spark.createDataFrame([("a", 1.0), ("b", 2.0)], "k string, v double")
+    left, right = hot_in.unionByName(other), hot_ze.unionByName(other.limit(1))
+    counts = diff.side_counts(left.repartition(8), right.repartition(8), ["k", "v"])
+    assert rows_of(diff.one_sided(counts, ["k", "v"], "side", "L", "R")) == rows_of(left.subtract(right).withColumn("side", F.lit("L")))
+    surplus = diff.surplus_copies(counts, ["k", "v"], "side", "L", "R", chunk=3)
+    got = {tuple(r[:2]): r[2] for r in surplus.groupBy("k", "v").count().collect()}
+    assert got == {("bulk", 100.0): 10, ("b", 2.0): 1} or got == {("bulk", 100.0): 10, ("a", 1.0): 1}
+    assert surplus.count() == left.exceptAll(right).count()
