@@ -100,7 +100,7 @@ def test_multi_pass_conserves_copies_and_obeys_each_rule(spark):
         elif r["pass"] == 2:
             assert r.in_day == r.ze_day and r.in_montant != r.ze_montant
         elif r["pass"] == 3:
-            assert r.in_montant == r.ze_montant and abs((_date(r.ze_day) - _date(r.in_day)).days) == 1
+            assert r.in_montant == r.ze_montant and abs((_date(r.ze_day) - _date(r.in_day)).days) <= 1
     # Nothing left could still pair under pass 2's rule.
     left = [r for r in out if r["pass"] is None]
     keys_in = {(r.numero, r.type_recharge, r.formule, r.in_day) for r in left if r.unmatched_side == "IN" and r.in_montant is not None}
@@ -178,3 +178,42 @@ def test_sampled_totals_stay_close_to_the_full_totals(spark, data_root):
         est = estimates.sampled_gap_estimate(spark, folder, fraction=0.3, seed=seed)
         got = est.agg(F.sum("est_in_cnt"), F.sum("est_ze_cnt")).collect()[0]
         assert abs(got[0] / in_rows - 1) < 0.1 and abs(got[1] / ze_rows - 1) < 0.1
+
+
+def _max_matching(in_days: list[int], ze_days: list[int]) -> int:
+    """Largest one-to-one pairing of copies at most one day apart (augmenting paths)."""
+    owner: dict[int, int] = {}
+
+    def augment(i: int, seen: set) -> bool:
+        for j, z in enumerate(ze_days):
+            if abs(in_days[i] - z) <= 1 and j not in seen:
+                seen.add(j)
+                if j not in owner or augment(owner[j], seen):
+                    owner[j] = i
+                    return True
+        return False
+
+    return sum(augment(i, set()) for i in range(len(in_days)))
+
+
+def test_day_pass_pairs_as_many_as_possible(spark):
+    # Made-up leftovers of one subscriber, type, plan and amount on alternating days, where
+    # pairing IN with the next day first would leave pairs behind.
+    from twinledger.plans.matching import _pair_days
+    import pandas as pd
+
+    cases = [
+        [("IN", 2, 1), ("ZEBRA", 1, 1), ("ZEBRA", 3, 1), ("IN", 4, 1)],
+        [("IN", 1, 3), ("ZEBRA", 2, 1), ("IN", 3, 2), ("ZEBRA", 4, 5), ("ZEBRA", 7, 2), ("IN", 8, 1)],
+    ]
+    rnd = random.Random(5)
+    for _ in range(40):
+        cases.append([(rnd.choice(["IN", "ZEBRA"]), rnd.randint(0, 9), rnd.randint(1, 3)) for _ in range(rnd.randint(1, 8))])
+    for case in cases:
+        pdf = pd.DataFrame([(s, d, f"d{d}", n) for s, d, n in case], columns=["side", "_d", "day", "n"])
+        got = _pair_days(pdf)
+        in_days = [d for s, d, n in case if s == "IN" for _ in range(n)]
+        ze_days = [d for s, d, n in case if s == "ZEBRA" for _ in range(n)]
+        assert int(got["copies"].sum()) == _max_matching(in_days, ze_days)
+        for in_day, ze_day, _ in got.itertuples(index=False):
+            assert abs(int(in_day[1:]) - int(ze_day[1:])) <= 1

@@ -11,11 +11,13 @@ subscriber, type and plan plus a bucket of the loosened field:
 
 So no join compares every pair of rows that merely share a subscriber.
 One-to-one pairing (multi-pass matching) works on copy counts per distinct
-value, never on individual copies.
+value, never on individual copies; its day pass sweeps each key's days in
+pandas, one row per day.
 """
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -277,38 +279,74 @@ def _amount_pass(rest: DataFrame) -> DataFrame:
     return seg.groupBy(*keys, "in_montant", "ze_montant").agg(F.sum(F.col("_end") - F.col("_start")).alias("copies"))
 
 
+def _pair_days(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Pair one key's leftover copies booked at most one day apart, as many pairs as possible.
+
+    Rows: ``side``, ``_d`` (day number), ``day`` (its text), ``n`` copies.
+    Days are swept in order; copies left from the previous day can still
+    pair today and expire after, so they are paired first (the earliest
+    deadline first, which maximises the pairs on this line of days).
+    """
+    days: dict[int, list] = {}
+    for side, d, text, n in pdf[["side", "_d", "day", "n"]].itertuples(index=False):
+        entry = days.setdefault(int(d), [0, 0, None, None])
+        if side == "IN":
+            entry[0] += int(n)
+            entry[2] = text
+        else:
+            entry[1] += int(n)
+            entry[3] = text
+    out = []
+    carry_in = carry_ze = 0
+    prev = None
+    prev_in_text = prev_ze_text = None
+    for d in sorted(days):
+        in_n, ze_n, in_text, ze_text = days[d]
+        if prev is None or d - prev > 1:
+            carry_in = carry_ze = 0
+        m = min(carry_in, ze_n)
+        if m:
+            out.append((prev_in_text, ze_text, m))
+        ze_n -= m
+        m = min(carry_ze, in_n)
+        if m:
+            out.append((in_text, prev_ze_text, m))
+        in_n -= m
+        m = min(in_n, ze_n)
+        if m:
+            out.append((in_text, ze_text, m))
+        carry_in, carry_ze = in_n - m, ze_n - m
+        prev, prev_in_text, prev_ze_text = d, in_text, ze_text
+    return pd.DataFrame(out, columns=["in_day", "ze_day", "copies"])
+
+
 def _day_pass(rest: DataFrame) -> DataFrame:
-    """Pair leftovers with equal subscriber, type, plan and amount booked one day apart.
+    """Pair leftovers with equal subscriber, type, plan and amount booked at most one day apart.
 
-    First IN day d with ZEBRA day d + 1 (a top-up late in the evening booked
-    next day), then, with what remains, IN day d with ZEBRA day d - 1.
-    Each step is an equi-join on a shifted date between per-day copy counts.
+    Only keys holding leftovers on both sides reach the pairing, which sees
+    one row per (side, day) of a key: its size is bounded by the calendar,
+    not by the number of copies.
     """
     keys = [*PAIR_KEYS, "montant"]
-    usable = rest.withColumn("_date", strict_date("day")).where(
-        _keys_present(keys) & F.col("_date").isNotNull()
-    )
-    i = usable.where(F.col("side") == tp.IN_SIDE).select(*keys, F.col("day").alias("in_day"), F.col("_date").alias("_i"), F.col("n").alias("_in"))
-    z = usable.where(F.col("side") == tp.ZEBRA_SIDE).select(
-        *[F.col(k).alias(f"_z_{k}") for k in keys], F.col("day").alias("ze_day"), F.col("_date").alias("_z"), F.col("n").alias("_zn")
-    )
-    same = [i[k] == z[f"_z_{k}"] for k in keys]
-    step1 = i.join(z, [*same, F.date_add(i["_i"], 1) == z["_z"]], "inner").select(
-        *keys, "in_day", "ze_day", "_i", "_z", F.least("_in", "_zn").alias("copies")
-    )
-    used_i = step1.groupBy(*[F.col(k).alias(f"_a_{k}") for k in keys], F.col("_i").alias("_a_i")).agg(F.sum("copies").alias("_ui"))
-    used_z = step1.groupBy(*[F.col(k).alias(f"_b_{k}") for k in keys], F.col("_z").alias("_b_z")).agg(F.sum("copies").alias("_uz"))
-    i2 = i.join(used_i, [*[i[k] == used_i[f"_a_{k}"] for k in keys], i["_i"] == used_i["_a_i"]], "left").select(
-        *keys, "in_day", "_i", (F.col("_in") - F.coalesce("_ui", F.lit(0))).alias("_in")
-    ).where(F.col("_in") > 0)
-    z2 = z.join(used_z, [*[z[f"_z_{k}"] == used_z[f"_b_{k}"] for k in keys], z["_z"] == used_z["_b_z"]], "left").select(
-        *[f"_z_{k}" for k in keys], "ze_day", "_z", (F.col("_zn") - F.coalesce("_uz", F.lit(0))).alias("_zn")
-    ).where(F.col("_zn") > 0)
-    same2 = [i2[k] == z2[f"_z_{k}"] for k in keys]
-    step2 = i2.join(z2, [*same2, F.date_add(i2["_i"], -1) == z2["_z"]], "inner").select(
-        *keys, "in_day", "ze_day", "_i", "_z", F.least("_in", "_zn").alias("copies")
-    )
-    return step1.unionByName(step2).select(*keys, "in_day", "ze_day", "copies")
+    epoch = F.lit("1970-01-01").cast("date")
+    usable = rest.withColumn("_date", strict_date("day")).where(_keys_present(keys) & F.col("_date").isNotNull())
+    per_day = usable.groupBy(*keys, "side", F.datediff("_date", epoch).alias("_d"), "day").agg(F.sum("n").alias("n"))
+    w = Window.partitionBy(*keys)
+    both = per_day.withColumns(
+        {
+            "_has_in": F.max((F.col("side") == tp.IN_SIDE).cast("int")).over(w),
+            "_has_ze": F.max((F.col("side") == tp.ZEBRA_SIDE).cast("int")).over(w),
+        }
+    ).where((F.col("_has_in") == 1) & (F.col("_has_ze") == 1))
+    key_schema = ", ".join(f"{k} {rest.schema[k].dataType.simpleString()}" for k in keys)
+
+    def pair(pdf: pd.DataFrame) -> pd.DataFrame:
+        res = _pair_days(pdf)
+        for k in keys:
+            res[k] = pdf[k].iloc[0]
+        return res[[*keys, "in_day", "ze_day", "copies"]]
+
+    return both.groupBy(*keys).applyInPandas(pair, f"{key_schema}, in_day string, ze_day string, copies long")
 
 
 def multi_pass(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame:
@@ -317,7 +355,7 @@ def multi_pass(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame
     Pass 1 pairs identical rows.  Pass 2 pairs leftovers with the same
     subscriber, type, plan and day whatever the amount (in amount order).
     Pass 3 pairs leftovers with the same subscriber, type, plan and amount
-    whose valid days are one day apart.  What is left is listed with pass
+    whose valid days are at most one day apart, as many as possible.  What is left is listed with pass
     null and ``unmatched_side``, the feed holding it.  ``copies`` counts identical pairs (or identical unmatched rows).
     Each pass's leftovers are checkpointed in the shared folder, so later
     passes neither recompute nor carry the earlier plans.
