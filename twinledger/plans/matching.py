@@ -323,21 +323,33 @@ def _pair_days(pdf: pd.DataFrame) -> pd.DataFrame:
 def _day_pass(rest: DataFrame) -> DataFrame:
     """Pair leftovers with equal subscriber, type, plan and amount booked at most one day apart.
 
-    Only keys holding leftovers on both sides reach the pairing, which sees
-    one row per (side, day) of a key: its size is bounded by the calendar,
-    not by the number of copies.
+    Only keys holding leftovers on both sides are paired.  A key with one IN
+    day and one ZEBRA day (the common case) pairs in a join; longer chains
+    go to a sweep over the key's days, which sees one row per (side, day):
+    its size is bounded by the calendar, not by the number of copies.
     """
     keys = [*PAIR_KEYS, "montant"]
     epoch = F.lit("1970-01-01").cast("date")
     usable = rest.withColumn("_date", strict_date("day")).where(_keys_present(keys) & F.col("_date").isNotNull())
     per_day = usable.groupBy(*keys, "side", F.datediff("_date", epoch).alias("_d"), "day").agg(F.sum("n").alias("n"))
     w = Window.partitionBy(*keys)
-    both = per_day.withColumns(
+    marked = per_day.withColumns(
         {
             "_has_in": F.max((F.col("side") == tp.IN_SIDE).cast("int")).over(w),
             "_has_ze": F.max((F.col("side") == tp.ZEBRA_SIDE).cast("int")).over(w),
+            "_rows": F.count(F.lit(1)).over(w),
         }
     ).where((F.col("_has_in") == 1) & (F.col("_has_ze") == 1))
+    # A key with one IN day and one ZEBRA day pairs directly; longer chains go to the sweep.
+    simple = marked.where(F.col("_rows") == 2)
+    s_in = simple.where(F.col("side") == tp.IN_SIDE).select(*keys, F.col("_d").alias("_di"), F.col("day").alias("in_day"), F.col("n").alias("_ni"))
+    s_ze = simple.where(F.col("side") == tp.ZEBRA_SIDE).select(
+        *[F.col(k).alias(f"_z_{k}") for k in keys], F.col("_d").alias("_dz"), F.col("day").alias("ze_day"), F.col("n").alias("_nz")
+    )
+    direct = s_in.join(s_ze, [s_in[k] == s_ze[f"_z_{k}"] for k in keys], "inner").where(
+        F.abs(F.col("_di") - F.col("_dz")) <= 1
+    ).select(*keys, "in_day", "ze_day", F.least("_ni", "_nz").cast("long").alias("copies"))
+    chains = marked.where(F.col("_rows") > 2)
     key_schema = ", ".join(f"{k} {rest.schema[k].dataType.simpleString()}" for k in keys)
 
     def pair(pdf: pd.DataFrame) -> pd.DataFrame:
@@ -346,7 +358,8 @@ def _day_pass(rest: DataFrame) -> DataFrame:
             res[k] = pdf[k].iloc[0]
         return res[[*keys, "in_day", "ze_day", "copies"]]
 
-    return both.groupBy(*keys).applyInPandas(pair, f"{key_schema}, in_day string, ze_day string, copies long")
+    swept = chains.groupBy(*keys).applyInPandas(pair, f"{key_schema}, in_day string, ze_day string, copies long")
+    return direct.unionByName(swept)
 
 
 def multi_pass(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame:
