@@ -217,3 +217,17 @@ def test_incremental_loads_empty_days_that_become_matched(spark, scratch_dir):
     final = publish.run_incremental(spark, f, t)
     assert [(r.montant, r.day) for r in final.collect()] == [(300.0, "20240106")]
     assert {r.day for r in spark.table(t.summary_table).collect()} == {"20240106"}
+
+
+def test_report_rerun_replaces_its_month_and_keeps_others(spark, scratch_dir):
+    folder = write_data_dir(spark, os.path.join(scratch_dir, "data"), feeds_of(spark, GOLDEN_IN, GOLDEN_ZEBRA))
+    t = publish.Targets(os.path.join(scratch_dir, "reports"), "t_d_rep", "t_s_rep").resolved()
+    first = [tuple(r) for r in publish.export_period_report(spark, folder, "20240215", t).collect()]
+    publish.export_period_report(spark, folder, "20240315", t)
+    again = publish.export_period_report(spark, folder, "20240220", t)
+    assert sorted(os.listdir(t.report_root)) == ["report_202402", "report_202403"]
+    csvs = [p for p in os.listdir(t.report_location("202402")) if p.endswith(".csv")]
+    assert len(csvs) == 1
+    assert [tuple(r) for r in again.collect()] == first
+    with pytest.raises(ValueError):
+        publish.export_period_report(spark, folder, "2024", t)

@@ -124,3 +124,29 @@ def test_burst_alerts_and_watermark(spark, scratch_dir):
         run_until_drained(jobs.daily_totals_watermark_stream(spark, in_dir, ze_w, types, wm_sink, wm_ckpt))
     closed = {(r.day, r.in_cnt, r.ze_cnt) for r in spark.read.parquet(wm_sink).collect()}
     assert ("20240101", 1, 1) in closed
+
+
+def test_validation_stream_passes_fit_rows_on(spark, scratch_dir):
+    from datetime import date as _date
+
+    def valid_day(d):
+        if d is None or len(d) != 8 or not d.isdigit():
+            return False
+        try:
+            _date(int(d[:4]), int(d[4:6]), int(d[6:]))
+            return True
+        except ValueError:
+            return False
+
+    f, in_dir, ze_dir, in_parts, ze_parts = _loads(spark, scratch_dir)
+    sink, ckpt = os.path.join(scratch_dir, "v2"), os.path.join(scratch_dir, "v2c")
+    for i in range(3):
+        _land(in_parts[i], in_dir, f"load{i}")
+        _land(ze_parts[i], ze_dir, f"load{i}")
+    run_until_drained(jobs.validate_stream(spark, in_dir, ze_dir, f.types, sink, ckpt))
+    clean_in = spark.read.parquet(os.path.join(sink, "clean_in")).drop("batch_id").select(*tp.CONFORMED_COLUMNS)
+    want = [
+        r for r in tp.conform_in(f.in_raw, f.types).collect()
+        if r.numero is not None and valid_day(r.day) and r.montant is not None and r.type_recharge is not None
+    ]
+    assert rows_of(clean_in) == sorted((tuple(r) for r in want), key=lambda t: tuple((x is None, str(x)) for x in t))
