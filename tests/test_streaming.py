@@ -62,6 +62,7 @@ def test_detail_summary_and_totals_streams_end_as_batch(spark, scratch_dir):
     a, b = tp.conformed_sides(f)
     batch_detail = tp.detail(a, b)
     seen_u01_alone = False
+    snapshot = None
     for i in range(3):
         _land(in_parts[i], in_dir, f"load{i}")
         _land(ze_parts[i], ze_dir, f"load{i}")
@@ -69,6 +70,10 @@ def test_detail_summary_and_totals_streams_end_as_batch(spark, scratch_dir):
         run_until_drained(jobs.feed_totals_stream(spark, in_dir, ze_dir, f.types, t_sink, t_ckpt))
         now = {(r.numero, r[tp.SOURCE]) for r in jobs.current_detail(spark, d_sink).collect()}
         seen_u01_alone |= ("u01", "IN") in now
+        if i == 1:
+            # Compact after the second load; the third load's batch is read on top of the snapshot.
+            snapshot = jobs.compact_change_log(spark, d_sink, d_sink + "-snapshots")
+    assert rows_of(jobs.current_detail(spark, d_sink, snapshot)) == rows_of(batch_detail)
     # u01 was one-sided after the first load and left the detail once ZEBRA's copy arrived.
     assert seen_u01_alone
     assert rows_of(jobs.current_detail(spark, d_sink)) == rows_of(batch_detail)

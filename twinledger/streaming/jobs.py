@@ -251,15 +251,41 @@ def detail_stream(
     return _start(w, trigger)
 
 
-def current_counts(spark: SparkSession, sink: str) -> DataFrame:
-    """Current copy counts per conformed top-up, from the detail change log."""
+def _log(spark: SparkSession, sink: str) -> DataFrame:
     log = spark.read.parquet(sink)
-    return latest_per_key(log.drop(DAY_PART) if DAY_PART in log.columns else log, tp.CONFORMED_COLUMNS)
+    return log.drop(DAY_PART) if DAY_PART in log.columns else log
 
 
-def current_detail(spark: SparkSession, sink: str) -> DataFrame:
+def compact_change_log(spark: SparkSession, sink: str, snapshot_root: str) -> str:
+    """Fold the detail change log into a snapshot of the current counts and return its folder.
+
+    The snapshot records the last batch it covers (``upto=<id>``); reads
+    given the snapshot start from it and add only later batches, whose
+    folders the batch-id filter selects without reading older ones.
+    Nothing is deleted.
+    """
+    log = _log(spark, sink)
+    upto = log.agg(F.max(BATCH_COLUMN)).collect()[0][0]
+    folder = f"{snapshot_root}/upto={upto}"
+    counts = latest_per_key(log.where(F.col(BATCH_COLUMN) <= upto), tp.CONFORMED_COLUMNS)
+    counts.write.mode("overwrite").parquet(folder)
+    return folder
+
+
+def current_counts(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
+    """Current copy counts per conformed top-up, from the detail change log (and a snapshot of it)."""
+    log = _log(spark, sink)
+    if snapshot is None:
+        return latest_per_key(log, tp.CONFORMED_COLUMNS)
+    upto = int(snapshot.rstrip("/").rsplit("upto=", 1)[1])
+    base = spark.read.parquet(snapshot).withColumn(BATCH_COLUMN, F.lit(upto))
+    later = log.where(F.col(BATCH_COLUMN) > upto)
+    return latest_per_key(base.unionByName(later.select(*base.columns)), tp.CONFORMED_COLUMNS)
+
+
+def current_detail(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
     """The reconciliation detail as of the last committed batch."""
-    return tp.detail_from_counts(current_counts(spark, sink))
+    return tp.detail_from_counts(current_counts(spark, sink, snapshot))
 
 
 def current_summary(spark: SparkSession, sink: str) -> DataFrame:
