@@ -62,3 +62,14 @@ def test_rule_join_path_equals_expression_path(spark):
     assert rows_of(tp.conform_in(f.in_raw, f.types)) == rows_of(tp.conform_in(f.in_raw, f.types, max_rules=0))
     assert rows_of(tp.conform_zebra(f.zebra_raw, f.types)) == rows_of(tp.conform_zebra(f.zebra_raw, f.types, max_rules=0))
     assert R.load_rules(f.types, max_rules=0) is None
+
+
+def test_summary_needs_no_join_and_breakdowns_scan_each_feed_once(spark, small_dir):
+    summary = batch.reconcile_summary(spark, small_dir)
+    plan = _plan(summary)
+    assert "Join" not in plan
+    assert len(_scans(summary)) == 2
+    region = reports.in_gaps_by_region(spark, small_dir)
+    scans = _scans(region)
+    assert len(scans) == 2
+    assert sum("in_topups" in s for s in scans) == 1 and sum("zebra_topups" in s for s in scans) == 1
