@@ -186,26 +186,28 @@ def in_gaps_by(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
 
     The kept IN rows whose conformed row is IN-only count, repeats included.
     One scan of each feed: both conformed feeds are aggregated together on
-    the seven columns plus ``by`` (null for ZEBRA rows), with partial
-    aggregation before the shuffle; a window over the seven columns then
+    the match columns plus ``by`` (null for ZEBRA rows), with partial
+    aggregation before the shuffle; a window over the match columns then
     adds the ZEBRA copies of the same top-up to every breakdown row.  The
     window's exchange moves only the aggregated rows.
     """
     f = tp.read_feeds(spark, data_dir)
     marked = tp.in_keep_and_label(f.in_raw, f.types).where("_keep")
     extra = [F.col(c).alias(f"_by_{c}") for c in by]
+    # Year and month are slices of day, so the five match columns identify a conformed row.
+    key = tp.MATCH_COLUMNS
     in_rows = marked.select(
         *tp.conformed_in_columns(F.col("_label")), *extra, F.col("montant").alias("_raw"),
         F.lit(1).alias("_l"), F.lit(0).alias("_r"),
-    )
+    ).drop("year", "month")
     ze_rows = tp.conform_zebra(f.zebra_raw, f.types).select(
-        *tp.CONFORMED_COLUMNS, *[F.lit(None).cast("string").alias(f"_by_{c}") for c in by],
+        *key, *[F.lit(None).cast("string").alias(f"_by_{c}") for c in by],
         F.lit(None).cast("long").alias("_raw"), F.lit(0).alias("_l"), F.lit(1).alias("_r"),
     )
-    g = in_rows.unionByName(ze_rows).groupBy(*tp.CONFORMED_COLUMNS, *[f"_by_{c}" for c in by]).agg(
+    g = in_rows.unionByName(ze_rows).groupBy(*key, *[f"_by_{c}" for c in by]).agg(
         F.sum("_l").alias("_rows"), F.sum("_r").alias("_ze"), F.sum("_raw").alias("_amount")
     )
-    w = Window.partitionBy(*tp.CONFORMED_COLUMNS)
+    w = Window.partitionBy(*key)
     in_only = g.withColumn("_ze_total", F.sum("_ze").over(w)).where((F.col("_rows") > 0) & (F.col("_ze_total") == 0))
     return in_only.groupBy(*[F.col(f"_by_{c}").alias(c) for c in by]).agg(
         F.sum("_rows").alias("rows"), F.sum("_amount").alias("amount"), F.count_distinct("numero").alias("subscribers")
