@@ -142,7 +142,7 @@ def test_estimates_within_their_bounds(spark, small_dir):
         for q, v in ((0.5, r.p50), (0.95, r.p95)):
             target = math.ceil(q * len(vals))
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
-            assert any(abs(k - target) <= max(1, 0.01 * len(vals)) for k in ranks)
+            assert any(abs(k - target) <= 0.01 * len(vals) for k in ranks)
 
     # A sample of every subscriber estimates exactly the full totals.
     full = estimates.sampled_gap_estimate(spark, small_dir, fraction=1.0)
