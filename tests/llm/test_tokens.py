@@ -38,7 +38,7 @@ def test_token_files_hold_whole_texts_in_order(spark, scratch_dir):
         want.append((doc_id, start, len(ids), checksum(ids)))
         start += len(ids)
     assert [tuple(row) for row in got] == want
-    plan = token_files.read_token_files(spark, path, "doc_id", "n_tokens")._jdf.queryExecution().executedPlan().toString()
+    plan = token_files.read_token_files(spark, path).select("doc_id", "n_tokens")._jdf.queryExecution().executedPlan().toString()
     assert "ids:array" not in plan
 
 

@@ -32,7 +32,7 @@ class Memo(dict):
     units stay and rare ones go.  Units over ``longest`` characters are not kept.
     """
 
-    def __init__(self, make: Callable, size: int = 300_000, longest: int = 40):
+    def __init__(self, make: Callable, size: int = 400_000, longest: int = 40):
         super().__init__()
         self.make, self.size, self.longest, self.before = make, size, longest, {}
 
@@ -94,11 +94,14 @@ class Encoder:
         return pack(f"<{len(ids)}I", *ids)
 
     def _written(self, part: str) -> str:
+        if part.isascii():
+            return part.replace(" ", self.letters[32]).replace("\n", self.letters[10])
         return part.encode().decode("latin-1").translate(self.letters)
 
     def encode(self, text: str) -> bytes:
         """Ids of ``text``, as the tokenizer gives them for the whole text."""
-        return b"".join(map(self.memo.__getitem__, units(text)))
+        cut = units(text) if self.keeps_space else text.replace("\n", " ").split(" ")
+        return b"".join(map(self.memo.__getitem__, cut))
 
 
 _encoders: dict[str, Encoder] = {}

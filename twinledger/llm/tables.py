@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from twinledger.sources.workspace import new_run_dir
 
@@ -36,3 +37,23 @@ def record_batches(schema: pa.Schema, columns: Iterable, most_bytes: int = 32 <<
 def texts_of(column: pa.Array) -> list[str]:
     """Python strings of a text column; null becomes empty text."""
     return [text or "" for text in column.to_pylist()]
+
+
+def joinable(df: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """``df`` of narrow rows, marked for a broadcast join if it has at most ``most_rows``; else Spark shuffles it."""
+    return F.broadcast(df) if df.limit(most_rows + 1).count() <= most_rows else df
+
+
+def keep_rows(docs: DataFrame, columns: list[str], chooser: Callable[[], Callable[..., Iterable[bool]]]) -> DataFrame:
+    """The rows of ``docs`` that the function made by ``chooser`` accepts, with all their columns.
+
+    ``chooser`` is called once in each task; its function gets the named
+    columns of a batch as Arrow arrays and returns a truth value for each row.
+    """
+
+    def keep(batches):
+        chosen = chooser()
+        for batch in batches:
+            yield batch.filter(pa.array(chosen(*(batch[c] for c in columns)), pa.bool_()))
+
+    return docs.mapInArrow(keep, docs.schema)

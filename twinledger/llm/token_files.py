@@ -69,22 +69,26 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, end_id: int =
     ordered.mapInArrow(encode, FILE_SCHEMA).write.options(**LAYOUT).parquet(path)
 
 
-def read_token_files(spark: SparkSession, path: str, *columns: str) -> DataFrame:
-    """The named columns of token files (all of them by default), with ``start``: the ids of all documents before.
+def with_starts(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """``rows`` of token files with ``start``, the ids of all documents before, in place of ``part`` and ``part_start``.
 
     A part's first id follows from the totals of the parts before it, which
-    are read from the metadata columns alone.
+    are read from the metadata columns of ``files`` alone.
     """
-    files = spark.read.schema(FILE_SCHEMA).parquet(path)
     totals = files.groupBy("part").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = totals.select("part", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    wanted = [F.col(c) for c in columns or ("doc_id", "n_tokens", "ids")]
-    return files.join(bases, "part").select((F.col("base") + F.col("part_start")).alias("start"), *wanted)
+    return rows.join(bases, "part").withColumn("start", F.col("base") + F.col("part_start")).drop("part", "part_start", "base")
+
+
+def read_token_files(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of token files; only the columns and pages that a query uses are read."""
+    return spark.read.schema(FILE_SCHEMA).parquet(path)
 
 
 def checksums(files: DataFrame) -> DataFrame:
-    """Each document of ``files`` (doc_id, start, n_tokens, ids) with the crc32 of its ids in place of the ids."""
+    """Each document's place, length and crc32 of its ids, from token files."""
+    kept = ["part", "part_start", "doc_id", "n_tokens"]
 
     def sums(batches):
         for batch in batches:
@@ -92,9 +96,10 @@ def checksums(files: DataFrame) -> DataFrame:
             ends = lists.offsets.to_numpy().tolist()
             data = memoryview(np.ascontiguousarray(lists.values.to_numpy(zero_copy_only=False), dtype="<i4")).cast("B")
             found = pa.array([crc32(data[4 * a : 4 * b]) for a, b in zip(ends, ends[1:])], pa.int64())
-            yield pa.record_batch([batch["doc_id"], batch["start"], batch["n_tokens"], found], names=["doc_id", "start", "n_tokens", "ids_crc32"])
+            yield pa.record_batch([*(batch[c] for c in kept), found], names=[*kept, "ids_crc32"])
 
-    return files.select("doc_id", "start", "n_tokens", "ids").mapInArrow(sums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    summed = files.select(*kept, "ids").mapInArrow(sums, "part int, part_start long, doc_id long, n_tokens long, ids_crc32 long")
+    return with_starts(summed, files).select("doc_id", "start", "n_tokens", "ids_crc32")
 
 
 def token_file_checksums(spark: SparkSession, sf_dir: str) -> DataFrame:
