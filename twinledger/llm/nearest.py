@@ -93,7 +93,7 @@ def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite).select(F.col("vec_id").cast("long"), whole.alias("vector"))
 
 
-def top_products(vectors: DataFrame, is_query, k: int = 10, block: int = 16_384, query_block: int = 2_048) -> DataFrame:
+def top_products(vectors: DataFrame, is_query, k: int = 10, block: int = 4_096, query_block: int = 2_048) -> DataFrame:
     """The ``k`` rows of ``vectors`` (vec_id, vector) with the highest inner product for each row where ``is_query`` holds.
 
     A row is no match for its own id; ties go to the smaller vec_id, and a
