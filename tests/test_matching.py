@@ -108,17 +108,22 @@ def test_multi_pass_conserves_copies_and_obeys_each_rule(spark):
     assert not {k for k in keys_in & keys_ze if None not in k}
 
 
-def test_open_items_close_on_the_first_later_counterpart(spark):
+def test_open_items_pair_in_day_order(spark):
     # Made-up top-ups: u1's 100 appears in IN on the 1st and in ZEBRA on the 3rd.
     f = feeds_of(
         spark,
-        [("u1", "CA Wave", None, 100, "B", "20240101"), ("u2", "CA Wave", None, 200, "B", "20240102")],
-        [("u1", "W", 100.0, "B", "20240103"), ("u3", "W", 300.0, "B", "20240104")],
+        [("u1", "CA Wave", None, 100, "B", "20240101"), ("u2", "CA Wave", None, 200, "B", "20240102"), ("u2", "CA Wave", None, 200, "B", "5"),
+         ("u4", "CA Wave", None, 400, "B", "20240101"), ("u4", "CA Wave", None, 400, "B", "20240102")],
+        [("u1", "W", 100.0, "B", "20240103"), ("u3", "W", 300.0, "B", "20240104"), ("u4", "W", 400.0, "B", "20240104")],
     )
     a, b = tp.conformed_sides(f)
-    items = {(r.numero, r[tp.SOURCE]): r for r in matching.open_items(tp.detail(a, b)).collect()}
+    rows = matching.open_items(tp.detail(a, b)).collect()
+    items = {(r.numero, r[tp.SOURCE]): r for r in rows if r.days_open is not None}
     assert items[("u1", "IN")].close_day == "20240103" and items[("u1", "IN")].days_open == 2
-    assert items[("u1", "ZEBRA")].status == "open" and items[("u1", "ZEBRA")].days_open == 1
+    assert ("u1", "ZEBRA") not in items and items[("u3", "ZEBRA")].status == "open"
+    assert [(r.open_day, r.status) for r in rows if r.days_open is None] == [("5", "open")]
+    # One counterpart closes one of two items.
+    assert {r.open_day: r.close_day for r in rows if r.numero == "u4"} == {"20240101": "20240104", "20240102": None}
     assert items[("u2", "IN")].status == "open" and items[("u2", "IN")].days_open == 2
 
 
@@ -217,3 +222,19 @@ def test_day_pass_pairs_as_many_as_possible(spark):
         assert int(got["copies"].sum()) == _max_matching(in_days, ze_days)
         for in_day, ze_day, _ in got.itertuples(index=False):
             assert abs(int(in_day[1:]) - int(ze_day[1:])) <= 1
+
+
+def test_trimmed_text_with_many_rules(spark, small_dir):
+    f = tp.read_feeds(spark, small_dir)
+    many = f.types.unionByName(spark.range(1000, 1300).selectExpr("id AS rule_no", "'none' AS label", "concat('made up ', id) AS in_canal", "CAST(null AS array<string>) AS in_channels", "concat('made up ', id) AS zebra_code"))
+    few, joined = (tp.detail(matching.conform_in_cleaned(f.in_raw, t), matching.conform_zebra_cleaned(f.zebra_raw, t)) for t in (f.types, many))
+    assert few.exceptAll(joined).isEmpty() and joined.exceptAll(few).isEmpty()
+
+
+def test_forecast_ignores_a_stray_date_and_one_huge_day(spark):
+    days = [("A", date(2024, 1, 1) + timedelta(days=k), 10, 100.0) for k in range(56)]
+    series = spark.createDataFrame(days, "type_recharge string, _date date, cnt long, amount double")
+    odd = series.union(spark.createDataFrame([("A", date(2025, 1, 1), 1, 1.0)], series.schema))
+    odd = odd.withColumn("amount", F.when(F.col("_date") == date(2024, 2, 1), 1e9).otherwise(F.col("amount")))
+    got = {r.day: r.forecast_mnt for r in estimates.forecast(odd).collect()}
+    assert min(got) == "20240226" and all(abs(v - 100) < 10 for v in got.values())

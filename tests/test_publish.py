@@ -130,6 +130,21 @@ def test_resume_after_stop_equals_one_run(spark, scratch_dir):
         assert rows_of(spark.table(t.summary_table)) == rows_of(spark.table("t_summary_once"))
 
 
+def test_a_rerun_publishes_over_another_run(spark, scratch_dir):
+    first = feeds_of(spark, GOLDEN_IN, GOLDEN_ZEBRA)
+    second = feeds_of(spark, GOLDEN_IN[:1], [])
+    t = publish.Targets(os.path.join(scratch_dir, "aba"), "t_detail_aba", "t_summary_aba").resolved()
+    publish.run_reconciliation(spark, first, "20240215", t)
+    want = rows_of(spark.table(t.detail_table)), rows_of(spark.table(t.summary_table))
+    publish.run_reconciliation(spark, second, "20240215", t)
+    assert rows_of(spark.table(t.detail_table)) != want[0]
+    publish.run_reconciliation(spark, first, "20240215", t)
+    assert (rows_of(spark.table(t.detail_table)), rows_of(spark.table(t.summary_table))) == want
+    other = publish.Targets(t.root, "t_detail_other", "t_summary_other").resolved()
+    publish.run_reconciliation(spark, first, "20240215", other)
+    assert rows_of(spark.table("t_detail_other")) == want[0]
+
+
 def test_period_rerun_replaces_only_that_month(spark, scratch_dir):
     f = feeds_of(spark, GOLDEN_IN, GOLDEN_ZEBRA)
     t = publish.Targets(os.path.join(scratch_dir, "period"), "t_detail_p", "t_summary_p").resolved()

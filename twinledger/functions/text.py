@@ -76,9 +76,9 @@ def stored_month_key(year: str | Column, month: str | Column) -> Column:
 
 
 def clean_text(text: str | Column) -> Column:
-    """No-break spaces become spaces, then outer white space is trimmed."""
+    """No-break spaces become spaces, then outer white space of any Unicode kind is trimmed."""
     c = F.regexp_replace(_col(text), "\u00a0", " ")
-    return F.regexp_replace(c, r"\A\s+|\s+\z", "")
+    return F.regexp_replace(c, r"(?U)\A\s+|\s+\z", "")
 
 
 def folded(text: str | Column) -> Column:

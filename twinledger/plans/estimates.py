@@ -12,7 +12,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from twinledger.functions import rules as R
@@ -33,7 +33,7 @@ def approx_distinct_subscribers_with_gaps(spark: SparkSession, data_dir: str) ->
     d = batch.reconcile_detail(spark, data_dir)
     g = d.groupBy(tp.SOURCE, "day").agg(
         F.count(F.lit(1)).alias("rows"),
-        F.hll_sketch_agg(F.col("numero"), HLL_LG_K).alias("_sketch"),
+        F.hll_sketch_agg(F.concat(F.lit("n"), "numero"), HLL_LG_K).alias("_sketch")  # sketches skip empty text,
     )
     return g.select(tp.SOURCE, "day", "rows", F.hll_sketch_estimate("_sketch").alias("subscribers"))
 
@@ -156,32 +156,37 @@ def daily_series(conformed: DataFrame) -> DataFrame:
     )
 
 
-def forecast(series: DataFrame, horizon: int = 7, history: int = 28) -> DataFrame:
+def forecast(series: DataFrame, horizon: int = 7) -> DataFrame:
     """Forecast ``horizon`` days after the last day of each type.
 
-    Multiplicative weekday seasonality with a linear trend: over the last
-    ``history`` days of each type, each weekday's mean is its level; each
-    day divided by its weekday level gives a deseasonalised ratio, whose
-    least-squares line over time is the trend.  A forecast is the weekday
-    level times the trend line at that day.  Series are tiny (days x
-    types), so all of it is a few small aggregations and joins in Spark.
+    Multiplicative weekday seasonality with a linear trend: over all days of
+    a type, each weekday's median is its level; each day divided by its
+    weekday level gives a deseasonalised ratio, held to at most twice the
+    level, whose least-squares line over time is the trend.  So one huge
+    top-up moves neither.  A forecast is the weekday level times the trend
+    line at that day.  A stray date, more than a week after all others, does
+    not count as the last day.  Series are tiny (days x types), so all of it
+    is a few small aggregations and joins in Spark.
     """
-    last = series.groupBy(F.col("type_recharge").alias("_t")).agg(F.max("_date").alias("_last"))
+    before = F.lag("_date").over(Window.partitionBy("type_recharge").orderBy("_date"))
+    last_near = F.max(F.when(F.datediff("_date", "_before") <= 7, F.col("_date")))
+    dated = series.withColumn("_before", before)
+    last = dated.groupBy(F.col("type_recharge").alias("_t")).agg(F.coalesce(last_near, F.max("_date")).alias("_last"))
     recent = (
         series.join(last, F.col("type_recharge").eqNullSafe(F.col("_t")))
-        .where(F.datediff(F.col("_last"), F.col("_date")) < history)
+        .where(F.col("_date") <= F.col("_last"))
         .select("type_recharge", "_date", "cnt", "amount", "_last", F.dayofweek("_date").alias("_dow"))
     )
     weekday = recent.groupBy(F.col("type_recharge").alias("_wt"), F.col("_dow").alias("_wdow")).agg(
-        F.avg("cnt").alias("_wc"), F.avg("amount").alias("_wa")
+        F.median("cnt").alias("_wc"), F.median("amount").alias("_wa")
     )
     same_weekday = [F.col("type_recharge").eqNullSafe(F.col("_wt")), F.col("_dow") == F.col("_wdow")]
     ratios = recent.join(weekday, same_weekday).select(
         "type_recharge",
         "_last",
         F.datediff(F.col("_date"), F.col("_last")).cast("double").alias("_x"),
-        F.when(F.col("_wc") != 0, F.col("cnt") / F.col("_wc")).alias("_rc"),
-        F.when(F.col("_wa") != 0, F.col("amount") / F.col("_wa")).alias("_ra"),
+        F.when(F.col("_wc") != 0, F.least(F.col("cnt") / F.col("_wc"), F.lit(2.0))).alias("_rc"),
+        F.when(F.col("_wa") != 0, F.least(F.col("amount") / F.col("_wa"), F.lit(2.0))).alias("_ra"),
     )
     fit = ratios.groupBy("type_recharge", "_last").agg(
         F.avg("_x").alias("_xm"),

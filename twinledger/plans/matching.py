@@ -171,53 +171,49 @@ def near_miss_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
 def conform_in_cleaned(in_raw: DataFrame, types: DataFrame) -> DataFrame:
     """IN rows conformed after cleaning: channel texts compared trimmed and case-blind,
     numbers reduced to digits with the country code, plans trimmed and upper-cased."""
-    rules = R.load_rules(types)
+    cleaned = in_raw.withColumns({"canal_recharge": folded("canal_recharge"), "channel_name": folded("channel_name")})
+    keep_canals, rules = tuple(c.lower() for c in tp.ALWAYS_KEPT_IN_CANALS), R.load_rules(_cleaned_rules(types))
     if rules is None:
-        raise ValueError("the rule table is too large to compare with cleaned text")
-    canal, channel = folded("canal_recharge"), folded("channel_name")
-    cleaned_rules = [
-        R.Rule(r.order, r.label, _fold_literal(r.canal), None if r.channels is None else tuple(_fold_literal(c) for c in r.channels), r.code)
-        for r in rules
-    ]
-    keep_canals = tuple(_fold_literal(c) for c in tp.ALWAYS_KEPT_IN_CANALS)
-    kept = in_raw.where(R.left_keep(cleaned_rules, canal, channel, keep_canals))
+        kept = R.left_rules_by_join(cleaned, _cleaned_rules(types), "canal_recharge", "channel_name", keep_canals, "_label", "_keep").where("_keep")
+        label = F.col("_label")
+    else:
+        canal, channel = F.col("canal_recharge"), F.col("channel_name")
+        kept, label = cleaned.where(R.left_keep(rules, canal, channel, keep_canals)), R.left_label(rules, canal, channel)
     return kept.select(
         digits_only_number("msisdn", COUNTRY_CODE, LOCAL_NUMBER_LENGTH).alias("numero"),
-        R.left_label(cleaned_rules, canal, channel).alias("type_recharge"),
+        label.alias("type_recharge"),
         F.upper(clean_text("formule")).alias("formule"),
         F.col("montant").cast("double").alias("montant"),
-        F.substring("day", 1, 4).alias("year"),
-        F.substring("day", 5, 2).alias("month"),
-        F.col("day"),
+        F.substring(clean_text("day"), 1, 4).alias("year"),
+        F.substring(clean_text("day"), 5, 2).alias("month"),
+        clean_text("day").alias("day"),
     )
 
 
 def conform_zebra_cleaned(zebra_raw: DataFrame, types: DataFrame) -> DataFrame:
     """ZEBRA rows conformed after cleaning: codes compared trimmed and case-blind, the billing
     prefix stripped in any case with blanks around the dash, plans trimmed and upper-cased."""
-    rules = R.load_rules(types)
+    cleaned, rules = zebra_raw.withColumn("type_recharge", folded("type_recharge")), R.load_rules(_cleaned_rules(types))
     if rules is None:
-        raise ValueError("the rule table is too large to compare with cleaned text")
-    code = folded("type_recharge")
-    cleaned_rules = [R.Rule(r.order, r.label, r.canal, r.channels, _fold_literal(r.code)) for r in rules]
-    kept = zebra_raw.where(R.right_keep(cleaned_rules, code))
+        kept, label = R.right_rules_by_join(cleaned, _cleaned_rules(types), "type_recharge", "_label"), F.col("_label")
+    else:
+        code = F.col("type_recharge")
+        kept, label = cleaned.where(R.right_keep(rules, code)), R.right_label(rules, code)
     plan = strip_leading_prefix(clean_text("formule"), tp.BILLING_PREFIXES, ignore_case=True, loose_dash=True)
     return kept.select(
         digits_only_number("msisdn", COUNTRY_CODE, LOCAL_NUMBER_LENGTH).alias("numero"),
-        R.right_label(cleaned_rules, code).alias("type_recharge"),
+        label.alias("type_recharge"),
         F.upper(clean_text(plan)).alias("formule"),
         F.col("montant_recharge").alias("montant"),
-        F.substring("day", 1, 4).alias("year"),
-        F.substring("day", 5, 2).alias("month"),
-        F.col("day"),
+        F.substring(clean_text("day"), 1, 4).alias("year"),
+        F.substring(clean_text("day"), 5, 2).alias("month"),
+        clean_text("day").alias("day"),
     )
 
 
-def _fold_literal(text: str | None) -> str | None:
-    """The cleaning of ``folded`` applied to a rule value on the driver."""
-    if text is None:
-        return None
-    return text.replace("\u00a0", " ").strip(" \t\n\x0b\f\r").lower()
+def _cleaned_rules(types: DataFrame) -> DataFrame:
+    """The rule table with its channel texts and codes cleaned like the feeds'."""
+    return types.withColumns({"in_canal": folded("in_canal"), "in_channels": F.transform("in_channels", folded), "zebra_code": folded("zebra_code")})
 
 
 def reconcile_trimmed_text(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -419,31 +415,35 @@ def multi_pass_matching(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def open_items(detail: DataFrame) -> DataFrame:
-    """Each one-sided top-up with the first later day the other feed has the same top-up
-    (same subscriber, type, plan and amount), and how many days it stayed open.
+    """Each one-sided top-up with the day the other feed recorded its counterpart, and how many days it stayed open.
 
-    Items still open are aged up to the last valid day of the detail.
+    A counterpart has the same subscriber, type, plan and amount.  In day
+    order, the k-th item of one feed pairs with the k-th of the other; the
+    pair is one row, under the feed that came first.  Items without a
+    counterpart stay open up to the last valid day of the detail; those
+    without a valid day are open for an unknown time.
     """
     keys = [*PAIR_KEYS, "montant"]
-    d = detail.withColumn("_date", strict_date("day")).where(F.col("_date").isNotNull())
+    dated = detail.withColumn("_date", strict_date("day"))
     # One scalar: the last valid day, up to which open items are aged.
-    as_of = d.agg(F.max("_date")).collect()[0][0]
-    day_no = F.datediff(F.col("_date"), F.lit("1970-01-01").cast("date"))
-    w = Window.partitionBy(*keys).orderBy(day_no).rangeBetween(1, Window.unboundedFollowing)
-    out = d.withColumn("_day_no", day_no).select(
-        "*",
-        F.min(F.when(F.col(tp.SOURCE) == tp.IN_SIDE, F.col("_date"))).over(w).alias("_next_in"),
-        F.min(F.when(F.col(tp.SOURCE) == tp.ZEBRA_SIDE, F.col("_date"))).over(w).alias("_next_ze"),
-    ).withColumn("_as_of", F.lit(as_of).cast("date"))
-    closed = F.when(F.col(tp.SOURCE) == tp.IN_SIDE, F.col("_next_ze")).otherwise(F.col("_next_in"))
-    return out.select(
-        tp.SOURCE,
+    as_of = F.lit(dated.agg(F.max("_date")).collect()[0][0]).cast("date")
+    valid = dated.where(F.col("_date").isNotNull())
+    place = F.row_number().over(Window.partitionBy(*keys, tp.SOURCE).orderBy("_date"))
+    first = F.min(F.struct("_date", tp.SOURCE, "day")).alias("_first")
+    pairs = valid.withColumn("_place", place).groupBy(*keys, "_place").agg(first, F.max("_date").alias("_last"), F.count("*").alias("_sides"))
+    closed = F.col("_sides") == 2
+    aged = pairs.select(
+        F.col("_first")[tp.SOURCE].alias(tp.SOURCE),
         *keys,
-        F.col("day").alias("open_day"),
-        F.date_format(closed, "yyyyMMdd").alias("close_day"),
-        F.datediff(F.coalesce(closed, F.col("_as_of")), F.col("_date")).alias("days_open"),
-        F.when(closed.isNotNull(), F.lit("closed")).otherwise(F.lit("open")).alias("status"),
+        F.col("_first.day").alias("open_day"),
+        F.when(closed, F.date_format("_last", "yyyyMMdd")).alias("close_day"),
+        F.datediff(F.when(closed, F.col("_last")).otherwise(as_of), F.col("_first._date")).alias("days_open"),
+        F.when(closed, F.lit("closed")).otherwise(F.lit("open")).alias("status"),
     )
+    undated = dated.where(F.col("_date").isNull()).select(
+        tp.SOURCE, *keys, F.col("day").alias("open_day"), F.lit(None).cast("string"), F.lit(None).cast("int"), F.lit("open")
+    )
+    return aged.union(undated)
 
 
 def open_item_aging(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -128,10 +128,9 @@ def run_reconciliation(
     """Reconcile all history of both feeds, publish both tables and the month's report.
 
     ``run_date`` (text starting ``yyyyMM``) only names the report; it is
-    checked before anything is written.  Steps already completed by an
-    earlier, interrupted run with the same run date and input files are
-    not redone, and every publication is a full overwrite, so a restarted
-    run ends exactly as an uninterrupted one.  ``stop_after`` ends the run
+    checked before anything is written.  What an earlier run with the same run date and
+    input files has staged is used again, and every publication is a full
+    overwrite, so a rerun or a restarted run ends exactly as a first one.  ``stop_after`` ends the run
     after the named step (staging without publishing, for instance).
     Returns the summary in report order.
     """
@@ -143,7 +142,9 @@ def run_reconciliation(
     detail_path, summary_path = state.staged("detail"), state.staged("summary")
 
     def step(name: str, action) -> bool:
-        if not state.done(name):
+        # Staged results follow from the inputs alone and serve again; the targets may have
+        # been overwritten by another run meanwhile, so they are always published anew.
+        if not (name.startswith("stage_") and state.done(name)):
             action()
             state.mark(name)
         return stop_after == name
@@ -228,10 +229,11 @@ def _partition_tuple(day: str = "day") -> list:
 
 
 def _upsert_days(
-    spark: SparkSession, fresh: DataFrame, days: DataFrame, table: str, data_columns: list[str], max_days: int
+    spark: SparkSession, fresh: DataFrame, days: DataFrame, table: str, data_columns: list[str], most_days: int = 1_000
 ) -> bool:
-    """Replace the partitions of ``days`` in ``table`` with ``fresh``; False when a day
-    that lost all its rows has an empty partition value (which only a rewrite can clear).
+    """Replace the partitions of ``days`` in ``table`` with ``fresh``; False when only a rewrite
+    of the table can finish that: a day that lost all its rows has an empty partition value,
+    or more than ``most_days`` days did.
 
     Partitions that still have rows are replaced by a dynamic overwrite;
     a day left without rows is emptied by a static overwrite of its own
@@ -241,11 +243,8 @@ def _upsert_days(
     touched = days.select(*_partition_tuple("_affected_day")).distinct()
     present = fresh.select(*_partition_tuple("day")).distinct()
     same = [touched[c].eqNullSafe(present[c]) for c in ("_p_year", "_p_month", "_p_day")]
-    # One entry per emptied day of one load: bounded by the calendar, checked here.
-    emptied = touched.join(present, same, "left_anti").limit(max_days + 1).collect()
-    if len(emptied) > max_days:
-        raise ValueError(f"a load emptied more than {max_days} days")
-    if any(v is None for r in emptied for v in r):
+    emptied = touched.join(present, same, "left_anti").limit(most_days + 1).collect()
+    if len(emptied) > most_days or any(v is None for r in emptied for v in r):
         return False
     empty = spark.createDataFrame([], fresh.select(*data_columns).schema)
     for y, m, d in emptied:
@@ -253,9 +252,7 @@ def _upsert_days(
     return True
 
 
-def run_incremental(
-    spark: SparkSession, f: tp.Feeds, targets: Targets, max_loads: int = 10_000, max_days: int = 100_000
-) -> DataFrame:
+def run_incremental(spark: SparkSession, f: tp.Feeds, targets: Targets) -> DataFrame:
     """Apply the feeds' loads in order, keeping both published tables current after each load.
 
     A load is the rows of both feeds stored with one (year, month).  After a
@@ -271,13 +268,8 @@ def run_incremental(
     sinks.create_partitioned_table(spark, t.summary_table, t.summary_location, SUMMARY_SCHEMA, PARTITION_COLUMNS)
     in_l = f.in_raw.withColumn(LOAD_KEY, load_key())
     ze_l = f.zebra_raw.withColumn(LOAD_KEY, load_key())
-    # The list of loads is one entry per stored month: bounded by the calendar, checked here.
-    loads = [
-        r[0]
-        for r in in_l.select(LOAD_KEY).union(ze_l.select(LOAD_KEY)).distinct().orderBy(LOAD_KEY).limit(max_loads + 1).collect()
-    ]
-    if len(loads) > max_loads:
-        raise ValueError(f"more than {max_loads} loads")
+    # One entry per stored month, a valid number or none: bounded by the calendar.
+    loads = [r[0] for r in in_l.select(LOAD_KEY).union(ze_l.select(LOAD_KEY)).distinct().orderBy(LOAD_KEY).collect()]
     detail_data = [c for c in tp.DETAIL_COLUMNS if c not in PARTITION_COLUMNS]
     summary_data = [c for c in tp.SUMMARY_COLUMNS if c not in PARTITION_COLUMNS]
     for version, load in enumerate(loads):
@@ -307,7 +299,7 @@ def run_incremental(
             (fresh_detail, t.detail_table, t.detail_location, detail_data, DETAIL_SCHEMA),
             (fresh_summary, t.summary_table, t.summary_location, summary_data, SUMMARY_SCHEMA),
         ):
-            if not _upsert_days(spark, fresh, days, table, data, max_days):
+            if not _upsert_days(spark, fresh, days, table, data):
                 _rewrite_days(spark, fresh, days, table, f"{t.root}/rewrites/v{version:05d}/{table}", schema)
     return spark.table(t.detail_table)
 

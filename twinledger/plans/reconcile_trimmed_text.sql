@@ -23,7 +23,8 @@ in_conformed AS (
           ORDER BY r.rule_no LIMIT 1) AS type_recharge,
         upper(regexp_replace(replace(formule, chr(160), ' '), '^\s+|\s+$', '', 'g')) AS formule,
         CAST(montant AS DOUBLE) AS montant,
-        substr(day, 1, 4) AS year, substr(day, 5, 2) AS month, day
+        substr(regexp_replace(replace(day, chr(160), ' '), '^\s+|\s+$', '', 'g'), 1, 4) AS year, substr(regexp_replace(replace(day, chr(160), ' '), '^\s+|\s+$', '', 'g'), 5, 2) AS month,
+        regexp_replace(replace(day, chr(160), ' '), '^\s+|\s+$', '', 'g') AS day
     FROM in_clean i
     WHERE i.f_canal = 'ca seddo'
        OR EXISTS (SELECT 1 FROM rules r
@@ -41,7 +42,8 @@ zebra_conformed AS (
                            '(?i)^(HYBRIDE\s*-\s*|POSTPAID\s*-\s*|PREPAID\s*-\s*)', ''),
             '^\s+|\s+$', '', 'g')) AS formule,
         z.montant_recharge AS montant,
-        substr(z.day, 1, 4) AS year, substr(z.day, 5, 2) AS month, z.day
+        substr(regexp_replace(replace(z.day, chr(160), ' '), '^\s+|\s+$', '', 'g'), 1, 4) AS year, substr(regexp_replace(replace(z.day, chr(160), ' '), '^\s+|\s+$', '', 'g'), 5, 2) AS month,
+        regexp_replace(replace(z.day, chr(160), ' '), '^\s+|\s+$', '', 'g') AS day
     FROM zebra_topups z
     JOIN codes c ON lower(regexp_replace(replace(z.type_recharge, chr(160), ' '), '^\s+|\s+$', '', 'g')) = c.code
 )

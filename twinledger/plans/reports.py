@@ -192,7 +192,7 @@ def in_gaps_by(spark: SparkSession, data_dir: str, by: list[str]) -> DataFrame:
     window's exchange moves only the aggregated rows.
     """
     f = tp.read_feeds(spark, data_dir)
-    marked = tp.in_keep_and_label(f.in_raw, f.types).where("_keep")
+    marked = tp.in_keep_and_label(tp.filter_in_channels(f.in_raw, f.types), f.types).where("_keep")
     extra = [F.col(c).alias(f"_by_{c}") for c in by]
     # Year and month are slices of day, so the five match columns identify a conformed row.
     key = tp.MATCH_COLUMNS

@@ -45,7 +45,7 @@ def in_used_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def in_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each kept IN row's channel, sub-channel and top-up type (null when no rule types it)."""
     f = tp.read_feeds(spark, data_dir)
-    marked = tp.in_keep_and_label(f.in_raw, f.types).where("_keep")
+    marked = tp.in_keep_and_label(tp.filter_in_channels(f.in_raw, f.types), f.types).where("_keep")
     return marked.select("msisdn", "canal_recharge", "channel_name", F.col("_label").alias("type_recharge"))
 
 

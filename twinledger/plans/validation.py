@@ -27,7 +27,7 @@ def _reasons(checks: list[tuple[str, Column]]) -> Column:
 
 def in_failures(in_raw: DataFrame, types: DataFrame) -> DataFrame:
     """Failed checks of the IN rows that reconciliation keeps."""
-    kept = tp.in_keep_and_label(in_raw, types).where("_keep")
+    kept = tp.in_keep_and_label(tp.filter_in_channels(in_raw, types), types).where("_keep")
     checks = [
         ("null_number", F.col("msisdn").isNull()),
         ("bad_day", strict_date("day").isNull()),
@@ -75,8 +75,10 @@ def validate_feed_rows(spark: SparkSession, data_dir: str, quarantine: str | Non
 
     The failing rows are written to the ``quarantine`` folder (a new folder
     under the shared folder by default) and returned as read back;
-    ``failure_counts`` of the result reports them per feed and reason.
+    their counts per feed and reason lie beside it, in ``<quarantine>-counts``.
     """
     location = quarantine or new_run_dir(spark, "quarantine")
     failures(tp.read_feeds(spark, data_dir)).write.mode("overwrite").parquet(location)
-    return spark.read.parquet(location).select(*QUARANTINE_COLUMNS)
+    quarantined = spark.read.parquet(location).select(*QUARANTINE_COLUMNS)
+    failure_counts(quarantined).write.mode("overwrite").parquet(f"{location.rstrip('/')}-counts")
+    return quarantined

@@ -149,7 +149,7 @@ def read_report(spark: SparkSession, location: str, schema: T.StructType, fmt: s
 
     Null and empty text come back as they were written.
     """
-    reader = spark.read.schema(schema).options(**REPORT_OPTIONS)
+    reader = spark.read.schema(schema).options(**REPORT_OPTIONS, multiLine=True)
     if fmt == "csv":
         reader = reader.option("nullValue", _NULL_MARK)
     return reader.format(fmt).load(location)

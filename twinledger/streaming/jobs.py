@@ -105,10 +105,11 @@ def _fit(typed: bool = True):
 # -- totals -------------------------------------------------------------------------------------
 
 
-def _tagged_conformed_streams(spark, in_path, zebra_path, types, max_files_per_trigger=None) -> DataFrame:
+def _tagged_conformed_streams(spark, in_path, zebra_path, types, max_files_per_trigger=None, prepare=lambda rows: rows) -> DataFrame:
+    """Both conformed feeds, each passed through ``prepare``, with their source."""
     a = tp.conform_in(in_stream(spark, in_path, max_files_per_trigger), types)
     b = tp.conform_zebra(zebra_stream(spark, zebra_path, max_files_per_trigger), types)
-    return a.withColumn(tp.SOURCE, F.lit(tp.IN_SIDE)).unionByName(b.withColumn(tp.SOURCE, F.lit(tp.ZEBRA_SIDE)))
+    return prepare(a).withColumn(tp.SOURCE, F.lit(tp.IN_SIDE)).unionByName(prepare(b).withColumn(tp.SOURCE, F.lit(tp.ZEBRA_SIDE)))
 
 
 def feed_totals_stream(
@@ -158,10 +159,14 @@ def daily_totals_watermark_stream(
     that arrive later are ignored.  Rows without a valid day have no event
     time and are left out.
     """
-    rows = _tagged_conformed_streams(spark, in_path, zebra_path, types, max_files_per_trigger)
-    rows = rows.withColumn("event_day", strict_date("day").cast("timestamp")).where(F.col("event_day").isNotNull())
+
+    def timed(rows: DataFrame) -> DataFrame:
+        dated = rows.withColumn("event_day", strict_date("day").cast("timestamp")).where(F.col("event_day").isNotNull())
+        return dated.withWatermark("event_day", lateness)  # the slower feed's watermark closes a day
+
+    rows = _tagged_conformed_streams(spark, in_path, zebra_path, types, max_files_per_trigger, timed)
     is_in, is_ze = F.col(tp.SOURCE) == tp.IN_SIDE, F.col(tp.SOURCE) == tp.ZEBRA_SIDE
-    agg = rows.withWatermark("event_day", lateness).groupBy("event_day", "type_recharge").agg(
+    agg = rows.groupBy("event_day", "type_recharge").agg(
         F.count_if(is_in).alias("in_cnt"),
         F.coalesce(F.sum(F.when(is_in, F.col("montant"))), F.lit(0.0)).alias("in_mnt"),
         F.count_if(is_ze).alias("ze_cnt"),
