@@ -32,7 +32,7 @@ class Memo(dict):
     units stay and rare ones go.  Units over ``longest`` characters are not kept.
     """
 
-    def __init__(self, make: Callable, size: int = 400_000, longest: int = 40):
+    def __init__(self, make: Callable, size: int = 250_000, longest: int = 40):
         super().__init__()
         self.make, self.size, self.longest, self.before = make, size, longest, {}
 
