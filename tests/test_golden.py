@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
-from fixtures import GOLDEN_IN, GOLDEN_ZEBRA, feeds_of, rows_of
+import pytest
+from fixtures import GOLDEN_IN, GOLDEN_ZEBRA, feeds_of, rows_of, write_data_dir
+from pyspark.sql import functions as F
 
 from twinledger.plans import topup as tp
+from twinledger.sources import feeds
 
 EXPECTED_DETAIL = [
     ("u08", "Recharge Wave", "BASIC", 1000.0, "IN", "20240101"),
@@ -115,3 +118,20 @@ def test_reconcile_options_match_the_named_variants(spark):
     gap = sum(r.ecart_cnt for r in corrected.collect())
     assert gap == a.count() - b.count()
     assert len(multi.collect()) >= len(detail.collect())
+
+
+def test_feed_scans_reject_narrower_types(spark, scratch_dir):
+    folder = write_data_dir(spark, scratch_dir, feeds_of(spark, GOLDEN_IN, GOLDEN_ZEBRA))
+    assert feeds.read_in_feed(spark, folder).count() == len(GOLDEN_IN)
+    # One later delivery of each feed stores its amounts in a narrower type.
+    for read, table, amount, narrow in (
+        (feeds.read_in_feed, "in_topups", "montant", "int"),
+        (feeds.read_zebra_feed, "zebra_topups", "montant_recharge", "float"),
+    ):
+        rows = read(spark, folder)
+        rows.withColumn(amount, F.col(amount).cast(narrow)).write.parquet(f"{scratch_dir}/{narrow}/{table}.parquet")
+        with pytest.raises(TypeError, match=amount):
+            read(spark, f"{scratch_dir}/{narrow}")
+        rows.withColumn(amount, F.col(amount).cast(narrow)).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        with pytest.raises(Exception):
+            read(spark, folder)

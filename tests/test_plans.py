@@ -73,3 +73,8 @@ def test_summary_needs_no_join_and_breakdowns_scan_each_feed_once(spark, small_d
     scans = _scans(region)
     assert len(scans) == 2
     assert sum("in_topups" in s for s in scans) == 1 and sum("zebra_topups" in s for s in scans) == 1
+
+
+def test_copy_counting_summaries_write_out_no_copy(spark, small_dir):
+    for query in (batch.reconcile_summary_keep_duplicates, batch.reconcile_summary_corrected):
+        assert "Generate" not in _plan(query(spark, small_dir))

@@ -155,3 +155,17 @@ def test_validation_stream_passes_fit_rows_on(spark, scratch_dir):
         if r.numero is not None and valid_day(r.day) and r.montant is not None and r.type_recharge is not None
     ]
     assert rows_of(clean_in) == sorted((tuple(r) for r in want), key=lambda t: tuple((x is None, str(x)) for x in t))
+
+
+def test_streams_over_partition_folders_end_as_batch(spark, scratch_dir):
+    # Made-up feeds, with a day that folder names must escape.
+    odd = [("u30", "CA Wave", None, 100, "B", "2024/1+1 %"), ("u31", "CA Wave", None, 100, "B", "20240103")]
+    f = feeds_of(spark, GOLDEN_IN + odd, GOLDEN_ZEBRA)
+    in_dir, ze_dir = os.path.join(scratch_dir, "in"), os.path.join(scratch_dir, "zebra")
+    sink, ckpt = os.path.join(scratch_dir, "d"), os.path.join(scratch_dir, "dc")
+    for early in (True, False):
+        for raw, folder in ((f.in_raw, in_dir), (f.zebra_raw, ze_dir)):
+            load = raw.where(F.coalesce(F.col("msisdn") < "u10", F.lit(False)) == early)
+            load.write.mode("append").partitionBy("year", "month", "day").parquet(folder)
+        run_until_drained(jobs.detail_stream(spark, in_dir, ze_dir, f.types, sink, ckpt))
+    assert rows_of(jobs.current_detail(spark, sink)) == rows_of(tp.detail(*tp.conformed_sides(f)))

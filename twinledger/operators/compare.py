@@ -60,10 +60,12 @@ def compare_sides(
     missing_as_zero: bool = False,
     fill_zero: bool = True,
     zero: Column | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
     """Count and amount of each side per group of ``keys``, with the signed gap.
 
     ``rows`` holds ``keys``, ``side`` (``left_tag`` or ``right_tag``) and ``amount``.
+    With ``copies`` each row stands for that many equal ones.
     Output: ``keys`` followed by the six measures of ``names``.  ``zero`` is
     the literal used for filling amount nulls (defaults to 0 of the amount type).
     """
@@ -74,15 +76,15 @@ def compare_sides(
     if not null_safe:
         # Groups with a null key never pair across sides: split them by side.
         group_cols.append(F.when(any_null(keys), F.col(side)).alias("_unpaired_side"))
+    n = F.col(copies) if copies else F.lit(1).cast("long")
+    value = F.col(amount) * n if copies else F.col(amount)
     agg = rows.groupBy(*group_cols).agg(
-        F.count_if(is_left).alias("_ln"),
-        F.count_if(is_right).alias("_rn"),
-        F.sum(F.when(is_left, F.col(amount))).alias("_ls"),
-        F.sum(F.when(is_right, F.col(amount))).alias("_rs"),
+        F.sum(F.when(is_left, n)).alias("_ln"),
+        F.sum(F.when(is_right, n)).alias("_rn"),
+        F.sum(F.when(is_left, value)).alias("_ls"),
+        F.sum(F.when(is_right, value)).alias("_rs"),
     )
-    ln = F.when(F.col("_ln") > 0, F.col("_ln"))
-    rn = F.when(F.col("_rn") > 0, F.col("_rn"))
-    ls, rs = F.col("_ls"), F.col("_rs")
+    ln, rn, ls, rs = F.col("_ln"), F.col("_rn"), F.col("_ls"), F.col("_rs")
     amount_type = rows.schema[amount].dataType
     z = zero if zero is not None else F.lit(0).cast(amount_type)
     if missing_as_zero:

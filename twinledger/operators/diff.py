@@ -91,17 +91,19 @@ def _repeat(df: DataFrame, count_col: str, chunk: int) -> DataFrame:
     return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.col("_size")))).select(*keep)
 
 
+def surplus_counts(counts: DataFrame, columns: Sequence[str], tag: str, left_tag: str, right_tag: str, n: str) -> DataFrame:
+    """Rows of which one side holds more copies, tagged with that side; ``n`` says how many more."""
+    diff = F.col(LEFT_COPIES) - F.col(RIGHT_COPIES)
+    side = F.when(diff > 0, F.lit(left_tag)).otherwise(F.lit(right_tag))
+    return counts.where(diff != 0).select(*columns, side.alias(tag), F.abs(diff).alias(n))
+
+
 def surplus_copies(
     counts: DataFrame, columns: Sequence[str], tag: str, left_tag: str, right_tag: str, chunk: int = COPIES_PER_CHUNK
 ) -> DataFrame:
     """Multiset difference both ways: a row with ``a`` left and ``b`` right copies appears
     ``a - b`` times tagged left or ``b - a`` times tagged right (``EXCEPT ALL``)."""
-    diff = F.col(LEFT_COPIES) - F.col(RIGHT_COPIES)
-    base = counts.where(diff != 0).select(
-        *columns,
-        F.when(diff > 0, F.lit(left_tag)).otherwise(F.lit(right_tag)).alias(tag),
-        F.abs(diff).alias("_n"),
-    )
+    base = surplus_counts(counts, columns, tag, left_tag, right_tag, "_n")
     keep = [*columns, tag]
     # Rows with few surplus copies expand in place; rows with many are spread first.
     small = base.where(F.col("_n") <= chunk).withColumn(

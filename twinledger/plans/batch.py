@@ -55,7 +55,7 @@ def reconcile_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def reconcile_summary_keep_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary over the copy-keeping detail, so double charges count in the gaps."""
-    return tp.summary(reconcile_detail_keep_duplicates(spark, data_dir))
+    return tp.summary_keep_duplicates(copy_counts(spark, data_dir))
 
 
 def reconcile_summary_missing_as_zero(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,7 +70,7 @@ def reconcile_summary_null_safe_groups(spark: SparkSession, data_dir: str) -> Da
 
 def reconcile_summary_corrected(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary with all three corrections: copies count, missing sides count as zero, null keys pair."""
-    return tp.summary(reconcile_detail_keep_duplicates(spark, data_dir), null_safe=True, missing_as_zero=True)
+    return tp.summary_keep_duplicates(copy_counts(spark, data_dir), null_safe=True, missing_as_zero=True)
 
 
 def decimal_sides(spark: SparkSession, data_dir: str, scale: int = 2) -> tuple[DataFrame, DataFrame]:

@@ -206,9 +206,13 @@ def detail(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame:
 
 
 def summary_unordered(
-    detail_rows: DataFrame, null_safe: bool = False, missing_as_zero: bool = False, zero: Column | None = None
+    detail_rows: DataFrame, null_safe: bool = False, missing_as_zero: bool = False, zero: Column | None = None,
+    copies: str | None = None,
 ) -> DataFrame:
-    """Per (year, month, day, type): counts and sums of each side's detail rows and their gaps."""
+    """Per (year, month, day, type): counts and sums of each side's detail rows and their gaps.
+
+    With ``copies`` each detail row stands for that many equal ones.
+    """
     out = compare.compare_sides(
         detail_rows,
         GROUP_KEYS,
@@ -220,6 +224,7 @@ def summary_unordered(
         null_safe=null_safe,
         missing_as_zero=missing_as_zero,
         zero=zero,
+        copies=copies,
     )
     return out.select(*SUMMARY_COLUMNS)
 
@@ -229,6 +234,13 @@ def summary(detail_rows: DataFrame, null_safe: bool = False, missing_as_zero: bo
     return compare.order_nulls_first(summary_unordered(detail_rows, null_safe, missing_as_zero), GROUP_KEYS)
 
 
+def summary_keep_duplicates(counts: DataFrame, null_safe: bool = False, missing_as_zero: bool = False) -> DataFrame:
+    """The summary of the copy-keeping detail, from ``copy_counts`` without writing out any copy."""
+    surplus = diff.surplus_counts(counts, CONFORMED_COLUMNS, SOURCE, IN_SIDE, ZEBRA_SIDE, "_copies")
+    out = summary_unordered(surplus, null_safe, missing_as_zero, copies="_copies")
+    return compare.order_nulls_first(out, GROUP_KEYS)
+
+
 def reconcile(
     conformed_in: DataFrame,
     conformed_zebra: DataFrame,
@@ -245,5 +257,7 @@ def reconcile(
     of the two feeds.
     """
     counts = copy_counts(conformed_in, conformed_zebra)
-    rows = detail_keep_duplicates_from_counts(counts) if keep_duplicates else detail_from_counts(counts)
+    if keep_duplicates:
+        return detail_keep_duplicates_from_counts(counts), summary_keep_duplicates(counts, null_safe_groups, missing_as_zero)
+    rows = detail_from_counts(counts)
     return rows, summary(rows, null_safe=null_safe_groups, missing_as_zero=missing_as_zero)

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,20 +28,46 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{data_dir.rstrip('/')}/{table}.parquet"
 
 
+def check_stored_types(spark: SparkSession, paths: Sequence[str], schema: T.StructType) -> None:
+    """Raise TypeError if a file under ``paths`` stores a column in another type than ``schema`` declares.
+
+    Spark itself widens narrower numbers without a word, so a feed delivered
+    in a wrong type would pass.  Only file footers are read, by Spark tasks.
+    """
+    declared = {f.name: f.dataType for f in schema}
+    try:
+        stored = spark.read.options(mergeSchema=True, recursiveFileLookup=True).parquet(*paths).schema
+    except AnalysisException as e:
+        if e.getCondition() == "UNABLE_TO_INFER_SCHEMA":  # no files yet
+            return
+        raise
+    for f in stored:
+        want = declared.get(f.name, f.dataType)
+        times = isinstance(f.dataType, T.TimestampNTZType) and isinstance(want, T.TimestampType)
+        if f.dataType != want and not times and not isinstance(f.dataType, T.NullType):
+            raise TypeError(f"column {f.name!r} is stored as {f.dataType.simpleString()}, declared as {want.simpleString()}")
+
+
 def read_with_schema(spark: SparkSession, path: str | Sequence[str], schema: T.StructType) -> DataFrame:
     """Read Parquet under a declared schema: absent columns read as null, other types fail."""
     paths = [path] if isinstance(path, str) else list(path)
     return spark.read.schema(schema).parquet(*paths)
 
 
+def read_feed(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Read a feed under its declared schema; columns stored in any other type fail, narrower ones too."""
+    check_stored_types(spark, [path], schema)
+    return read_with_schema(spark, path, schema)
+
+
 def read_in_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The IN feed of a data folder, 19 declared columns."""
-    return read_with_schema(spark, table_path(data_dir, IN_TABLE), IN_FEED_SCHEMA)
+    return read_feed(spark, table_path(data_dir, IN_TABLE), IN_FEED_SCHEMA)
 
 
 def read_zebra_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ZEBRA feed of a data folder, 12 declared columns."""
-    return read_with_schema(spark, table_path(data_dir, ZEBRA_TABLE), ZEBRA_FEED_SCHEMA)
+    return read_feed(spark, table_path(data_dir, ZEBRA_TABLE), ZEBRA_FEED_SCHEMA)
 
 
 def read_topup_types(spark: SparkSession, data_dir: str) -> DataFrame:

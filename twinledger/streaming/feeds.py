@@ -11,9 +11,10 @@ the query's checkpoint folder, from which a stopped query resumes.
 from __future__ import annotations
 
 import posixpath
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
@@ -29,19 +30,34 @@ def stream_location(path: str) -> str:
     return f"{parent}/{{{name}}}"
 
 
+def folder_value(column: str) -> Column:
+    """The value that a ``column=value`` folder on a row's file path gives, as text; null if there is none.
+
+    Folder names escape special characters, and the path escapes them again.
+    """
+    in_path = F.regexp_extract("_metadata.file_path", f"/{column}=([^/]*)/", 1)
+    value = in_path
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return F.when(~in_path.isin("", "__HIVE_DEFAULT_PARTITION__"), value)
+
+
 def read_stream(
-    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None, recursive: bool = True
+    spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
+    folder_columns: Sequence[str] = ("year", "month", "day"),
 ) -> DataFrame:
     """A stream of the Parquet files under ``path``, under a declared schema.
 
-    With ``recursive`` (the default) files in sub-folders of a landing
-    folder count too, for instance one sub-folder per delivered load; the
-    files must then carry every column, since folder names are not read.
+    Files in sub-folders count too, for instance one sub-folder per delivered
+    load.  ``folder_columns`` (text) are taken from ``column=value`` folders
+    where a file lies in such, else from the file.
     """
-    reader = spark.readStream.schema(schema).option("recursiveFileLookup", str(recursive).lower())
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(stream_location(path))
+    rows = reader.parquet(stream_location(path))
+    laid_out = {c: F.when(F.col("_metadata.file_path").contains(f"/{c}="), folder_value(c)).otherwise(F.col(c)) for c in folder_columns}
+    return rows.select(*[laid_out[c].alias(c) if c in laid_out else F.col(c) for c in schema.fieldNames()])
 
 
 def in_stream(spark: SparkSession, in_path: str, max_files_per_trigger: int | None = None) -> DataFrame:
