@@ -77,5 +77,18 @@ def test_training_lowers_the_loss_on_new_windows():
     assert model.text_scores(w, classes, texts[50:]).sum() > 0.8 * before
 
 
+def test_weights_are_trained_on_all_windows(spark):
+    draw = np.random.default_rng(4)
+    texts = [draw.integers(0, 100, 200).astype("i4") for _ in range(40)]
+    classes = model.Classes.from_counts(np.bincount(np.concatenate(texts), minlength=101).astype(float))
+    rows = spark.createDataFrame([(False, ids.tolist()) for ids in texts], "held_out boolean, ids array<int>").coalesce(1)
+    found = model.train_everywhere(rows, spark.sparkContext.broadcast(classes))
+    inputs, targets, _ = model.windows(texts, 100)
+    order, w = np.random.default_rng(0).permutation(len(inputs)), model.start_weights(classes)
+    goal = targets[order]
+    model.train(w, classes.embedded[inputs[order]], np.where(goal < 0, -1, classes.group[goal]), {})
+    assert all(np.allclose(found[name], w[name], atol=1e-3) for name in model.SHAPES)
+
+
 def test_empty_table(spark):
     assert model.score_texts(spark.createDataFrame([], DOCUMENT), TOKENIZER).count() == 0

@@ -3,8 +3,8 @@
 The model is class based: attention over the subwords before gives the class
 of the next one, and the corpus counts give the subword within its class.
 Frequent subwords are classes of their own.  The counts cover all training
-text; the weights are trained in every partition on a fixed share of its
-windows, from one start, and averaged, so the work on both grows with the text.
+text; the weights are trained in every partition on all its windows, from one
+start, and averaged, so the work on both grows with the text.
 
 Long texts are read in overlapping windows; each window scores only its last
 positions, so every token is scored once, with at least ``WINDOW - STEP``
@@ -35,8 +35,6 @@ from twinledger.llm.tables import read_table, texts_of, written
 WINDOW, STEP, WIDTH = 32, 24, 16
 #: Output classes, and how many of them are single subwords; subwords with an embedding of their own.
 CLASSES, SINGLE, EMBEDDED = 64, 48, 2_048
-#: The share of each partition's windows that weights are trained on.
-TRAINED = 1 / 8
 #: Words whose counts are looked up in the tasks; all others are joined.
 FREQUENT = 100_000
 
@@ -222,10 +220,10 @@ def train_everywhere(rows: DataFrame, classes) -> dict[str, np.ndarray]:
             texts = ids_of(batch["ids"])
             for at in range(0, len(texts), 500):
                 inputs, targets, _ = windows(texts[at : at + 500], end)
-                taken = draw.permutation(len(inputs))[: math.ceil(len(inputs) * TRAINED)]
-                goal = targets[taken]
-                train(w, own.embedded[inputs[taken]], np.where(goal < 0, -1, own.group[goal]), state)
-                n += len(taken)
+                order = draw.permutation(len(inputs))
+                goal = targets[order]
+                train(w, own.embedded[inputs[order]], np.where(goal < 0, -1, own.group[goal]), state)
+                n += len(order)
         if n:
             values = np.concatenate([w[name].reshape(-1) for name in SHAPES]).astype("f8")
             yield pa.record_batch([pa.array(np.arange(len(values), dtype="i4")), pa.array(values * n), pa.array(np.full(len(values), n, "i8"))], names=["place", "weighted", "n"])
