@@ -8,13 +8,16 @@ from hashlib import sha256
 from zlib import crc32
 
 import numpy as np
+import pytest
 import tiktoken
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tests.llm.rows import DOCUMENT, ODD_TEXTS, documents
-from twinledger.llm import byte_pairs, packing, token_files
+from twinledger.llm import byte_pairs, packing, sentence_pieces, token_files
 
 FOLDER = os.environ["TOKENIZER_DIR"]
+PIECES = os.path.join(FOLDER, "piece_bpe_32k.model")
 
 
 def whole_text_ids(name, text):
@@ -48,6 +51,7 @@ def test_empty_tables(spark, scratch_dir):
     assert token_files.read_token_files(spark, f"{scratch_dir}/none").count() == 0
     assert packing.pack_table(none).count() == 0
     assert byte_pairs.round_trip(none, os.path.join(FOLDER, "byte_bpe_50k.tiktoken")).count() == 0
+    assert sentence_pieces.round_trip(none, PIECES).count() == 0
 
 
 def test_packing_keeps_every_id_once(spark):
@@ -96,3 +100,24 @@ def test_byte_pairs_equal_the_library_and_decode(spark):
         assert row.n_tokens == len(ids)
         assert row.ids_sha256 == sha256(" ".join(map(str, ids)).encode()).hexdigest()
         assert row.decoded_sha256 == sha256((texts[row.doc_id] or "").encode()).hexdigest()
+
+
+def test_sentence_pieces_equal_the_library(spark):
+    library, draw = SentencePieceProcessor(model_file=PIECES), random.Random(9)
+    parts = ["▁", "  ", " ", "\n", "\t", "\x00", "\xa0", "é", "漢", "🙂", "\ufffd", "<s>", "<0x41>", "it's", "(", "12", "tion", "THE", "a", "b"]
+    texts = [*ODD_TEXTS, *("".join(draw.choices(parts, k=draw.randint(1, 200))) for _ in range(2000))]
+    rows = sentence_pieces.round_trip(documents(spark, texts), PIECES).collect()
+    assert len(rows) == len(texts)
+    for row in rows:
+        ids = library.encode(texts[row.doc_id] or "")
+        assert row.n_tokens == len(ids)
+        assert row.ids_sha256 == sha256(",".join(map(str, ids)).encode()).hexdigest()
+        assert row.decoded_sha256 == sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_piece_encoder_names_a_word_that_the_library_encodes_otherwise():
+    pieces = sentence_pieces.PieceEncoder(PIECES)
+    pieces.places.clear()  # as if nothing ever merged
+    pieces.encode("the other way there")
+    with pytest.raises(ValueError, match="differ on"):
+        pieces.check()

@@ -86,11 +86,11 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
     return scores, found
 
 
-def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
-    """``vectors`` (vec_id, embedding) with floor(scale * x) for each component; rows that are null or hold null or non-finite ones are left out."""
+def integer_vectors(vectors: DataFrame, scale: int = 1024, *further: str) -> DataFrame:
+    """``vectors`` (vec_id, embedding, ``further`` columns) with floor(scale * x) for each component; rows that are null or hold null or non-finite ones are left out."""
     whole = F.transform("embedding", lambda x: F.floor(scale * x.cast("double")).cast("double"))
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite).select(F.col("vec_id").cast("long"), whole.alias("vector"))
+    return vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & (F.size("embedding") > 0) & finite).select(F.col("vec_id").cast("long"), whole.alias("vector"), *further)
 
 
 def top_products(vectors: DataFrame, is_query, k: int = 10, block: int = 4_096, query_block: int = 2_048) -> DataFrame:
