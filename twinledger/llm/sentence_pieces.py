@@ -14,6 +14,7 @@ import re
 from array import array
 from hashlib import sha256
 from heapq import heapify, heappop, heappush
+from itertools import chain
 from operator import add
 
 import pyarrow as pa
@@ -47,7 +48,7 @@ class PieceEncoder:
         self.bytes = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         crossing = any(SPACE in piece.lstrip(SPACE) for piece in self.ids)
         self.words = (lambda text: [text] if text else []) if crossing else WORDS.findall
-        self.memo = Memo(self._word)
+        self.memo = Memo(self._word, size=400_000)
         self.unchecked: dict[str, bytes] = {}
 
     def merge(self, word: str) -> list[int]:
@@ -101,15 +102,17 @@ class PieceEncoder:
 
     def encode(self, text: str) -> tuple[list[int], str]:
         """Ids of a whole text, and the same as decimals joined by commas."""
-        words = list(map(self.memo.__getitem__, self.words(self.library.normalize(text))))
-        return array("i", b"".join(ids for ids, _ in words)).tolist(), ",".join(decimals for _, decimals in words)
+        words = map(self.memo.__getitem__, self.words(self.library.normalize(text)))
+        ids, decimals = zip(*words) if text else ((), ())
+        return array("i", b"".join(ids)).tolist(), ",".join(decimals)
 
     def check(self) -> None:
         """Compare all words encoded since the last call with the library, which puts a space of its own in front."""
-        words = [word for word in self.unchecked if word != SPACE]
-        for word, expected in zip(words, self.library.encode([word[1:].replace(SPACE, " ") for word in words], num_threads=1)):
-            if self.unchecked[word] != array("i", expected).tobytes():
-                raise ValueError(f"merges and library differ on {word[:80]!r}: {self.merge(word)[:20]}, {expected[:20]}")
+        self.unchecked.pop(SPACE, None)
+        expected = self.library.encode([word[1:].replace(SPACE, " ") for word in self.unchecked], num_threads=1)
+        if b"".join(self.unchecked.values()) != array("i", chain.from_iterable(expected)).tobytes():
+            word = next(word for word, ids in zip(self.unchecked, expected) if self.merge(word) != ids)
+            raise ValueError(f"merges and library differ on {word[:80]!r}")
         self.unchecked.clear()
 
 
