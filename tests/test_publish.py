@@ -9,7 +9,7 @@ from fixtures import GOLDEN_IN, GOLDEN_ZEBRA, feeds_of, rows_of, write_data_dir
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from twinledger.plans import publish
+from twinledger.plans import loads, publish
 from twinledger.plans import topup as tp
 from twinledger.sources import feeds, sinks
 from twinledger.sources.schemas import IN_FEED_SCHEMA, SUMMARY_SCHEMA, ZEBRA_FEED_SCHEMA
@@ -180,7 +180,7 @@ def test_incremental_loads_end_as_a_full_run(spark, scratch_dir):
     )
     f = tp.Feeds(f.in_raw, f.zebra_raw.unionByName(late), f.types)
     t = publish.Targets(os.path.join(scratch_dir, "incr"), "t_detail_i", "t_summary_i").resolved()
-    final = publish.run_incremental(spark, f, t)
+    final = loads.run_incremental(spark, f, t)
     a, b = tp.conformed_sides(f)
     detail = tp.detail(a, b)
     assert rows_of(final) == _nullif_partitions(rows_of(detail), tp.DETAIL_COLUMNS)
@@ -229,7 +229,7 @@ def test_incremental_loads_empty_days_that_become_matched(spark, scratch_dir):
 
     f = tp.Feeds(spark.createDataFrame(in_rows, IN_S), spark.createDataFrame(ze_rows, ZEBRA_FEED_SCHEMA), types_df(spark))
     t = publish.Targets(os.path.join(scratch_dir, "incr2"), "t_detail_i2", "t_summary_i2").resolved()
-    final = publish.run_incremental(spark, f, t)
+    final = loads.run_incremental(spark, f, t)
     assert [(r.montant, r.day) for r in final.collect()] == [(300.0, "20240106")]
     assert {r.day for r in spark.table(t.summary_table).collect()} == {"20240106"}
 
@@ -246,3 +246,36 @@ def test_report_rerun_replaces_its_month_and_keeps_others(spark, scratch_dir):
     assert [tuple(r) for r in again.collect()] == first
     with pytest.raises(ValueError):
         publish.export_period_report(spark, folder, "2024", t)
+
+
+def test_only_arrived_loads_are_taken_in_and_a_load_can_be_replaced(spark, scratch_dir):
+    f = feeds_of(spark, GOLDEN_IN, GOLDEN_ZEBRA)
+    t = publish.Targets(os.path.join(scratch_dir, "again"), "t_detail_a", "t_summary_a").resolved()
+    book = loads.LoadBook(spark, t.root)
+
+    def same_as_full_run(f):
+        detail = tp.detail(*tp.conformed_sides(f))
+        assert rows_of(spark.table(t.detail_table)) == _nullif_partitions(rows_of(detail), tp.DETAIL_COLUMNS)
+        summary = tp.summary_unordered(detail)
+        assert rows_of(spark.table(t.summary_table)) == _nullif_partitions(rows_of(summary), tp.SUMMARY_COLUMNS)
+
+    # Made-up first delivery: January's IN load lost its amounts, and the undated ZEBRA rows are still missing.
+    january = loads.load_key() == "202401"
+    wrong = f.in_raw.withColumn("montant", F.when(~january, F.col("montant")))
+    first = tp.Feeds(wrong, f.zebra_raw.where(loads.load_key() != loads.UNDATED), f.types)
+    loads.run_incremental(spark, first, t)
+    same_as_full_run(first)
+    before = book.record()
+
+    loads.run_incremental(spark, tp.Feeds(wrong, f.zebra_raw, f.types), t)
+    after = book.record()
+    assert {load for load in after if after[load] != before.get(load)} == {(tp.ZEBRA_SIDE, loads.UNDATED)}
+
+    for _ in range(2):
+        loads.redeliver(spark, f, t, tp.IN_SIDE, "202401")
+        same_as_full_run(f)
+
+    # The load is taken back altogether: it comes again without rows.
+    rest = tp.Feeds(f.in_raw.where(~january), f.zebra_raw, f.types)
+    loads.redeliver(spark, rest, t, tp.IN_SIDE, "202401")
+    same_as_full_run(rest)

@@ -37,13 +37,14 @@ def strip_leading_prefix(
     """Remove one of ``prefixes`` once, only at the very start of the text.
 
     ``ignore_case`` matches the prefixes in any letter case and ``loose_dash``
-    also accepts blanks around the trailing dash (``'POSTPAID -PLUS'``).
+    also accepts white space of any Unicode kind around the trailing dash
+    (``'POSTPAID -PLUS'``).
     A null stays null.
     """
     parts = []
     for p in prefixes:
         if loose_dash and p.endswith("-"):
-            parts.append(re.escape(p[:-1]) + r"\s*-\s*")
+            parts.append(re.escape(p[:-1]) + r"(?U:\s*-\s*)")
         else:
             parts.append(re.escape(p))
     pattern = r"\A(?:" + "|".join(parts) + ")"

@@ -1,4 +1,4 @@
-"""Publishing jobs: the whole reconciliation run, period reruns, resumable and incremental runs.
+"""Publishing jobs: the whole reconciliation run, period reruns and resumable runs.
 
 A run stages its detail once as a plain Parquet dataset in the shared
 folder (a lineage cut that also keeps empty-string keys intact), then
@@ -18,7 +18,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.functions.text import stored_month_key, strict_date
+from twinledger.functions.text import strict_date
 from twinledger.operators import compare
 from twinledger.plans import topup as tp
 from twinledger.sources import feeds, sinks
@@ -167,7 +167,7 @@ def run_reconciliation(
 
     def export() -> None:
         staged = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
-        sinks.export_report(_ordered_summary(staged), t.report_location(month))
+        sinks.export_report(staged, t.report_location(month), tp.GROUP_KEYS)
 
     for name, action in zip(STEPS, (stage_detail, publish_detail, stage_summary, publish_summary, export)):
         if step(name, action):
@@ -208,118 +208,6 @@ def previous_month_feeds(f: tp.Feeds, run_date: str) -> tp.Feeds:
     return tp.Feeds(f.in_raw.where(cond), f.zebra_raw.where(cond), f.types, f.locations)
 
 
-# -- incremental loads --------------------------------------------------------------------------
-
-LOAD_KEY = "_load"
-
-
-def load_key(year: str = "year", month: str = "month"):
-    """Order of a load: its stored (year, month) as ``yyyyMM``; null or non-integer pairs sort last."""
-    return F.coalesce(stored_month_key(year, month), F.lit("~"))
-
-
-def _partition_tuple(day: str = "day") -> list:
-    """The (year, month, day) partition values a day's rows land in: slices of the day, empty text as null."""
-    d = F.col(day)
-    return [
-        F.nullif(F.substring(d, 1, 4), F.lit("")).alias("_p_year"),
-        F.nullif(F.substring(d, 5, 2), F.lit("")).alias("_p_month"),
-        F.nullif(d, F.lit("")).alias("_p_day"),
-    ]
-
-
-def _upsert_days(
-    spark: SparkSession, fresh: DataFrame, days: DataFrame, table: str, data_columns: list[str], most_days: int = 1_000
-) -> bool:
-    """Replace the partitions of ``days`` in ``table`` with ``fresh``; False when only a rewrite
-    of the table can finish that: a day that lost all its rows has an empty partition value,
-    or more than ``most_days`` days did.
-
-    Partitions that still have rows are replaced by a dynamic overwrite;
-    a day left without rows is emptied by a static overwrite of its own
-    partition.  Both touch only those partitions.
-    """
-    sinks.overwrite_present_partitions(spark, fresh.select(*data_columns, *PARTITION_COLUMNS), table, PARTITION_COLUMNS)
-    touched = days.select(*_partition_tuple("_affected_day")).distinct()
-    present = fresh.select(*_partition_tuple("day")).distinct()
-    same = [touched[c].eqNullSafe(present[c]) for c in ("_p_year", "_p_month", "_p_day")]
-    emptied = touched.join(present, same, "left_anti").limit(most_days + 1).collect()
-    if len(emptied) > most_days or any(v is None for r in emptied for v in r):
-        return False
-    empty = spark.createDataFrame([], fresh.select(*data_columns).schema)
-    for y, m, d in emptied:
-        sinks.replace_partitions(spark, empty, table, {"year": y, "month": m, "day": d}, [])
-    return True
-
-
-def run_incremental(spark: SparkSession, f: tp.Feeds, targets: Targets) -> DataFrame:
-    """Apply the feeds' loads in order, keeping both published tables current after each load.
-
-    A load is the rows of both feeds stored with one (year, month).  After a
-    load, every ``day`` value it carries is reconciled again over all rows
-    received so far (late rows reopen their old day), and only those days'
-    partitions are replaced in both tables; other partitions are not
-    touched.  Empty text and null days share one partition, so a load
-    carrying either recomputes both.  The recomputed days are staged once in
-    the shared folder.  Returns the detail table after the last load.
-    """
-    t = targets.resolved()
-    sinks.create_partitioned_table(spark, t.detail_table, t.detail_location, DETAIL_SCHEMA, PARTITION_COLUMNS)
-    sinks.create_partitioned_table(spark, t.summary_table, t.summary_location, SUMMARY_SCHEMA, PARTITION_COLUMNS)
-    in_l = f.in_raw.withColumn(LOAD_KEY, load_key())
-    ze_l = f.zebra_raw.withColumn(LOAD_KEY, load_key())
-    # One entry per stored month, a valid number or none: bounded by the calendar.
-    loads = [r[0] for r in in_l.select(LOAD_KEY).union(ze_l.select(LOAD_KEY)).distinct().orderBy(LOAD_KEY).collect()]
-    detail_data = [c for c in tp.DETAIL_COLUMNS if c not in PARTITION_COLUMNS]
-    summary_data = [c for c in tp.SUMMARY_COLUMNS if c not in PARTITION_COLUMNS]
-    for version, load in enumerate(loads):
-        carried = (
-            in_l.where(F.col(LOAD_KEY) == load).select("day")
-            .union(ze_l.where(F.col(LOAD_KEY) == load).select("day"))
-            .distinct()
-        )
-        odd = carried.where(F.col("day").isNull() | (F.col("day") == "")).select(
-            F.explode(F.array(F.lit(""), F.lit(None).cast("string"))).alias("day")
-        )
-        stage_days = f"{t.root}/loads/v{version:05d}/days"
-        carried.union(odd).distinct().select(F.col("day").alias("_affected_day")).write.mode("overwrite").parquet(stage_days)
-        days = spark.read.parquet(stage_days)
-        affected = F.col("day").eqNullSafe(F.col("_affected_day"))
-        received = tp.Feeds(
-            in_l.where(F.col(LOAD_KEY) <= load).join(days, affected, "left_semi").drop(LOAD_KEY),
-            ze_l.where(F.col(LOAD_KEY) <= load).join(days, affected, "left_semi").drop(LOAD_KEY),
-            f.types,
-        )
-        a, b = tp.conformed_sides(received)
-        stage_detail = f"{t.root}/loads/v{version:05d}/detail"
-        tp.detail(a, b).write.mode("overwrite").parquet(stage_detail)
-        fresh_detail = spark.read.schema(DETAIL_SCHEMA).parquet(stage_detail)
-        fresh_summary = tp.summary_unordered(fresh_detail)
-        for fresh, table, location, data, schema in (
-            (fresh_detail, t.detail_table, t.detail_location, detail_data, DETAIL_SCHEMA),
-            (fresh_summary, t.summary_table, t.summary_location, summary_data, SUMMARY_SCHEMA),
-        ):
-            if not _upsert_days(spark, fresh, days, table, data):
-                _rewrite_days(spark, fresh, days, table, f"{t.root}/rewrites/v{version:05d}/{table}", schema)
-    return spark.table(t.detail_table)
-
-
-def _rewrite_days(spark: SparkSession, fresh: DataFrame, days: DataFrame, table: str, location: str, schema) -> None:
-    """Replace the partitions of ``days`` by rewriting the whole table to a new location
-    and binding the table to it.
-
-    Used only when a day with an empty partition value lost all its rows.
-    """
-    current = spark.table(table)
-    touched = days.select(*_partition_tuple("_affected_day")).distinct()
-    keys = [F.col(c) for c in PARTITION_COLUMNS]
-    same = [k.eqNullSafe(touched[p]) for k, p in zip(keys, ("_p_year", "_p_month", "_p_day"))]
-    kept = current.join(touched, same, "left_anti").select(*schema.fieldNames())
-    rows = kept.unionByName(fresh.select(*schema.fieldNames())).hint("rebalance", *PARTITION_COLUMNS)
-    rows.write.mode("overwrite").partitionBy(*PARTITION_COLUMNS).parquet(location)
-    sinks.point_table_at(spark, table, location, schema, PARTITION_COLUMNS)
-
-
 # -- queries over a data folder -----------------------------------------------------------------
 
 
@@ -401,7 +289,7 @@ def export_period_report(spark: SparkSession, data_dir: str, run_date: str | Non
     t = (targets or fresh_targets(spark, "report")).resolved()
     summary = _staged_summary(spark, data_dir, t.root)
     location = t.report_location(month)
-    sinks.export_report(_ordered_summary(summary), location)
+    sinks.export_report(summary, location, tp.GROUP_KEYS)
     return sinks.read_report(spark, location, SUMMARY_SCHEMA)
 
 
@@ -430,11 +318,6 @@ def reconcile_previous_month(spark: SparkSession, data_dir: str, run_date: str |
     return tp.summary(tp.detail(a, b))
 
 
-def reconcile_incremental_loads(spark: SparkSession, data_dir: str, targets: Targets | None = None) -> DataFrame:
-    """Apply the feeds load by load, upserting the days each load touches; return the final detail table."""
-    return run_incremental(spark, tp.read_feeds(spark, data_dir), targets or fresh_targets(spark, "incremental"))
-
-
 def scan_previous_month(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
     """IN rows whose stored year and month (as integers) are the calendar month before ``run_date``.
 

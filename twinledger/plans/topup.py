@@ -13,6 +13,7 @@ live in ``twinledger.sources``.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,37 +126,41 @@ def conformed_zebra_columns(label: Column, amount: Column | None = None) -> list
 
 
 def conform_in(
-    in_raw: DataFrame, types: DataFrame, max_rules: int = R.MAX_INLINE_RULES, amount: Column | None = None
+    in_raw: DataFrame, types: DataFrame, max_rules: int = R.MAX_INLINE_RULES, amount: Column | None = None,
+    further: Sequence[str] = (),
 ) -> DataFrame:
     """Kept IN rows in the conformed shape; repeated rows stay repeated.
 
     The type is the label of the lowest-numbered matching rule, else null.
     ``year`` and ``month`` are slices of ``day``; the stored ones are ignored.
+    ``further`` columns of the feed follow the conformed ones.
     """
     rules = R.load_rules(types, max_rules=max_rules)
     if rules is None:
         marked = in_keep_and_label(in_raw, types, max_rules)
-        return marked.where("_keep").select(*conformed_in_columns(F.col("_label"), amount))
+        return marked.where("_keep").select(*conformed_in_columns(F.col("_label"), amount), *further)
     canal, channel = F.col("canal_recharge"), F.col("channel_name")
     kept = in_raw.where(R.left_keep(rules, canal, channel, ALWAYS_KEPT_IN_CANALS))
-    return kept.select(*conformed_in_columns(R.left_label(rules, canal, channel), amount))
+    return kept.select(*conformed_in_columns(R.left_label(rules, canal, channel), amount), *further)
 
 
 def conform_zebra(
-    zebra_raw: DataFrame, types: DataFrame, max_rules: int = R.MAX_INLINE_RULES, amount: Column | None = None
+    zebra_raw: DataFrame, types: DataFrame, max_rules: int = R.MAX_INLINE_RULES, amount: Column | None = None,
+    further: Sequence[str] = (),
 ) -> DataFrame:
     """ZEBRA rows with one of the type codes, in the conformed shape; repeats stay.
 
     The code is decoded to its type label and one leading billing prefix is
     removed from the plan (exact case, only at the start, only once).
+    ``further`` columns of the feed follow the conformed ones.
     """
     rules = R.load_rules(types, max_rules=max_rules)
     if rules is None:
         joined = R.right_rules_by_join(zebra_raw, types, "type_recharge", "_label")
-        return joined.select(*conformed_zebra_columns(F.col("_label"), amount))
+        return joined.select(*conformed_zebra_columns(F.col("_label"), amount), *further)
     code = F.col("type_recharge")
     kept = zebra_raw.where(R.right_keep(rules, code))
-    return kept.select(*conformed_zebra_columns(R.right_label(rules, code), amount))
+    return kept.select(*conformed_zebra_columns(R.right_label(rules, code), amount), *further)
 
 
 def conformed_sides(f: Feeds) -> tuple[DataFrame, DataFrame]:

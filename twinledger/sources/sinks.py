@@ -13,6 +13,7 @@ from contextlib import contextmanager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from twinledger.sources.workspace import unique_table_name
@@ -86,14 +87,11 @@ def replace_partitions(
     All matching partitions are cleared first, so a partition for which
     ``df`` has no row ends empty; other partitions are untouched.  ``df``
     holds the table's data columns followed by the ``dynamic`` partition
-    columns; ``static`` values must be non-empty text.
+    columns; a ``static`` value is text or null, as empty text is stored as null.
     """
-    for k, v in static.items():
-        if not v:
-            raise ValueError(f"static partition value of {k!r} must be non-empty text")
     view = unique_table_name("_rows")
     df.hint("rebalance", *dynamic).createOrReplaceTempView(view) if dynamic else df.createOrReplaceTempView(view)
-    spec = ", ".join([f"`{k}` = '{_sql_text(v)}'" for k, v in static.items()] + [f"`{c}`" for c in dynamic])
+    spec = ", ".join([f"`{k}` = '{_sql_text(v)}'" if v else f"`{k}` = null" for k, v in static.items()] + [f"`{c}`" for c in dynamic])
     cols = ", ".join(f"`{c}`" for c in df.columns)
     try:
         with _overwrite_mode(spark, "static"):
@@ -111,37 +109,21 @@ def overwrite_present_partitions(spark: SparkSession, df: DataFrame, table: str,
         df.hint("rebalance", *partition_by).write.insertInto(table, overwrite=True)
 
 
-def point_table_at(
-    spark: SparkSession, table: str, location: str, schema: T.StructType, partition_by: Sequence[str] = ()
-) -> None:
-    """Bind ``table`` to the Parquet data at ``location`` under ``schema``.
-
-    Only the old catalog entry is dropped (the table is external, so no data
-    goes); partition columns keep their declared types and the partitions
-    found under ``location`` are registered.
-    """
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-    parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partition_by)})" if partition_by else ""
-    spark.sql(f"DROP TABLE IF EXISTS {_quote(table)}")
-    spark.sql(f"CREATE TABLE {_quote(table)} ({cols}) USING parquet{parts} LOCATION '{_sql_text(location)}'")
-    if partition_by:
-        spark.catalog.recoverPartitions(table)
-
-
 # Text is written as is: no trimming, nulls as empty fields and empty text as "".
 REPORT_OPTIONS = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 # On reading, an unquoted empty field stands for null; this marker never occurs in text.
 _NULL_MARK = "\u0000"
 
 
-def export_report(df: DataFrame, location: str, fmt: str = "csv") -> None:
-    """Write an ordered report with one header row as a single file, replacing ``location``.
+def export_report(df: DataFrame, location: str, order: Sequence[str], fmt: str = "csv") -> None:
+    """Write a report with one header row as a single file sorted on ``order`` (nulls first), replacing ``location``.
 
-    ``df`` must already be sorted.  The report is one file for its reader, so
-    it is written by one task; callers pass results whose size is bounded by
-    the calendar and the number of categories, not by data volume.
+    The report is one file for its reader, so one task sorts and writes it;
+    callers pass results whose size is bounded by the calendar and the number
+    of categories, not by data volume.
     """
-    df.coalesce(1).write.mode("overwrite").options(**REPORT_OPTIONS).format(fmt).save(location)
+    rows = df.repartition(1).sortWithinPartitions(*[F.col(c).asc_nulls_first() for c in order])
+    rows.write.mode("overwrite").options(**REPORT_OPTIONS).format(fmt).save(location)
 
 
 def read_report(spark: SparkSession, location: str, schema: T.StructType, fmt: str = "csv") -> DataFrame:
