@@ -149,11 +149,10 @@ def test_estimates_within_their_bounds(spark, small_dir):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert any(abs(k - target) <= 0.01 * len(vals) for k in ranks)
 
-    # A sample of every subscriber estimates exactly the full totals.
-    full = estimates.sampled_gap_estimate(spark, small_dir, fraction=1.0)
-    a, b = tp.conformed_sides(tp.read_feeds(spark, small_dir))
-    assert full.agg(F.sum("est_in_cnt")).collect()[0][0] == a.count()
-    assert full.agg(F.sum("est_gap_cnt")).collect()[0][0] == a.count() - b.count()
+    # A sample of everything gives the gaps of the detail.
+    full = estimates.sampled_gap_estimate(spark, small_dir, fraction=1.0).agg(F.sum("est_gap_cnt"), F.sum("cnt_high"), F.sum("sampled_rows")).collect()[0]
+    in_only = detail.where(F.col(tp.SOURCE) == tp.IN_SIDE).count()
+    assert tuple(full) == (2 * in_only - detail.count(), 2 * in_only - detail.count(), detail.count())
     detail.unpersist()
 
 
@@ -173,16 +172,19 @@ def test_forecast_recovers_a_weekly_pattern_on_held_out_days(spark):
     assert max(errors) < 0.05
 
 
-def test_sampled_totals_stay_close_to_the_full_totals(spark, data_root):
+def test_sampled_gaps_lie_in_their_range(spark, data_root):
     import os
 
     folder = os.path.join(data_root, "sf0.01")
-    a, b = tp.conformed_sides(tp.read_feeds(spark, folder))
-    in_rows, ze_rows = a.count(), b.count()
-    for seed in (1, 2, 3):
-        est = estimates.sampled_gap_estimate(spark, folder, fraction=0.3, seed=seed)
-        got = est.agg(F.sum("est_in_cnt"), F.sum("est_ze_cnt")).collect()[0]
-        assert abs(got[0] / in_rows - 1) < 0.1 and abs(got[1] / ze_rows - 1) < 0.1
+    key = lambda r: (r.year, r.month, r.type_recharge)
+    exact = {key(r): r for r in estimates.sampled_gap_estimate(spark, folder, fraction=1.0).collect()}
+    inside = groups = 0
+    for seed in (1, 2, 3, 4):
+        got = {key(r): r for r in estimates.sampled_gap_estimate(spark, folder, fraction=0.3, seed=seed).collect()}
+        large = [k for k in exact if k in got and got[k].sampled_rows >= 30]
+        groups += len(large)
+        inside += sum(got[k].cnt_low <= exact[k].est_gap_cnt <= got[k].cnt_high for k in large)
+    assert groups > 40 and inside / groups > 0.88
 
 
 def _max_matching(in_days: list[int], ze_days: list[int]) -> int:
@@ -202,26 +204,47 @@ def _max_matching(in_days: list[int], ze_days: list[int]) -> int:
 
 
 def test_day_pass_pairs_as_many_as_possible(spark):
-    # Made-up leftovers of one subscriber, type, plan and amount on alternating days, where
+    # Made-up leftovers, each case under a subscriber of its own, on alternating days, where
     # pairing IN with the next day first would leave pairs behind.
-    from twinledger.plans.matching import _pair_days
-    import pandas as pd
-
     cases = [
         [("IN", 2, 1), ("ZEBRA", 1, 1), ("ZEBRA", 3, 1), ("IN", 4, 1)],
         [("IN", 1, 3), ("ZEBRA", 2, 1), ("IN", 3, 2), ("ZEBRA", 4, 5), ("ZEBRA", 7, 2), ("IN", 8, 1)],
     ]
     rnd = random.Random(5)
     for _ in range(40):
-        cases.append([(rnd.choice(["IN", "ZEBRA"]), rnd.randint(0, 9), rnd.randint(1, 3)) for _ in range(rnd.randint(1, 8))])
-    for case in cases:
-        pdf = pd.DataFrame([(s, d, f"d{d}", n) for s, d, n in case], columns=["side", "_d", "day", "n"])
-        got = _pair_days(pdf)
+        cases.append([(rnd.choice(["IN", "ZEBRA"]), rnd.randint(1, 9), rnd.randint(1, 3)) for _ in range(rnd.randint(1, 8))])
+    rows = [(str(k), "T", "B", 5.0, f"2024010{d}", side, n) for k, case in enumerate(cases) for side, d, n in case]
+    rest = spark.createDataFrame(rows, "numero string, type_recharge string, formule string, montant double, day string, side string, n long")
+    got = matching._day_pass(rest).collect()
+    for k, case in enumerate(cases):
+        pairs = [row for row in got if row.numero == str(k)]
         in_days = [d for s, d, n in case if s == "IN" for _ in range(n)]
         ze_days = [d for s, d, n in case if s == "ZEBRA" for _ in range(n)]
-        assert int(got["copies"].sum()) == _max_matching(in_days, ze_days)
-        for in_day, ze_day, _ in got.itertuples(index=False):
-            assert abs(int(in_day[1:]) - int(ze_day[1:])) <= 1
+        assert sum(row.copies for row in pairs) == _max_matching(in_days, ze_days)
+        assert all(abs(int(row.in_day) - int(row.ze_day)) <= 1 for row in pairs)
+
+
+def test_amount_pass_prefers_the_nearest_amounts(spark):
+    f = feeds_of(
+        spark,
+        [("u1", "CA Wave", None, 100, "B", "20240101"), ("u1", "CA Wave", None, 500, "B", "20240101"),
+         ("u2", "CA Wave", None, 100, "B", "20240101"), ("u2", "CA Wave", None, 101, "B", "20240101")],
+        [("u1", "W", 500.5, "B", "20240101"), ("u2", "W", 99.0, "B", "20240101"), ("u2", "W", 900.0, "B", "20240101")],
+    )
+    out = matching.multi_pass(*tp.conformed_sides(f)).collect()
+    got = {(r["pass"], r.numero, r.in_montant, r.ze_montant) for r in out}
+    assert got == {(2, "u1", 500.0, 500.5), (None, "u1", 100.0, None), (2, "u2", 100.0, 99.0), (2, "u2", 101.0, 900.0)}
+
+
+def test_forecast_follows_steady_growth(spark):
+    # Made-up series that grows 3% a day, with one huge day.
+    start = date(2024, 1, 1)
+    rows = [("A", start + timedelta(days=t), round(1000 * 1.03**t), 5e9 if t == 40 else 7000 * 1.03**t) for t in range(67)]
+    series = spark.createDataFrame(rows[:60], "type_recharge string, _date date, cnt long, amount double")
+    got = {r.day: r for r in estimates.forecast(series).collect()}
+    for _, day, cnt, amount in rows[60:]:
+        row = got[day.strftime("%Y%m%d")]
+        assert abs(row.forecast_cnt / cnt - 1) < 0.1 and abs(row.forecast_mnt / amount - 1) < 0.1
 
 
 def test_trimmed_text_with_many_rules(spark, small_dir):

@@ -54,16 +54,28 @@ def test_partition_folders_stay_text(spark, scratch_dir):
     assert got == {("u1", "2024", "01", "20240105"), ("u2", "2025", "1", "20250107"), ("u3", None, None, None)}
 
 
-def test_previous_month_reads_stored_partitions_as_integers(spark):
-    f = feeds_of(spark, [], [])
+def test_previous_month_reads_stored_partitions_as_integers(spark, scratch_dir):
     rows = [("a", "2025", "1", "20250131"), ("b", "2025", "01", "20241231"), ("c", "2025", "2", "20250201"),
             ("d", None, "1", "20250105"), ("e", "2024", "12", "20241201"), ("f", "x", "1", "20250105")]
     df = spark.createDataFrame(rows, "msisdn string, year string, month string, day string")
-    got = {r.msisdn for r in df.where(feeds.stored_in_previous_month("2025-02-14")).collect()}
-    assert got == {"a", "b"}
-    got = {r.msisdn for r in df.where(feeds.stored_in_previous_month("2025-01-03")).collect()}
-    assert got == {"e"}
-    assert f.in_raw.count() == 0
+    df.write.parquet(f"{scratch_dir}/files/in_topups.parquet")
+    df.write.partitionBy("year", "month", "day").parquet(f"{scratch_dir}/folders/in_topups.parquet")
+    for layout in ("files", "folders"):
+        for run_date, want in {"20250214": {"a", "b"}, "20250103": {"e"}, "20230103": set()}.items():
+            got = publish.scan_previous_month(spark, f"{scratch_dir}/{layout}", run_date)
+            assert {r.msisdn for r in got.collect()} == want and got.columns == IN_FEED_SCHEMA.fieldNames()
+
+
+def test_previous_month_opens_no_other_months_files(spark, scratch_dir):
+    root = f"{scratch_dir}/in_topups.parquet"
+    spark.createDataFrame([("a", "2025", "01", "20250131")], "msisdn string, year string, month string, day string").write.partitionBy(
+        "year", "month", "day"
+    ).parquet(root)
+    other = os.path.join(root, "year=2025", "month=02", "day=20250201")
+    os.makedirs(other)
+    with open(os.path.join(other, "part-0.parquet"), "w") as broken:
+        broken.write("made up for the test: a file that fails to open as Parquet")
+    assert [r.msisdn for r in publish.scan_previous_month(spark, scratch_dir, "20250201").collect()] == ["a"]
 
 
 def test_empty_and_one_sided_feeds(spark):

@@ -48,11 +48,11 @@ def test_text_helpers(spark):
     got = [r[0] for r in df.select(display_date("d")).collect()]
     assert got == ["07/01/2025", None, None, None, None, None, None]
     assert df.where(strict_date("d").isNotNull()).count() == 1
-    plans = spark.createDataFrame([("PREPAID-HYBRIDE-MAX",), ("prepaid-BASIC",), ("POSTPAID -PLUS",), ("X-PREPAID-",), (None,)], "p string")
+    plans = spark.createDataFrame([("PREPAID-HYBRIDE-MAX",), ("prepaid-BASIC",), ("POSTPAID -PLUS",), ("X-PREPAID-",), (None,), ("PREPAID\u2003-\u00a0MAX",)], "p string")
     exact = [r[0] for r in plans.select(strip_leading_prefix("p", tp.BILLING_PREFIXES)).collect()]
-    assert exact == ["HYBRIDE-MAX", "prepaid-BASIC", "POSTPAID -PLUS", "X-PREPAID-", None]
+    assert exact == ["HYBRIDE-MAX", "prepaid-BASIC", "POSTPAID -PLUS", "X-PREPAID-", None, "PREPAID\u2003-\u00a0MAX"]
     loose = [r[0] for r in plans.select(strip_leading_prefix("p", tp.BILLING_PREFIXES, ignore_case=True, loose_dash=True)).collect()]
-    assert loose == ["HYBRIDE-MAX", "BASIC", "PLUS", "X-PREPAID-", None]
+    assert loose == ["HYBRIDE-MAX", "BASIC", "PLUS", "X-PREPAID-", None, "MAX"]
 
 
 def test_channel_coverage_marks_kept_and_typed_pairs(spark, small_dir):

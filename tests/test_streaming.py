@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import math
 import os
 from datetime import datetime
 
-from fixtures import GOLDEN_IN, GOLDEN_ZEBRA, feeds_of, rows_of, types_df
+from fixtures import GOLDEN_IN, GOLDEN_ZEBRA, feeds_of, rows_of, types_df, write_data_dir
 from pyspark.sql import functions as F
 
 from twinledger.plans import reports, validation
@@ -169,3 +170,12 @@ def test_streams_over_partition_folders_end_as_batch(spark, scratch_dir):
             load.write.mode("append").partitionBy("year", "month", "day").parquet(folder)
         run_until_drained(jobs.detail_stream(spark, in_dir, ze_dir, f.types, sink, ckpt))
     assert rows_of(jobs.current_detail(spark, sink)) == rows_of(tp.detail(*tp.conformed_sides(f)))
+
+
+def test_nan_amounts_stay_in_batch_and_streaming_totals(spark, scratch_dir):
+    f = feeds_of(spark, [("u1", "CA Wave", None, 100, "B", "20240101")], [("u1", "W", float("nan"), "B", "20240101"), ("u2", "W", 5.0, "B", "20240101")])
+    folder = write_data_dir(spark, os.path.join(scratch_dir, "data"), f)
+    for totals in (reports.feed_totals_by_day_type, jobs.stream_feed_totals):
+        row = totals(spark, folder).collect()[0]
+        assert (row.in_mnt, row.ze_cnt) == (100.0, 2) and math.isnan(row.ze_mnt) and math.isnan(row.gap_mnt)
+    assert {r.ze_mnt for r in tp.summary(tp.detail(*tp.conformed_sides(f))).collect()} == {0.0}

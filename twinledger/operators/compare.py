@@ -15,6 +15,10 @@ exactly:
 * ``missing_as_zero=False`` computes the gap while an absent side (or an
   all-null sum) is still null, so the gap is null and later filled with 0;
   ``True`` fills first, so a one-sided group shows its real gap.
+
+A NaN amount is a value like any other: a sum that holds one is NaN, in batch
+and streaming totals alike.  Only ``fill_measures``, which finishes the
+reconciliation summary, shows NaN as 0 together with null.
 """
 
 from __future__ import annotations

@@ -5,9 +5,8 @@
 * Quantiles use ``percentile_approx`` with a rank error of 1/``accuracy``.
 * Heavy subscribers are counted exactly with a partial aggregation; the
   per-feed total joins as a one-row-per-feed table.
-* Sampling keeps a subscriber when a seeded hash of its number falls under
-  the fraction, so a sample is reproducible and keeps each subscriber's
-  top-ups together on both feeds.
+* Sampling keeps a subscriber's day when a seeded hash of both falls under the
+  fraction, so a sample is reproducible and holds both feeds' top-ups of it.
 """
 
 from __future__ import annotations
@@ -15,11 +14,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from twinledger.functions import rules as R
 from twinledger.functions.text import strict_date
 from twinledger.operators import compare
 from twinledger.plans import batch
 from twinledger.plans import topup as tp
+from twinledger.sources.workspace import stage
 
 # log2 of the HyperLogLog bucket count: relative standard error about 1.04 / 2**(14/2) = 0.8%.
 HLL_LG_K = 14
@@ -54,7 +53,8 @@ def approx_heavy_subscribers(spark: SparkSession, data_dir: str, share: float =
     rows = f.in_raw.select(F.lit(tp.IN_SIDE).alias("feed"), "msisdn").unionByName(
         f.zebra_raw.select(F.lit(tp.ZEBRA_SIDE).alias("feed"), "msisdn")
     )
-    per = rows.groupBy("feed", "msisdn").agg(F.count(F.lit(1)).alias("rows"))
+    # Two branches read the per-subscriber counts, so they are staged.
+    per = stage(spark, rows.groupBy("feed", "msisdn").agg(F.count(F.lit(1)).alias("rows")))
     # One row per feed, summed from the per-subscriber counts (null numbers included):
     # the broadcast side has exactly two rows and the feeds are scanned once.
     totals = per.groupBy("feed").agg(F.sum("rows").alias("_feed_rows"))
@@ -63,87 +63,42 @@ def approx_heavy_subscribers(spark: SparkSession, data_dir: str, share: float =
     return out.where(F.col("share") >= share)
 
 
-def subscriber_sample(numero: str = "numero", fraction: float = 0.1, seed: int = 42):
-    """True for subscribers in a reproducible sample of about ``fraction`` of all subscribers."""
-    bucket = F.pmod(F.xxhash64(F.col(numero), F.lit(seed)), F.lit(SAMPLE_BUCKETS))
-    return bucket < F.lit(int(round(fraction * SAMPLE_BUCKETS)))
-
-
-# Subscribers holding at least this share of a feed's rows are always counted in full:
-# at most 1 / share of them per feed, so the list joined to every row has a proven bound.
-ALWAYS_COUNTED_SHARE = 0.001
-
-
-def heavy_subscribers(f: tp.Feeds, share: float) -> DataFrame:
-    """Subscriber numbers holding at least ``share`` of either feed's rows (at most 2 / share rows)."""
-    rows = f.in_raw.select(F.lit(tp.IN_SIDE).alias("feed"), "msisdn").unionByName(
-        f.zebra_raw.select(F.lit(tp.ZEBRA_SIDE).alias("feed"), "msisdn")
-    )
-    per = rows.groupBy("feed", "msisdn").agg(F.count(F.lit(1)).alias("_n"))
-    totals = per.groupBy("feed").agg(F.sum("_n").alias("_total"))
-    heavy = per.join(F.broadcast(totals), "feed").where(
-        F.col("msisdn").isNotNull() & (F.col("_n") >= F.col("_total") * share)
-    )
-    return heavy.select(F.col("msisdn").alias("_heavy")).distinct()
+def subscriber_day_sample(fraction: float, seed: int):
+    """True for all top-ups of a subscriber and day in a reproducible share of about ``fraction`` of them."""
+    return F.pmod(F.xxhash64("msisdn", "day", F.lit(seed)), F.lit(SAMPLE_BUCKETS)) < F.lit(round(fraction * SAMPLE_BUCKETS))
 
 
 def sampled_gap_estimate(spark: SparkSession, data_dir: str, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Monthly count and amount totals and net gaps per type, estimated from a subscriber sample.
-
-    Subscribers are sampled by a seeded hash of their number, so a sample is
-    reproducible and keeps each subscriber's top-ups together on both feeds.
-    Heavy subscribers (at least 0.1% of a feed's rows, such as bulk
-    accounts) would swing the estimate by their whole volume, so they are
-    counted in full with weight 1; every other sampled row weighs
-    1 / fraction.  Net gaps count every copy, as the corrected summary does.
+    """Monthly reconciliation gaps per type, estimated from a sample of subscribers' days, each with its 95% range.
+
+    Top-ups match only within a subscriber and day, so the sampled ones are
+    reconciled exactly, and a bulk account is in the sample with some of its
+    days.  All else is dropped before the shuffle, which makes a preview
+    cheap.  The range follows from how much the gap differs between
+    subscribers' days; where none of a group's rare, very large amounts is
+    sampled, the amount range can't tell of them.  With ``fraction`` 1 the
+    gaps are exact: distinct IN-only top-ups minus distinct ZEBRA-only ones.
     """
     if not 0 < fraction <= 1:
         raise ValueError("fraction must be in (0, 1]")
     f = tp.read_feeds(spark, data_dir)
-    heavy = F.broadcast(heavy_subscribers(f, ALWAYS_COUNTED_SHARE))
-
-    def sample(raw: DataFrame) -> DataFrame:
-        marked = raw.join(heavy, raw["msisdn"] == heavy["_heavy"], "left")
-        kept = marked.where(F.col("_heavy").isNotNull() | subscriber_sample("msisdn", fraction, seed))
-        return kept.withColumn("_weight", F.when(F.col("_heavy").isNotNull(), F.lit(1.0)).otherwise(F.lit(1.0 / fraction)))
-
-    in_s, ze_s = sample(f.in_raw), sample(f.zebra_raw)
-    a = tp.in_keep_and_label(in_s, f.types).where("_keep").select(*tp.conformed_in_columns(F.col("_label")), "_weight")
-    b = _conform_zebra_weighted(ze_s, f.types)
-    rows = a.withColumn(tp.SOURCE, F.lit(tp.IN_SIDE)).unionByName(b.withColumn(tp.SOURCE, F.lit(tp.ZEBRA_SIDE)))
-    is_in, is_ze = F.col(tp.SOURCE) == tp.IN_SIDE, F.col(tp.SOURCE) == tp.ZEBRA_SIDE
-    w = F.col("_weight")
-    g = rows.groupBy("year", "month", "type_recharge").agg(
-        F.sum(F.when(is_in, w)).alias("_in_cnt"),
-        F.sum(F.when(is_ze, w)).alias("_ze_cnt"),
-        F.sum(F.when(is_in, w * F.col("montant"))).alias("_in_mnt"),
-        F.sum(F.when(is_ze, w * F.col("montant"))).alias("_ze_mnt"),
-        F.hll_sketch_estimate(F.hll_sketch_agg("numero", HLL_LG_K)).alias("sampled_subscribers"),
+    sampled = subscriber_day_sample(fraction, seed)
+    detail = tp.detail(*tp.conformed_sides(tp.Feeds(f.in_raw.where(sampled), f.zebra_raw.where(sampled), f.types)))
+    sign = F.when(F.col(tp.SOURCE) == tp.IN_SIDE, F.lit(1.0)).otherwise(F.lit(-1.0))
+    units = detail.groupBy("year", "month", "type_recharge", "numero", "day").agg(
+        F.sum(sign).alias("cnt"), F.coalesce(F.sum(sign * F.col("montant")), F.lit(0.0)).alias("mnt"), F.count("*").alias("rows")
     )
-    z = F.lit(0.0)
-    est = g.select(
-        "year", "month", "type_recharge",
-        F.lit(fraction).alias("sample_fraction"),
-        "sampled_subscribers",
-        F.coalesce("_in_cnt", z).alias("est_in_cnt"),
-        F.coalesce("_ze_cnt", z).alias("est_ze_cnt"),
-        (F.coalesce("_in_cnt", z) - F.coalesce("_ze_cnt", z)).alias("est_gap_cnt"),
-        F.coalesce("_in_mnt", z).alias("est_in_mnt"),
-        F.coalesce("_ze_mnt", z).alias("est_ze_mnt"),
-        (F.coalesce("_in_mnt", z) - F.coalesce("_ze_mnt", z)).alias("est_gap_mnt"),
+    gaps = units.groupBy("year", "month", "type_recharge").agg(
+        F.sum("rows").alias("sampled_rows"),
+        *[F.sum(F.col(name) / fraction).alias(f"est_gap_{name}") for name in ("cnt", "mnt")],
+        *[(1.96 * F.sqrt(F.sum(F.col(name) ** 2) * (1 - fraction)) / fraction).alias(f"_{name}") for name in ("cnt", "mnt")],
     )
-    return compare.order_nulls_first(est, ["year", "month", "type_recharge"])
-
-
-def _conform_zebra_weighted(ze_rows: DataFrame, types: DataFrame) -> DataFrame:
-    """Conformed ZEBRA rows carrying their sampling weight."""
-    rules = R.load_rules(types)
-    if rules is None:
-        joined = R.right_rules_by_join(ze_rows, types, "type_recharge", "_label")
-        return joined.select(*tp.conformed_zebra_columns(F.col("_label")), "_weight")
-    code = F.col("type_recharge")
-    kept = ze_rows.where(R.right_keep(rules, code))
-    return kept.select(*tp.conformed_zebra_columns(R.right_label(rules, code)), "_weight")
+    ranges = [
+        column.alias(f"{name}_{end}") for name in ("cnt", "mnt")
+        for end, column in (("low", F.col(f"est_gap_{name}") - F.col(f"_{name}")), ("high", F.col(f"est_gap_{name}") + F.col(f"_{name}")))
+    ]
+    out = gaps.select("year", "month", "type_recharge", F.lit(fraction).alias("sample_fraction"), "sampled_rows", "est_gap_cnt", "est_gap_mnt", *ranges)
+    return compare.order_nulls_first(out, ["year", "month", "type_recharge"])
 
 
 def daily_series(conformed: DataFrame) -> DataFrame:
@@ -159,61 +114,51 @@ def daily_series(conformed: DataFrame) -> DataFrame:
 def forecast(series: DataFrame, horizon: int = 7) -> DataFrame:
     """Forecast ``horizon`` days after the last day of each type.
 
-    Multiplicative weekday seasonality with a linear trend: over all days of
-    a type, each weekday's median is its level; each day divided by its
-    weekday level gives a deseasonalised ratio, held to at most twice the
-    level, whose least-squares line over time is the trend.  So one huge
-    top-up moves neither.  A forecast is the weekday level times the trend
-    line at that day.  A stray date, more than a week after all others, does
-    not count as the last day.  Series are tiny (days x types), so all of it
-    is a few small aggregations and joins in Spark.
+    A day's level is the median of the week around it, which neither a
+    weekday's habit nor one huge day moves, however much the series grows.
+    The trend is a line through the logarithms of the last four weeks'
+    levels, and a weekday's factor is its median ratio to the level.  A
+    forecast is the trend at that day times the factor.  A stray date, more
+    than a week after all others, does not count as the last day.  Series are
+    tiny (days x types), so all of it is a few small aggregations in Spark.
     """
-    before = F.lag("_date").over(Window.partitionBy("type_recharge").orderBy("_date"))
+    by_day = Window.partitionBy("type_recharge").orderBy("_date")
     last_near = F.max(F.when(F.datediff("_date", "_before") <= 7, F.col("_date")))
-    dated = series.withColumn("_before", before)
+    dated = series.withColumn("_before", F.lag("_date").over(by_day))
     last = dated.groupBy(F.col("type_recharge").alias("_t")).agg(F.coalesce(last_near, F.max("_date")).alias("_last"))
-    recent = (
-        series.join(last, F.col("type_recharge").eqNullSafe(F.col("_t")))
-        .where(F.col("_date") <= F.col("_last"))
-        .select("type_recharge", "_date", "cnt", "amount", "_last", F.dayofweek("_date").alias("_dow"))
-    )
-    weekday = recent.groupBy(F.col("type_recharge").alias("_wt"), F.col("_dow").alias("_wdow")).agg(
-        F.median("cnt").alias("_wc"), F.median("amount").alias("_wa")
-    )
-    same_weekday = [F.col("type_recharge").eqNullSafe(F.col("_wt")), F.col("_dow") == F.col("_wdow")]
-    ratios = recent.join(weekday, same_weekday).select(
-        "type_recharge",
-        "_last",
-        F.datediff(F.col("_date"), F.col("_last")).cast("double").alias("_x"),
-        F.when(F.col("_wc") != 0, F.least(F.col("cnt") / F.col("_wc"), F.lit(2.0))).alias("_rc"),
-        F.when(F.col("_wa") != 0, F.least(F.col("amount") / F.col("_wa"), F.lit(2.0))).alias("_ra"),
+    recent = series.join(last, F.col("type_recharge").eqNullSafe(F.col("_t"))).where(F.col("_date") <= F.col("_last"))
+    recent = recent.withColumn("_x", F.datediff("_date", "_last"))
+    week = Window.partitionBy("type_recharge").orderBy("_x").rangeBetween(-3, 3)
+    whole = Window.partitionBy("type_recharge")
+    # Weeks around the first and last days are cut off and would lean to one side.
+    inner = (F.min("_x").over(whole) > -14) | ((F.col("_x") <= -3) & (F.col("_x") >= F.min("_x").over(whole) + 3))
+    levels = recent.withColumn("_inner", inner).withColumn("_dow", F.dayofweek("_date"))
+    measures = ("cnt", "amount")
+    for name in measures:
+        level = F.percentile(name, F.lit(0.5)).over(week)
+        levels = levels.withColumn(f"_level_{name}", level)
+    positive = lambda name: F.when(F.col("_inner") & (F.col(f"_level_{name}") > 0), F.col(f"_level_{name}"))
+    factors = levels.groupBy(F.col("type_recharge").alias("_wt"), F.col("_dow").alias("_wdow")).agg(
+        *[F.median(F.col(name) / positive(name)).alias(f"_factor_{name}") for name in measures]
     )
-    fit = ratios.groupBy("type_recharge", "_last").agg(
-        F.avg("_x").alias("_xm"),
-        F.avg("_rc").alias("_rcm"),
-        F.avg("_ra").alias("_ram"),
-        F.covar_pop("_x", "_rc").alias("_cc"),
-        F.covar_pop("_x", "_ra").alias("_ca"),
-        F.var_pop("_x").alias("_vx"),
-        F.count(F.lit(1)).alias("basis_days"),
+    late = lambda name: F.when(F.col("_x") > -31, F.log(positive(name)))
+    x = F.col("_x").cast("double")
+    fit = levels.groupBy("type_recharge", "_last").agg(
+        F.count("*").alias("basis_days"),
+        *[F.regr_slope(late(name), x).alias(f"_slope_{name}") for name in measures],
+        *[F.avg(late(name)).alias(f"_mean_{name}") for name in measures],
+        *[F.avg(F.when(late(name).isNotNull(), x)).alias(f"_at_{name}") for name in measures],
     )
-    future = (
-        fit.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
-        .withColumn("_date", F.date_add(F.col("_last"), F.col("_h")))
-        .withColumn("_dow", F.dayofweek("_date"))
-    )
-    j = future.join(weekday, same_weekday, "left")
-    shift = F.col("_h").cast("double") - F.col("_xm")
-    slope_c = F.when(F.col("_vx") > 0, F.col("_cc") / F.col("_vx")).otherwise(F.lit(0.0))
-    slope_a = F.when(F.col("_vx") > 0, F.col("_ca") / F.col("_vx")).otherwise(F.lit(0.0))
-    trend_c = F.coalesce(F.col("_rcm"), F.lit(1.0)) + slope_c * shift
-    trend_a = F.coalesce(F.col("_ram"), F.lit(1.0)) + slope_a * shift
-    return j.select(
-        "type_recharge",
-        F.date_format("_date", "yyyyMMdd").alias("day"),
-        F.greatest(F.lit(0.0), F.coalesce(F.col("_wc"), F.lit(0.0)) * trend_c).alias("forecast_cnt"),
-        (F.coalesce(F.col("_wa"), F.lit(0.0)) * trend_a).alias("forecast_mnt"),
-        "basis_days",
+    future = fit.withColumn("_h", F.explode(F.sequence(F.lit(1), F.lit(horizon)))).withColumn("_date", F.date_add("_last", F.col("_h")))
+    future = future.join(factors, F.col("type_recharge").eqNullSafe(F.col("_wt")) & (F.dayofweek("_date") == F.col("_wdow")), "left")
+
+    def value(name: str):
+        trend = F.exp(F.col(f"_mean_{name}") + F.coalesce(F.col(f"_slope_{name}"), F.lit(0.0)) * (F.col("_h") - F.col(f"_at_{name}")))
+        return F.coalesce(trend * F.coalesce(F.col(f"_factor_{name}"), F.lit(1.0)), F.lit(0.0))
+
+    return future.select(
+        "type_recharge", F.date_format("_date", "yyyyMMdd").alias("day"),
+        value("cnt").alias("forecast_cnt"), value("amount").alias("forecast_mnt"), "basis_days",
     )
 
 

@@ -11,13 +11,11 @@ subscriber, type and plan plus a bucket of the loosened field:
 
 So no join compares every pair of rows that merely share a subscriber.
 One-to-one pairing (multi-pass matching) works on copy counts per distinct
-value, never on individual copies; its day pass sweeps each key's days in
-pandas, one row per day.
+value, never on individual copies.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -248,6 +246,37 @@ def _consume(rest: DataFrame, used: DataFrame) -> DataFrame:
     )
 
 
+def _nearest_pass(rest: DataFrame) -> DataFrame:
+    """Pair leftovers with equal subscriber, type, plan and day whose amounts are each other's nearest.
+
+    Such two amounts are neighbours among all amounts of their key, so two
+    windows over distinct amounts find them.  Of two equally near ones the
+    lower counts as nearest.
+    """
+    keys = [*PAIR_KEYS, "day"]
+    usable = rest.where(_keys_present(keys) & F.col("montant").isNotNull())
+    order = Window.partitionBy(*keys).orderBy("montant")
+    below, above = order.rowsBetween(Window.unboundedPreceding, -1), order.rowsBetween(1, Window.unboundedFollowing)
+
+    def other(pick, side: str, window) -> Column:
+        return pick(F.when(F.col("side") != side, F.col("montant")), ignorenulls=True).over(window)
+
+    def nearest(side: str) -> Column:
+        low, high = other(F.last, side, below), other(F.first, side, above)
+        return F.when(high.isNull() | (F.col("montant") - low <= high - F.col("montant")), low).otherwise(high)
+
+    near = usable.withColumn("_near", F.when(F.col("side") == tp.IN_SIDE, nearest(tp.IN_SIDE)).otherwise(nearest(tp.ZEBRA_SIDE)))
+    following = {f"_next_{c}": F.lead(c).over(order) for c in ("side", "montant", "_near", "n")}
+    met = near.withColumns(following).where(
+        (F.col("side") != F.col("_next_side")) & (F.col("_near") == F.col("_next_montant")) & (F.col("_next__near") == F.col("montant"))
+    )
+    is_in = F.col("side") == tp.IN_SIDE
+    return met.select(
+        *keys, F.when(is_in, F.col("montant")).otherwise(F.col("_next_montant")).alias("in_montant"),
+        F.when(is_in, F.col("_next_montant")).otherwise(F.col("montant")).alias("ze_montant"), F.least("n", "_next_n").alias("copies"),
+    )
+
+
 def _amount_pass(rest: DataFrame) -> DataFrame:
     """Pair leftovers with equal subscriber, type, plan and day whatever the amount, in amount order.
 
@@ -275,94 +304,45 @@ def _amount_pass(rest: DataFrame) -> DataFrame:
     return seg.groupBy(*keys, "in_montant", "ze_montant").agg(F.sum(F.col("_end") - F.col("_start")).alias("copies"))
 
 
-def _pair_days(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Pair one key's leftover copies booked at most one day apart, as many pairs as possible.
-
-    Rows: ``side``, ``_d`` (day number), ``day`` (its text), ``n`` copies.
-    Days are swept in order; copies left from the previous day can still
-    pair today and expire after, so they are paired first (the earliest
-    deadline first, which maximises the pairs on this line of days).
-    """
-    days: dict[int, list] = {}
-    for side, d, text, n in pdf[["side", "_d", "day", "n"]].itertuples(index=False):
-        entry = days.setdefault(int(d), [0, 0, None, None])
-        if side == "IN":
-            entry[0] += int(n)
-            entry[2] = text
-        else:
-            entry[1] += int(n)
-            entry[3] = text
-    out = []
-    carry_in = carry_ze = 0
-    prev = None
-    prev_in_text = prev_ze_text = None
-    for d in sorted(days):
-        in_n, ze_n, in_text, ze_text = days[d]
-        if prev is None or d - prev > 1:
-            carry_in = carry_ze = 0
-        m = min(carry_in, ze_n)
-        if m:
-            out.append((prev_in_text, ze_text, m))
-        ze_n -= m
-        m = min(carry_ze, in_n)
-        if m:
-            out.append((in_text, prev_ze_text, m))
-        in_n -= m
-        m = min(in_n, ze_n)
-        if m:
-            out.append((in_text, ze_text, m))
-        carry_in, carry_ze = in_n - m, ze_n - m
-        prev, prev_in_text, prev_ze_text = d, in_text, ze_text
-    return pd.DataFrame(out, columns=["in_day", "ze_day", "copies"])
-
-
 def _day_pass(rest: DataFrame) -> DataFrame:
-    """Pair leftovers with equal subscriber, type, plan and amount booked at most one day apart.
+    """Pair leftovers with equal subscriber, type, plan and amount booked at most one day apart, as many as possible.
 
-    Only keys holding leftovers on both sides are paired.  A key with one IN
-    day and one ZEBRA day (the common case) pairs in a join; longer chains
-    go to a sweep over the key's days, which sees one row per (side, day):
-    its size is bounded by the calendar, not by the number of copies.
+    Each key's days are swept in order.  Copies left from the day before can
+    pair with the other feed's today and expire after, so they go first: the
+    earliest deadline first, which maximises the pairs on a line of days.
+    The sweep sees one entry for each day, so its size is bounded by the
+    calendar and not by the number of copies.
     """
     keys = [*PAIR_KEYS, "montant"]
-    epoch = F.lit("1970-01-01").cast("date")
     usable = rest.withColumn("_date", strict_date("day")).where(_keys_present(keys) & F.col("_date").isNotNull())
-    per_day = usable.groupBy(*keys, "side", F.datediff("_date", epoch).alias("_d"), "day").agg(F.sum("n").alias("n"))
-    w = Window.partitionBy(*keys)
-    marked = per_day.withColumns(
-        {
-            "_has_in": F.max((F.col("side") == tp.IN_SIDE).cast("int")).over(w),
-            "_has_ze": F.max((F.col("side") == tp.ZEBRA_SIDE).cast("int")).over(w),
-            "_rows": F.count(F.lit(1)).over(w),
-        }
-    ).where((F.col("_has_in") == 1) & (F.col("_has_ze") == 1))
-    # A key with one IN day and one ZEBRA day pairs directly; longer chains go to the sweep.
-    simple = marked.where(F.col("_rows") == 2)
-    s_in = simple.where(F.col("side") == tp.IN_SIDE).select(*keys, F.col("_d").alias("_di"), F.col("day").alias("in_day"), F.col("n").alias("_ni"))
-    s_ze = simple.where(F.col("side") == tp.ZEBRA_SIDE).select(
-        *[F.col(k).alias(f"_z_{k}") for k in keys], F.col("_d").alias("_dz"), F.col("day").alias("ze_day"), F.col("n").alias("_nz")
-    )
-    direct = s_in.join(s_ze, [s_in[k] == s_ze[f"_z_{k}"] for k in keys], "inner").where(
-        F.abs(F.col("_di") - F.col("_dz")) <= 1
-    ).select(*keys, "in_day", "ze_day", F.least("_ni", "_nz").cast("long").alias("copies"))
-    chains = marked.where(F.col("_rows") > 2)
-    key_schema = ", ".join(f"{k} {rest.schema[k].dataType.simpleString()}" for k in keys)
-
-    def pair(pdf: pd.DataFrame) -> pd.DataFrame:
-        res = _pair_days(pdf)
-        for k in keys:
-            res[k] = pdf[k].iloc[0]
-        return res[[*keys, "in_day", "ze_day", "copies"]]
+    copies = lambda side: F.coalesce(F.sum(F.when(F.col("side") == side, F.col("n"))), F.lit(0).cast("long"))
+    days = usable.groupBy(*keys, "_date").agg(copies(tp.IN_SIDE).alias("in_n"), copies(tp.ZEBRA_SIDE).alias("ze_n"))
+    swept = days.groupBy(*keys).agg(F.sort_array(F.collect_list(F.struct("_date", "in_n", "ze_n"))).alias("days"), F.sum("in_n").alias("in_n"), F.sum("ze_n").alias("ze_n"))
+    pair = lambda in_date, ze_date, n: F.struct(in_date.alias("in_date"), ze_date.alias("ze_date"), n.alias("copies"))
+
+    def next_day(state: Column, day: Column) -> Column:
+        follows = F.coalesce(F.datediff(day["_date"], state["date"]) <= 1, F.lit(False))
+        in_old, ze_old = (F.when(follows, state[name]).otherwise(0) for name in ("in_left", "ze_left"))
+        late_ze, late_in = F.least(in_old, day["ze_n"]), F.least(ze_old, day["in_n"])
+        same = F.least(day["in_n"] - late_in, day["ze_n"] - late_ze)
+        found = F.array(pair(state["date"], day["_date"], late_ze), pair(day["_date"], state["date"], late_in), pair(day["_date"], day["_date"], same))
+        return F.struct(
+            day["_date"].alias("date"), (day["in_n"] - late_in - same).alias("in_left"), (day["ze_n"] - late_ze - same).alias("ze_left"),
+            F.concat(state["pairs"], F.filter(found, lambda p: p["copies"] > 0)).alias("pairs"),
+        )
 
-    swept = chains.groupBy(*keys).applyInPandas(pair, f"{key_schema}, in_day string, ze_day string, copies long")
-    return direct.unionByName(swept)
+    start = F.expr("struct(CAST(null AS date) AS date, 0L AS in_left, 0L AS ze_left, CAST(array() AS array<struct<in_date:date,ze_date:date,copies:bigint>>) AS pairs)")
+    pairs = swept.where("in_n > 0 AND ze_n > 0").select(*keys, F.explode(F.aggregate("days", start, next_day)["pairs"]).alias("pair"))
+    text = lambda name: F.date_format(F.col(f"pair.{name}"), "yyyyMMdd")
+    return pairs.select(*keys, text("in_date").alias("in_day"), text("ze_date").alias("ze_day"), "pair.copies")
 
 
 def multi_pass(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame:
     """Match copies one to one in passes of loosening rules.
 
     Pass 1 pairs identical rows.  Pass 2 pairs leftovers with the same
-    subscriber, type, plan and day whatever the amount (in amount order).
+    subscriber, type, plan and day whatever the amount: first amounts that are
+    each other's nearest, then the others in order of amount.
     Pass 3 pairs leftovers with the same subscriber, type, plan and amount
     whose valid days are at most one day apart, as many as possible.  What is left is listed with pass
     null and ``unmatched_side``, the feed holding it.  ``copies`` counts identical pairs (or identical unmatched rows).
@@ -379,11 +359,16 @@ def multi_pass(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame
     )
     rest1 = _leftovers(counts).checkpoint()
 
-    pairs2 = _amount_pass(rest1).checkpoint()
-    used2 = pairs2.select(*PAIR_KEYS, F.col("in_montant").alias("montant"), "day", F.lit(tp.IN_SIDE).alias("side"), F.col("copies").alias("_used")).unionByName(
-        pairs2.select(*PAIR_KEYS, F.col("ze_montant").alias("montant"), "day", F.lit(tp.ZEBRA_SIDE).alias("side"), F.col("copies").alias("_used"))
-    ).select(*PAIR_KEYS, "montant", F.substring("day", 1, 4).alias("year"), F.substring("day", 5, 2).alias("month"), "day", "side", "_used")
-    rest2 = _consume(rest1, used2).checkpoint()
+    def used_by(pairs: DataFrame) -> DataFrame:
+        sides = [pairs.select(*PAIR_KEYS, F.col(f"{name}_montant").alias("montant"), "day", F.lit(side).alias("side"), F.col("copies").alias("_used"))
+                 for name, side in (("in", tp.IN_SIDE), ("ze", tp.ZEBRA_SIDE))]
+        return sides[0].unionByName(sides[1]).withColumns({"year": F.substring("day", 1, 4), "month": F.substring("day", 5, 2)})
+
+    near = _nearest_pass(rest1).checkpoint()
+    rest_near = _consume(rest1, used_by(near)).checkpoint()
+    ordered = _amount_pass(rest_near).checkpoint()
+    rest2 = _consume(rest_near, used_by(ordered)).checkpoint()
+    pairs2 = near.unionByName(ordered)
 
     pairs3 = _day_pass(rest2).checkpoint()
     used3 = pairs3.select(*PAIR_KEYS, "montant", F.col("in_day").alias("day"), F.lit(tp.IN_SIDE).alias("side"), F.col("copies").alias("_used")).unionByName(

@@ -22,7 +22,7 @@ from twinledger.functions.text import strict_date
 from twinledger.operators import compare
 from twinledger.plans import topup as tp
 from twinledger.sources import feeds, sinks
-from twinledger.sources.schemas import DETAIL_SCHEMA, SUMMARY_SCHEMA
+from twinledger.sources.schemas import DETAIL_SCHEMA, IN_FEED_SCHEMA, SUMMARY_SCHEMA, ZEBRA_FEED_SCHEMA
 from twinledger.sources.workspace import new_run_dir, unique_table_name
 
 PARTITION_COLUMNS = ["year", "month", "day"]
@@ -202,12 +202,6 @@ def run_period(spark: SparkSession, f: tp.Feeds, period: str, targets: Targets)
     return _ordered_summary(summary)
 
 
-def previous_month_feeds(f: tp.Feeds, run_date: str) -> tp.Feeds:
-    """Both feeds limited to the rows stored (loaded) in the calendar month before ``run_date``."""
-    cond = feeds.stored_in_previous_month(run_date)
-    return tp.Feeds(f.in_raw.where(cond), f.zebra_raw.where(cond), f.types, f.locations)
-
-
 # -- queries over a data folder -----------------------------------------------------------------
 
 
@@ -220,10 +214,6 @@ def default_run_date(f: tp.Feeds) -> str:
     return (latest + timedelta(days=1)).strftime("%Y%m%d")
 
 
-def _iso(run_date: str) -> str:
-    return f"{run_date[:4]}-{run_date[4:6]}-{run_date[6:8]}" if len(run_date) >= 8 and run_date[:8].isdigit() else run_date
-
-
 def reconcile_topups(spark: SparkSession, data_dir: str, run_date: str | None = None, targets: Targets | None = None) -> DataFrame:
     """The whole run: read both feeds, publish detail and summary tables and the month's report,
     and return the summary in report order."""
@@ -308,23 +298,26 @@ def _previous_month_text(run_date: str) -> str:
     return f"{y:04d}{m:02d}"
 
 
+def _last_loaded_month(spark: SparkSession, data_dir: str, run_date: str | None) -> str:
+    """The month before ``run_date``, which starts with yyyyMM; without one, the last month on record."""
+    return _previous_month_text(feeds.validate_run_date(run_date or default_run_date(tp.read_feeds(spark, data_dir))))
+
+
 def reconcile_previous_month(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    """The summary of the feed partitions stored (loaded) in the month before ``run_date``."""
-    f = tp.read_feeds(spark, data_dir)
-    if run_date is None:
-        run_date = default_run_date(f)
-    pf = previous_month_feeds(f, _iso(run_date))
-    a, b = tp.conformed_sides(pf)
-    return tp.summary(tp.detail(a, b))
+    """The summary of the feed partitions stored (loaded) in the month before ``run_date`` (yyyyMMdd)."""
+    month = _last_loaded_month(spark, data_dir, run_date)
+    loaded = tp.Feeds(
+        feeds.read_stored_month(spark, feeds.table_path(data_dir, feeds.IN_TABLE), IN_FEED_SCHEMA, month),
+        feeds.read_stored_month(spark, feeds.table_path(data_dir, feeds.ZEBRA_TABLE), ZEBRA_FEED_SCHEMA, month),
+        feeds.read_topup_types(spark, data_dir),
+    )
+    return tp.summary(tp.detail(*tp.conformed_sides(loaded)))
 
 
 def scan_previous_month(spark: SparkSession, data_dir: str, run_date: str | None = None) -> DataFrame:
-    """IN rows whose stored year and month (as integers) are the calendar month before ``run_date``.
+    """IN rows whose stored year and month (as integers) are the calendar month before ``run_date`` (yyyyMMdd).
 
-    On a feed laid out in ``year=/month=`` folders the condition is on
-    partition columns, so Spark lists and reads only that month's folders.
+    On a feed laid out in ``year=/month=`` folders only that month's files are opened.
     """
-    f = tp.read_feeds(spark, data_dir)
-    if run_date is None:
-        run_date = default_run_date(f)
-    return f.in_raw.where(feeds.stored_in_previous_month(_iso(run_date)))
+    month = _last_loaded_month(spark, data_dir, run_date)
+    return feeds.read_stored_month(spark, feeds.table_path(data_dir, feeds.IN_TABLE), IN_FEED_SCHEMA, month)

@@ -104,7 +104,7 @@ def feed_totals_by_day_type(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _tagged_conformed(spark, data_dir)
     out = compare.compare_sides(
         rows, tp.GROUP_KEYS, tp.SOURCE, "montant", tp.IN_SIDE, tp.ZEBRA_SIDE, FEED_TOTAL_NAMES,
-        null_safe=True, missing_as_zero=True,
+        null_safe=True, missing_as_zero=True, fill_zero=False,
     )
     return out.select(*tp.GROUP_KEYS, "in_cnt", "in_mnt", "ze_cnt", "ze_mnt", "gap_cnt", "gap_mnt")
 
@@ -144,7 +144,7 @@ def subscriber_month_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     rows = _tagged_conformed(spark, data_dir).where(F.col("numero").isNotNull())
     out = compare.compare_sides(
         rows, ["numero", "year", "month"], tp.SOURCE, "montant", tp.IN_SIDE, tp.ZEBRA_SIDE,
-        null_safe=True, missing_as_zero=True,
+        null_safe=True, missing_as_zero=True, fill_zero=False,
     )
     return out.where((F.col("in_cnt") != F.col("ze_cnt")) | (F.col("in_mnt") != F.col("ze_mnt"))).select(
         "numero", "year", "month", "in_cnt", "in_mnt", "ze_cnt", "ze_mnt"

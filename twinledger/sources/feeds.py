@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -84,20 +84,33 @@ def read_partitioned(spark: SparkSession, root: str, schema: T.StructType) -> Da
     return spark.read.schema(schema).option("basePath", root).parquet(root)
 
 
-def previous_month(run_date: str | Column) -> tuple[Column, Column]:
-    """Year and month (integers) of the calendar month before ``run_date``."""
-    d = F.add_months(F.to_date(F.lit(run_date) if isinstance(run_date, str) else run_date), -1)
-    return F.year(d), F.month(d)
+def month_folders(spark: SparkSession, path: str, month: str) -> list[str] | None:
+    """The ``year=/month=`` folders under ``path`` that store the month ``yyyyMM``; None if the feed isn't laid out in such.
+
+    Spark lists the files; none is opened.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    part = lambda group: F.regexp_extract("path", r"^(.*/year=([^/]*)/month=([^/]*))/", group)
+    folders = files.select(part(1).alias("folder"), part(2).alias("year"), part(3).alias("month")).distinct()
+    folders = folders.withColumn("wanted", F.coalesce(stored_month_key("year", "month") == month, F.lit(False)))
+    if not folders.where("folder != ''").limit(1).count():
+        return None
+    return [row.folder for row in folders.where("wanted").collect()]  # a month has one folder, or one for each spelling
 
 
-def stored_in_previous_month(run_date: str, year: str = "year", month: str = "month") -> Column:
-    """Stored year and month, read as integers, equal the month before ``run_date``.
+def read_stored_month(spark: SparkSession, path: str, schema: T.StructType, month: str) -> DataFrame:
+    """The rows of a feed stored in the month ``yyyyMM``.
 
-    ``'1'`` and ``'01'`` are the same month; a null or non-integer value never matches.
+    Of a feed laid out in folders only that month's files are opened, also to
+    check their types; of any other the filter reaches the scan.
     """
-    py, pm = previous_month(run_date)
-    key = stored_month_key(year, month)
-    return key == F.format_string("%04d%02d", py, pm)
+    folders = month_folders(spark, path, month)
+    if folders is None:
+        return read_feed(spark, path, schema).where(stored_month_key("year", "month") == month)
+    if not folders:
+        return spark.createDataFrame([], schema)
+    check_stored_types(spark, folders, schema)
+    return spark.read.schema(schema).option("basePath", path).parquet(*folders)
 
 
 def validate_run_date(run_date: str | None) -> str:
