@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from twinledger.llm.tables import read_table, written
 
-LEAF = 128
+#: Points that a node holds without children, and children that it has at most, but for one with all that they don't cover.
+LEAF, BALLS = 128, 64
 
 
 class CoverNode:
@@ -32,20 +33,16 @@ class CoverNode:
         self.length = float(np.sqrt((self.centre**2).sum()))
         self.children: list[CoverNode] = []
         if len(rows) > LEAF and self.radius > 0:
-            part = np.full(len(rows), -1)
-            count = 0
-            while len(left := np.flatnonzero(part < 0)):
+            part, count = np.full(len(rows), -1), 0
+            while len(left := np.flatnonzero(part < 0)) and count < BALLS:
                 near = ((own[left] - own[left[0]]) ** 2).sum(1) <= (self.radius / 2) ** 2
                 part[left[near]] = count
                 count += 1
-                if count > len(rows) // 8:  # points lie too far apart for balls of half the radius
-                    part[part < 0] = count
-                    count += 1
-                    break
-            order = np.argsort(part, kind="stable")
-            groups = np.split(rows[order], np.flatnonzero(np.diff(part[order])) + 1)
-            if len(groups) > 1:
-                self.children = [CoverNode(points, group) for group in groups]
+            # Points that lie too far apart for balls of half the radius are compared one by one.
+            if len(left) <= len(rows) // 2:
+                order = np.argsort(part, kind="stable")
+                groups = np.split(rows[order], np.flatnonzero(np.diff(part[order])) + 1)
+                self.children = [CoverNode(points, group) for group in groups] if len(groups) > 1 else []
 
 
 def largest_product(a: CoverNode, b: CoverNode) -> float:
@@ -70,11 +67,14 @@ def search(queries: np.ndarray, query_ids: np.ndarray, points: np.ndarray, ids:
         if not q.children and not p.children:
             new = factors[0][q.rows] @ factors[1][:, p.rows]
             new[query_ids[q.rows][:, None] == ids[p.rows][None, :]] = -np.inf
-            all_scores = np.concatenate([scores[q.rows], new], axis=1)
-            all_ids = np.concatenate([found[q.rows], np.broadcast_to(ids[p.rows], new.shape)], axis=1)
+            better = new >= scores[q.rows, -1:]
+            hit, cols = np.flatnonzero(better.any(1)), np.flatnonzero(better.any(0))
+            new, at = new[np.ix_(hit, cols)], q.rows[hit]
+            all_scores = np.concatenate([scores[at], new], axis=1)
+            all_ids = np.concatenate([found[at], np.broadcast_to(ids[p.rows[cols]], new.shape)], axis=1)
             order = np.lexsort((all_ids, -all_scores), axis=1)[:, :k]
-            scores[q.rows] = np.take_along_axis(all_scores, order, 1)
-            found[q.rows] = np.take_along_axis(all_ids, order, 1)
+            scores[at] = np.take_along_axis(all_scores, order, 1)
+            found[at] = np.take_along_axis(all_ids, order, 1)
         elif p.children and (not q.children or len(p.rows) >= len(q.rows)):
             for child in sorted(p.children, key=lambda child: -largest_product(q, child)):
                 compare(q, child)
