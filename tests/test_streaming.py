@@ -73,7 +73,7 @@ def test_detail_summary_and_totals_streams_end_as_batch(spark, scratch_dir):
         seen_u01_alone |= ("u01", "IN") in now
         if i == 1:
             # Compact after the second load; the third load's batch is read on top of the snapshot.
-            snapshot = jobs.compact_change_log(spark, d_sink, d_sink + "-snapshots")
+            snapshot = jobs.compact_counts(spark, d_sink, d_sink + "-snapshots")
     assert rows_of(jobs.current_detail(spark, d_sink, snapshot)) == rows_of(batch_detail)
     # u01 was one-sided after the first load and left the detail once ZEBRA's copy arrived.
     assert seen_u01_alone

@@ -10,15 +10,16 @@ State and its size:
 
 * conforming and validation are stateless;
 * feed totals keep one row per (day, type): bounded by the calendar;
-* the detail keeps copy counts per distinct conformed top-up and the burst
-  alerts one count per (subscriber, hour).  Neither drops late rows, so
-  their state grows with the data; use the RocksDB state store provider
-  (``spark.sql.streaming.stateStore.providerClass``) on a cluster;
+* the detail and the summary keep none: each batch's copy counts lie in the
+  sink, in folders by batch and day;
+* the burst alerts keep one count per (subscriber, hour) and drop no late
+  rows, so their state grows with the data; use the RocksDB state store
+  provider (``spark.sql.streaming.stateStore.providerClass``) on a cluster;
 * the watermarked daily totals forget a day once it closes.
 
-Jobs whose result changes per key (detail, alerts) write a change log:
-each batch appends the new state of the keys it touched, and the current
-table is the latest entry per key (``latest_per_key``).
+The burst alerts write a change log: each batch appends the new state of the
+keys it touched, and the current table is the latest entry per key
+(``latest_per_key``).
 """
 
 from __future__ import annotations
@@ -182,7 +183,7 @@ def daily_totals_watermark_stream(
     return _start(w, trigger)
 
 
-# -- per-key state with a change log ------------------------------------------------------------
+# -- results kept in the sink --------------------------------------------------------------------
 
 
 def latest_per_key(changes: DataFrame, keys: list[str]) -> DataFrame:
@@ -206,86 +207,78 @@ def _day_part(day: Column) -> Column:
     return F.concat(F.lit("d"), day)
 
 
+COUNT_COLUMNS = [LEFT_COPIES, RIGHT_COPIES]
+COUNTS_SCHEMA = f"{', '.join(f'{field.name} {field.dataType.simpleString()}' for field in CONFORMED_SCHEMA)}, {LEFT_COPIES} long, {RIGHT_COPIES} long, {BATCH_COLUMN} long, {DAY_PART} string"
+
+
+def _summed(counts: DataFrame) -> DataFrame:
+    """Copy counts added up per conformed top-up."""
+    return counts.groupBy(*tp.CONFORMED_COLUMNS).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+
+
 def detail_stream(
     spark: SparkSession, in_path: str, zebra_path: str, types: DataFrame, sink: str, checkpoint: str,
     trigger: dict | None = None, max_files_per_trigger: int | None = None, summary_sink: str | None = None,
 ):
     """Keep the copy counts of every conformed top-up current while both feeds stream in.
 
-    Each batch appends the new counts of the top-ups it touched to the
-    change log ``sink``; ``current_detail`` reads the
-    rows present on one side only, so a row leaves the detail as soon as
-    its counterpart arrives.  With ``summary_sink`` the log is partitioned
-    by day and each batch also recomputes the summary of the days it
-    touched, from those days' log partitions only, and appends it with the
-    list of touched days;
-    ``current_summary_table`` reads the latest summary of every day.
+    Each batch writes the copies that it brought to ``sink``, in folders by
+    batch and day, so the stream holds no state in memory however long it
+    runs.  ``current_detail`` adds the batches up and reads the rows present
+    on one side only, so a row leaves the detail as soon as its counterpart
+    arrives.  With ``summary_sink`` each batch also recomputes the summary of
+    the days it touched, from those days' folders only, and appends it with
+    the list of touched days; ``current_summary_table`` reads the latest
+    summary of every day.
     """
     rows = _tagged_conformed_streams(spark, in_path, zebra_path, types, max_files_per_trigger)
-    # State is keyed by the five columns that decide a match; year and month follow from day.
-    counts = rows.groupBy(*tp.MATCH_COLUMNS).agg(
-        F.count_if(F.col(tp.SOURCE) == tp.IN_SIDE).alias(LEFT_COPIES),
-        F.count_if(F.col(tp.SOURCE) == tp.ZEBRA_SIDE).alias(RIGHT_COPIES),
-    )
 
-    def write(changed: DataFrame, batch_id: int) -> None:
-        batch = changed.select(
-            "numero", "type_recharge", "formule", "montant",
-            year_of_day("day").alias("year"), month_of_day("day").alias("month"), "day", LEFT_COPIES, RIGHT_COPIES,
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy(*tp.MATCH_COLUMNS).agg(
+            F.count_if(F.col(tp.SOURCE) == tp.IN_SIDE).alias(LEFT_COPIES),
+            F.count_if(F.col(tp.SOURCE) == tp.ZEBRA_SIDE).alias(RIGHT_COPIES),
         )
-        out = f"{sink}/{BATCH_COLUMN}={batch_id}"
+        counts = counts.withColumns({"year": year_of_day("day"), "month": month_of_day("day"), DAY_PART: _day_part(F.col("day"))})
+        # The rebalance gives each day few files and splits an oversized day.
+        by_day = counts.select(*tp.CONFORMED_COLUMNS, *COUNT_COLUMNS, DAY_PART).hint("rebalance", DAY_PART)
+        by_day.write.mode("overwrite").partitionBy(DAY_PART).parquet(f"{sink}/{BATCH_COLUMN}={batch_id}")
         if summary_sink is None:
-            batch.write.mode("overwrite").parquet(out)
             return
-        # Partitioned by day so a batch re-reads only the days it touched; the
-        # rebalance gives each day few files and splits an oversized day.
-        by_day = batch.withColumn(DAY_PART, _day_part(F.col("day"))).hint("rebalance", DAY_PART)
-        by_day.write.mode("overwrite").partitionBy(DAY_PART).parquet(out)
-        touched = spark.read.parquet(out).select(DAY_PART).distinct()
-        touched.write.mode("overwrite").parquet(f"{summary_sink}/days/{BATCH_COLUMN}={batch_id}")
-        touched = spark.read.parquet(f"{summary_sink}/days/{BATCH_COLUMN}={batch_id}")
-        log = spark.read.parquet(sink)
-        affected = log.join(touched, log[DAY_PART].eqNullSafe(touched[DAY_PART]), "left_semi")
-        counts_now = latest_per_key(affected.drop(DAY_PART), tp.CONFORMED_COLUMNS)
-        summary = tp.summary_unordered(tp.detail_from_counts(counts_now))
+        log = spark.read.schema(COUNTS_SCHEMA).parquet(sink)
+        days = f"{summary_sink}/days/{BATCH_COLUMN}={batch_id}"
+        log.where(F.col(BATCH_COLUMN) == batch_id).select(DAY_PART).distinct().write.mode("overwrite").parquet(days)
+        touched = spark.read.schema(f"{DAY_PART} string").parquet(days)
+        affected = log.join(F.broadcast(touched), log[DAY_PART].eqNullSafe(touched[DAY_PART]), "left_semi")  # one row for each day
+        summary = tp.summary_unordered(tp.detail_from_counts(_summed(affected)))
         summary.withColumn(DAY_PART, _day_part(F.col("day"))).write.mode("overwrite").parquet(
             f"{summary_sink}/rows/{BATCH_COLUMN}={batch_id}"
         )
 
-    w = counts.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
-    return _start(w, trigger)
-
-
-def _log(spark: SparkSession, sink: str) -> DataFrame:
-    log = spark.read.parquet(sink)
-    return log.drop(DAY_PART) if DAY_PART in log.columns else log
+    return _start(rows.writeStream.foreachBatch(write).option("checkpointLocation", checkpoint), trigger)
 
 
-def compact_change_log(spark: SparkSession, sink: str, snapshot_root: str) -> str:
-    """Fold the detail change log into a snapshot of the current counts and return its folder.
+def compact_counts(spark: SparkSession, sink: str, snapshot_root: str) -> str:
+    """Add up all batches so far in a snapshot and return its folder.
 
-    The snapshot records the last batch it covers (``upto=<id>``); reads
-    given the snapshot start from it and add only later batches, whose
-    folders the batch-id filter selects without reading older ones.
+    The snapshot's name has the last batch it covers (``upto=<id>``); reads
+    given the snapshot start from it and open only later batches' folders.
     Nothing is deleted.
     """
-    log = _log(spark, sink)
+    log = spark.read.schema(COUNTS_SCHEMA).parquet(sink)
     upto = log.agg(F.max(BATCH_COLUMN)).collect()[0][0]
     folder = f"{snapshot_root}/upto={upto}"
-    counts = latest_per_key(log.where(F.col(BATCH_COLUMN) <= upto), tp.CONFORMED_COLUMNS)
-    counts.write.mode("overwrite").parquet(folder)
+    _summed(log.where(F.col(BATCH_COLUMN) <= upto)).write.mode("overwrite").parquet(folder)
     return folder
 
 
 def current_counts(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
-    """Current copy counts per conformed top-up, from the detail change log (and a snapshot of it)."""
-    log = _log(spark, sink)
+    """Current copy counts per conformed top-up, from all batches or from a snapshot and the batches after it."""
+    log = spark.read.schema(COUNTS_SCHEMA).parquet(sink)
     if snapshot is None:
-        return latest_per_key(log, tp.CONFORMED_COLUMNS)
+        return _summed(log)
     upto = int(snapshot.rstrip("/").rsplit("upto=", 1)[1])
-    base = spark.read.parquet(snapshot).withColumn(BATCH_COLUMN, F.lit(upto))
-    later = log.where(F.col(BATCH_COLUMN) > upto)
-    return latest_per_key(base.unionByName(later.select(*base.columns)), tp.CONFORMED_COLUMNS)
+    base = spark.read.parquet(snapshot)
+    return _summed(base.unionByName(log.where(F.col(BATCH_COLUMN) > upto).select(*base.columns)))
 
 
 def current_detail(spark: SparkSession, sink: str, snapshot: str | None = None) -> DataFrame:
