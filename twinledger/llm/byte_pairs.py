@@ -2,9 +2,9 @@
 
 A sequence of tokens is the one that the merges produce exactly when every two
 neighbours in it are.  So the encoder takes the longest token at each place,
-found by one pass of an Aho-Corasick automaton over the bytes (as Latin-1
-characters), keeps it if it agrees with its left neighbour, and otherwise
-tries shorter ones or steps back.
+found in an Aho-Corasick trie over the bytes (as Latin-1 characters), keeps it
+if it agrees with its left neighbour, and otherwise tries shorter ones or steps
+back.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import base64
 import os
 from functools import cache, lru_cache
 from hashlib import sha256
+from itertools import pairwise
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -45,10 +46,17 @@ class BytePairs:
         self.places = ahocorasick.Automaton()
         for token in ranks:
             self.places.add_word(token.decode("latin-1"), token)
-        self.places.make_automaton()
+        self.reach = max(map(len, ranks))
         self.shorter = cache(self._shorter)
         self.agree = lru_cache(1 << 18)(self._agree)
-        self.memo = Memo(self._unit)
+        self.memo = Memo(self._unit, size=400_000)
+
+    def _longest(self, piece: bytes, letters: str, at: int) -> bytes:
+        """The longest token at a place; the trie says how far any token can reach from there."""
+        end = at + self.places.longest_prefix(letters[at : at + self.reach])
+        while piece[at:end] not in self.ranks:
+            end -= 1
+        return piece[at:end]
 
     def _shorter(self, token: bytes) -> bytes | None:
         """The longest token that begins ``token`` and is shorter."""
@@ -56,31 +64,34 @@ class BytePairs:
 
     def _agree(self, left: bytes, right: bytes) -> bool:
         """Whether merging ``left + right`` from single bytes ends in just these two tokens."""
+        rank, never = self.ranks.get, len(self.ranks)
         parts = [bytes([byte]) for byte in left + right]
-        while len(parts) > 1:
-            rank, at = min((self.ranks.get(parts[i] + parts[i + 1], len(self.ranks)), i) for i in range(len(parts) - 1))
-            if rank == len(self.ranks):
-                break
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
+        ranks = [rank(a + b, never) for a, b in pairwise(parts)]
+        while ranks and (best := min(ranks)) < never:
+            at = ranks.index(best)
+            parts[at] = joined = parts[at] + parts.pop(at + 1)
+            del ranks[at]
+            if at < len(ranks):
+                ranks[at] = rank(joined + parts[at + 1], never)
+            if at:
+                ranks[at - 1] = rank(parts[at - 1] + joined, never)
         return parts == [left, right]
 
     def encode_piece(self, piece: bytes) -> list[int]:
         """Ids of one match of the split pattern."""
         if piece in self.ranks:
             return [self.ranks[piece]]
-        longest: list = [None] * len(piece)
-        for end, token in self.places.iter(piece.decode("latin-1")):
-            longest[end + 1 - len(token)] = token  # ends ascend, so the longest comes last
+        letters = piece.decode("latin-1")
         dead = bytearray(len(piece) + 1)  # places from which the rest can't be encoded
         found: list[bytes] = []
-        at, token = 0, longest[0]
+        at, token = 0, self._longest(piece, letters, 0)
         while at < len(piece):
             while token and (dead[at + len(token)] or found and not self.agree(found[-1], token)):
                 token = self.shorter(token)
             if token:
                 found.append(token)
                 at += len(token)
-                token = longest[at] if at < len(piece) else None
+                token = self._longest(piece, letters, at) if at < len(piece) else None
             else:
                 dead[at] = 1
                 token = found.pop()
