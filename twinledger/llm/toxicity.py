@@ -22,6 +22,8 @@ from twinledger.llm.tables import keep_rows, read_table, texts_of, written
 #: Labelled documents that a model is fitted on at most (in expectation), and features it keeps at most.
 MOST_DOCUMENTS = 20_000
 MOST_FEATURES = 4_000
+#: Words that a task remembers the terms of; Python workers keep the memory they once took, so this stays small.
+REMEMBERED = 50_000
 MARKS = "!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~0123456789"
 
 
@@ -51,7 +53,7 @@ def choose_features(sample: DataFrame, most: int = MOST_FEATURES, least_document
     """The terms that set apart the positive documents of ``sample``, with their log odds."""
 
     def count(batches):
-        terms, seen, n = Memo(_terms), {0: Counter(), 1: Counter()}, Counter()
+        terms, seen, n = Memo(_terms, REMEMBERED), {0: Counter(), 1: Counter()}, Counter()
         for batch in batches:
             for text, label in zip(texts_of(batch["text"]), batch["label"].to_pylist()):
                 seen[int(label > 0)].update(features(text, terms))
@@ -131,7 +133,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, grades: tuple[int, ...] =
     place = {name: k for k, name in enumerate(names)}
 
     def grade(batches):
-        terms = Memo(_terms)
+        terms = Memo(_terms, REMEMBERED)
         for batch in batches:
             found = [[place[t] for t in features(text, terms) if t in place] for text in texts_of(batch["text"])]
             telling = [sum(odds[names[k]] > 3 and not names[k].endswith("*") for k in row) for row in found]
@@ -146,7 +148,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, grades: tuple[int, ...] =
 
 
 def _known_terms(model: Severity) -> Memo:
-    return Memo(lambda word: tuple(t for t in _terms(word) if t in model.weights))
+    return Memo(lambda word: tuple(t for t in _terms(word) if t in model.weights), REMEMBERED)
 
 
 def grade_documents(docs: DataFrame, model: Severity) -> DataFrame:
