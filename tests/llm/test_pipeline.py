@@ -26,3 +26,9 @@ def test_odd_rows_pass_all_stages(spark, scratch_dir):
         assert row.offset == ends.get(row.sequence_id, 0)
         ends[row.sequence_id] = row.offset + row.length
     assert max(ends.values()) <= 2048
+
+
+def test_empty_table_passes_all_stages(spark, scratch_dir):
+    documents(spark, ["text"]).limit(0).write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id long, toxic int, quality int").write.parquet(f"{scratch_dir}/labels.parquet")
+    assert corpus_pipeline.run(spark, scratch_dir).count() == 0
