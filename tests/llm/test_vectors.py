@@ -35,9 +35,10 @@ def test_top_products(spark, table):
     assert {tuple(row) for row in got} == want and len(got) == len(want)
 
 
-def test_embedding_classes(spark, table):
+@pytest.mark.parametrize("block", [embedding_copies.BLOCK, 200])
+def test_embedding_classes(spark, table, block):
     rows = table + [(10_000 + k, v, 0, "kept") for k, v in enumerate(ODD)]
-    got = {row.vec_id: row for row in embedding_copies.embedding_classes(spark.createDataFrame(rows, SCHEMA)).collect()}
+    got = {row.vec_id: row for row in embedding_copies.embedding_classes(spark.createDataFrame(rows, SCHEMA), block=block).collect()}
     points = np.array([v for _, v, *_ in table], dtype="f8")
     unit = points / np.sqrt((points**2).sum(1))[:, None]
     linked = unit @ unit.T >= 0.95
@@ -51,6 +52,13 @@ def test_embedding_classes(spark, table):
     assert all((got[10_000 + k].n_links, got[10_000 + k].kept) == (0, True) for k in range(len(ODD)))
 
 
+def test_vectors_without_links_leave_no_rows(spark):
+    points = np.random.default_rng(3).normal(size=(500, 64))
+    rows = [(k, [float(x) for x in p], 0, "kept") for k, p in enumerate(points)]
+    nodes = embedding_copies.unit_vectors(spark.createDataFrame(rows, SCHEMA).select("vec_id", "embedding"))
+    assert nodes.count() == 500 and embedding_copies.linked_nodes(nodes, 0.95).count() == 0
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     assert embedding_copies.embedding_classes(none).count() == 0
