@@ -101,6 +101,16 @@ def test_validation_stream_matches_batch(spark, scratch_dir):
     assert rows_of(got) == rows_of(validation.failures(f))
 
 
+def test_validation_stream_keeps_only_used_columns(spark, scratch_dir, monkeypatch):
+    f, in_dir, ze_dir, in_parts, ze_parts = _loads(spark, scratch_dir)
+    _land(in_parts[0], in_dir, "load1")
+    _land(ze_parts[0], ze_dir, "load1")
+    kept, persist = [], type(f.in_raw).persist
+    monkeypatch.setattr(type(f.in_raw), "persist", lambda df, *level: kept.append(set(df.columns)) or persist(df, *level))
+    run_until_drained(jobs.validate_stream(spark, in_dir, ze_dir, f.types, f"{scratch_dir}/sink", f"{scratch_dir}/ckpt"))
+    assert kept and all(columns == {*tp.IN_USED_COLUMNS, *tp.ZEBRA_USED_COLUMNS, "_feed"} for columns in kept)
+
+
 def test_burst_alerts_and_watermark(spark, scratch_dir):
     # Made-up ZEBRA traffic: 25 top-ups for one subscriber within one hour, 3 for another.
     base = datetime(2024, 1, 5, 10, 0, 0)

@@ -36,6 +36,9 @@ SUMMARY_COLUMNS = [
     "type_recharge", "ecart_cnt", "ecart_mnt", "in_cnt", "in_mnt", "ze_cnt", "ze_mnt", "year", "month", "day",
 ]
 MEASURES = compare.MeasureNames()
+# The columns of each feed that checks and conforming read.
+IN_USED_COLUMNS = ["msisdn", "canal_recharge", "channel_name", "montant", "formule", "day"]
+ZEBRA_USED_COLUMNS = ["msisdn", "type_recharge", "montant_recharge", "formule", "day"]
 
 # IN channel kept for reconciliation even when no rule gives it a type.
 ALWAYS_KEPT_IN_CANALS = ("Ca Seddo",)

@@ -33,7 +33,7 @@ from twinledger.operators.diff import LEFT_COPIES, RIGHT_COPIES
 from twinledger.plans import topup as tp
 from twinledger.plans import validation
 from twinledger.sources import feeds
-from twinledger.sources.schemas import CONFORMED_SCHEMA, IN_FEED_SCHEMA, ZEBRA_FEED_SCHEMA
+from twinledger.sources.schemas import CONFORMED_SCHEMA
 from twinledger.sources.workspace import new_run_dir
 from twinledger.streaming.feeds import BATCH_COLUMN, batch_writer, in_stream, run_until_drained, table_paths, zebra_stream
 
@@ -74,20 +74,21 @@ def validate_stream(
 ):
     """Quarantine unfit kept rows of both feeds (``sink/quarantine``) and pass fit rows on
     (``sink/clean_in``, ``sink/clean_zebra``), one folder per batch."""
-    ins = in_stream(spark, in_path, max_files_per_trigger).withColumn("_feed", F.lit(tp.IN_SIDE))
-    zes = zebra_stream(spark, zebra_path, max_files_per_trigger).withColumn("_feed", F.lit(tp.ZEBRA_SIDE))
+    # Only the columns that the checks and the conformed rows use are kept while a batch is written three times.
+    ins = in_stream(spark, in_path, max_files_per_trigger).select(*tp.IN_USED_COLUMNS, F.lit(tp.IN_SIDE).alias("_feed"))
+    zes = zebra_stream(spark, zebra_path, max_files_per_trigger).select(*tp.ZEBRA_USED_COLUMNS, F.lit(tp.ZEBRA_SIDE).alias("_feed"))
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            in_rows = batch.where(F.col("_feed") == tp.IN_SIDE).drop("_feed")
-            ze_rows = batch.where(F.col("_feed") == tp.ZEBRA_SIDE).drop("_feed")
-            bad = validation.in_failures(in_rows.select(*IN_FEED_SCHEMA.fieldNames()), types).unionByName(
-                validation.zebra_failures(ze_rows.select(*ZEBRA_FEED_SCHEMA.fieldNames()), types)
+            in_rows = batch.where(F.col("_feed") == tp.IN_SIDE).select(*tp.IN_USED_COLUMNS)
+            ze_rows = batch.where(F.col("_feed") == tp.ZEBRA_SIDE).select(*tp.ZEBRA_USED_COLUMNS)
+            bad = validation.in_failures(in_rows, types).unionByName(
+                validation.zebra_failures(ze_rows, types)
             )
             bad.write.mode("overwrite").parquet(f"{sink}/quarantine/{BATCH_COLUMN}={batch_id}")
-            clean_in = tp.conform_in(in_rows.select(*IN_FEED_SCHEMA.fieldNames()), types).where(_fit())
-            clean_ze = tp.conform_zebra(ze_rows.select(*ZEBRA_FEED_SCHEMA.fieldNames()), types).where(_fit(False))
+            clean_in = tp.conform_in(in_rows, types).where(_fit())
+            clean_ze = tp.conform_zebra(ze_rows, types).where(_fit(False))
             clean_in.write.mode("overwrite").parquet(f"{sink}/clean_in/{BATCH_COLUMN}={batch_id}")
             clean_ze.write.mode("overwrite").parquet(f"{sink}/clean_zebra/{BATCH_COLUMN}={batch_id}")
         finally:
