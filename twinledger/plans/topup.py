@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.functions import rules as R
@@ -178,6 +178,15 @@ def conformed_sides(f: Feeds) -> tuple[DataFrame, DataFrame]:
 MATCH_COLUMNS = ["numero", "type_recharge", "formule", "montant", "day"]
 
 
+def grouped(rows: DataFrame, keys: Sequence[str]) -> GroupedData:
+    """``rows`` by ``keys``, which include number and day, dealt to tasks by these two before they are counted.
+
+    Most top-ups differ.  Counted before the shuffle, they would all have to
+    be held by the task that reads them, however many it reads.
+    """
+    return rows.repartition("numero", "day").groupBy(*keys)
+
+
 def copy_counts(conformed_in: DataFrame, conformed_zebra: DataFrame) -> DataFrame:
     """Every distinct conformed row of either feed with the copies IN and ZEBRA hold.
 

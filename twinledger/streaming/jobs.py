@@ -214,7 +214,7 @@ COUNTS_SCHEMA = f"{', '.join(f'{field.name} {field.dataType.simpleString()}' for
 
 def _summed(counts: DataFrame) -> DataFrame:
     """Copy counts added up per conformed top-up."""
-    return counts.groupBy(*tp.CONFORMED_COLUMNS).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
+    return tp.grouped(counts, tp.CONFORMED_COLUMNS).agg(*[F.sum(c).alias(c) for c in COUNT_COLUMNS])
 
 
 def detail_stream(
@@ -235,7 +235,7 @@ def detail_stream(
     rows = _tagged_conformed_streams(spark, in_path, zebra_path, types, max_files_per_trigger)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy(*tp.MATCH_COLUMNS).agg(
+        counts = tp.grouped(batch, tp.MATCH_COLUMNS).agg(
             F.count_if(F.col(tp.SOURCE) == tp.IN_SIDE).alias(LEFT_COPIES),
             F.count_if(F.col(tp.SOURCE) == tp.ZEBRA_SIDE).alias(RIGHT_COPIES),
         )
