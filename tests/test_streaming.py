@@ -101,6 +101,15 @@ def test_validation_stream_matches_batch(spark, scratch_dir):
     assert rows_of(got) == rows_of(validation.failures(f))
 
 
+def test_counts_are_added_up_after_the_shuffle(spark):
+    """A task that reads many different top-ups does not hold them all."""
+    columns = {f.name: F.lit(None).cast(f.dataType) for f in CONFORMED_SCHEMA}
+    counts = spark.range(9).select(*[c.alias(name) for name, c in columns.items()], *[F.col("id").alias(c) for c in jobs.COUNT_COLUMNS])
+    plan = jobs._summed(counts)._jdf.queryExecution().sparkPlan().toString()
+    shuffled = jobs._summed(counts)._jdf.queryExecution().executedPlan().toString()
+    assert shuffled.count("Exchange") == 1 and plan.index("Exchange") > plan.rindex("Aggregate")
+
+
 def test_validation_stream_keeps_only_used_columns(spark, scratch_dir, monkeypatch):
     f, in_dir, ze_dir, in_parts, ze_parts = _loads(spark, scratch_dir)
     _land(in_parts[0], in_dir, "load1")
