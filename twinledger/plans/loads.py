@@ -87,7 +87,7 @@ class LoadBook:
         for side, raw, conform in ((tp.IN_SIDE, f.in_raw, tp.conform_in), (tp.ZEBRA_SIDE, f.zebra_raw, tp.conform_zebra)):
             wanted = raw.withColumn("load", load_key()).where(F.col("load").isin([load for owner, load in names if owner == side]))
             counted.append(
-                conform(wanted, f.types, further=["load"]).groupBy(*tp.MATCH_COLUMNS, "load").agg(F.count("*").alias("n")).select(
+                tp.grouped(conform(wanted, f.types, further=["load"]), [*tp.MATCH_COLUMNS, "load"]).agg(F.count("*").alias("n")).select(
                     *tp.MATCH_COLUMNS,
                     (F.col("n") if side == tp.IN_SIDE else F.lit(0).cast("long")).alias(diff.LEFT_COPIES),
                     (F.col("n") if side == tp.ZEBRA_SIDE else F.lit(0).cast("long")).alias(diff.RIGHT_COPIES),
@@ -145,7 +145,7 @@ def take_in(spark: SparkSession, f: tp.Feeds, targets: Targets, steps: list[list
         parts = [row.day_part for row in book.counts(changed).select("day_part").distinct().collect()]  # bounded by the calendar
         counting |= new
         if parts:
-            known = book.counts(counting.values(), parts).groupBy(*tp.MATCH_COLUMNS).agg(*[F.sum(c).alias(c) for c in (diff.LEFT_COPIES, diff.RIGHT_COPIES)])
+            known = tp.grouped(book.counts(counting.values(), parts), tp.MATCH_COLUMNS).agg(*[F.sum(c).alias(c) for c in (diff.LEFT_COPIES, diff.RIGHT_COPIES)])
             known = known.withColumns({"year": year_of_day("day"), "month": month_of_day("day")})
             staged = f"{t.root}/load-steps/{next(iter(new.values()))}"
             tp.detail_from_counts(known).write.mode("overwrite").parquet(staged)
