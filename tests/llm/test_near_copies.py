@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+from hashlib import md5
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -49,6 +50,27 @@ def test_planted_groups(spark, monkeypatch):
     assert ids == sorted([*range(n), m, *range(m + len(near), end + 4)])
 
 
+def weights_of(texts):
+    """The weights of all shingles of ``texts``, counted in one place."""
+    found, held = np.unique(np.concatenate([near_copies.shingles(text)[0] for text in set(texts)]), return_counts=True)
+    return near_copies.Weights(found, held, len(set(texts)))
+
+
+def test_each_shingle_is_weighted_by_the_texts_that_hold_it(spark, monkeypatch):
+    monkeypatch.setattr(near_copies, "RUN", 4_000)  # so that texts are counted in many runs
+    texts, copies, near, shared = corpus()
+    texts = [*texts, *copies, *near, *shared]
+    rows, n = near_copies.sketches(documents(spark, [*texts, None, "", " "]))
+    rows, expected = {row.digest: row for row in rows.collect()}, weights_of(texts)
+    assert n == len(set(texts)) and len(rows) == n + 2
+    for text in set(texts):
+        row = rows[md5(text.encode()).hexdigest()]
+        found, counts = near_copies.shingles(text)
+        assert np.allclose(counts * near_copies.inverse_frequency(np.array(row.held), n), expected.of(text)[1])
+        assert row.draws == near_copies.draws(text, expected).tolist()
+    assert len({held for row in rows.values() for held in row.held}) > 5
+
+
 def pairs_on_a_template(spark, others, pairs):
     """The classes of texts that share most words, and those of ``pairs`` among them that also share most others."""
     draw = random.Random(5)
@@ -57,7 +79,7 @@ def pairs_on_a_template(spark, others, pairs):
     for _ in range(pairs):
         own = made_up(draw, 12)
         texts += [" ".join(template + own + made_up(draw, 4)) for _ in range(2)]
-    weights = near_copies.common_shingles(documents(spark, texts))
+    weights = weights_of(texts)
     first, second, last = (weights.of(text) for text in (texts[0], texts[-2], texts[-1]))
     assert near_copies.similarity(first, last) < near_copies.SIMILAR < near_copies.similarity(second, last)
     found = {row.doc_id: row.class_id for row in near_copies.near_copy_classes(documents(spark, texts)).collect()}

@@ -1,7 +1,7 @@
 """Near copies of texts by consistent weighted sampling over TF-IDF weighted word shingles.
 
-A shingle is five words in a row; its weight is its count in the text times an
-inverse document frequency.  Improved consistent weighted sampling draws one
+A shingle is five words in a row; its weight is its count in the text times its
+inverse document frequency, counted over all different texts.  Improved consistent weighted sampling draws one
 shingle per hash so that two texts agree as often as their weighted Jaccard
 similarity; texts that agree in all draws of some band are candidates, and
 their similarity is then computed in full.
@@ -32,8 +32,8 @@ BANDS, DRAWS = 10, 3
 PAIRED, BLOCK, FIRST = 16, 2_048, 8
 #: Texts that agree in fewer draws are not compared; a pair with a similarity of 0.8 falls below once in 4,000 times.
 AGREED = BANDS * DRAWS // 2
-#: Shingles in a smaller share of texts all weigh the same; so at most 1 / RARE times a text's shingles need a weight of their own.
-RARE = 0.1
+#: Characters of the texts whose shingles are counted together.
+RUN = 1 << 23
 #: Shingles are ordered by how many texts hold one of the same bucket; more buckets make fewer pairs, not other results.
 BUCKETS = 1 << 20
 
@@ -76,13 +76,23 @@ def shingles(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(found, return_counts=True)
 
 
+def inverse_frequency(held: np.ndarray, texts: int) -> np.ndarray:
+    """The weight of shingles that ``held`` of all ``texts`` have (see ``Weights``)."""
+    return 2 - np.log(held) / np.log(max(texts, 2))
+
+
 class Weights:
-    """Inverse document frequencies: 1 + log(texts / texts with the shingle), the same for all rare shingles."""
+    """Inverse document frequencies of shingles: 1 for one in all texts, 2 for one in a single text.
+
+    They are 1 + log(texts / texts with the shingle) / log(texts): divided by
+    the logarithm of all texts, so that the words in which near copies differ
+    do not weigh more and more as a corpus grows.  Shingles not in
+    ``shingle``, which is in ascending order, are in a single text.
+    """
 
-    def __init__(self, common: list[tuple[int, float]]):
-        pairs = sorted((shingle & (1 << 64) - 1, share) for shingle, share in common)
-        self.shingle = np.array([shingle for shingle, _ in pairs], dtype=np.uint64)
-        self.weight = np.array([1 - np.log(share) for _, share in pairs] + [1 - np.log(RARE)])
+    def __init__(self, shingle=(), held=(), texts: int = 2):
+        self.shingle = np.asarray(shingle, dtype=np.uint64)
+        self.weight = np.append(inverse_frequency(np.asarray(held), texts), 2.0)
 
     def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Shingles of ``text`` and their weights."""
@@ -102,34 +112,48 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / (a[1].sum() + b[1].sum() - shared))
 
 
-def common_shingles(docs: DataFrame) -> Weights:
-    """Weights from all texts of ``docs``: shingles in at least the share RARE of them.
+def text_runs(docs: DataFrame, runs: int) -> DataFrame:
+    """The texts of ``docs`` (digest, text) dealt into ``runs`` by digest, most copies left out."""
+
+    def once(batches):
+        for batch in batches:
+            first = dict(zip(reversed(batch["digest"].to_pylist()), range(batch.num_rows - 1, -1, -1)))
+            yield batch.take(pa.array(sorted(first.values()), pa.int64()))
+
+    texts = docs.where("text IS NOT NULL").select(F.md5("text").alias("digest"), "text").mapInArrow(once, "digest string, text string")
+    return texts.select(F.pmod(F.xxhash64("digest"), F.lit(runs)).alias("run"), "digest", "text")
+
 
-    Each task keeps the shingles that reach half that share within a run of
-    its texts, so counts are at most half of RARE too low.
+def shingles_of_run(run: pa.Table) -> tuple[list[str], list[np.ndarray], np.ndarray, np.ndarray]:
+    """The digests of the different texts of ``run``, the shingles of each, and all shingles with the number of texts that hold them."""
+    texts = dict(zip(run["digest"].to_pylist(), run["text"].to_pylist()))
+    found = [shingles(text)[0] for text in texts.values()]
+    return list(texts), found, *np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *found]), return_counts=True)
+
+
+def document_frequencies(texts: DataFrame, bits: int) -> DataFrame:
+    """For each run of ``texts`` (see ``text_runs``) and each bucket, how many of all texts hold the run's shingles, in ascending order.
+
+    A bucket has the shingles that share their first ``bits`` bits.  Within
+    it they go by their last 32, which two of a billion shingles rarely share.
     """
 
-    def count(batches):
-        for batch in batches:
-            texts = [found for found, _ in map(shingles, set(texts_of(batch["text"]))) if len(found)]
-            at = 0
-            while at < len(texts):
-                end, size = at, 0
-                while end < len(texts) and size < 1 << 22:
-                    size, end = size + len(texts[end]), end + 1
-                found, n = np.unique(np.concatenate(texts[at:end]), return_counts=True)
-                often = n >= max(2, (end - at) * RARE / 2)
-                rows = [pa.array(np.append(found[often].view("i8"), 0)), pa.array(np.append(n[often], end - at)), pa.array([False] * int(often.sum()) + [True])]
-                at = end
-                yield pa.record_batch(rows, names=["shingle", "n", "is_total"])
-
-    counts = docs.select("text").mapInArrow(count, "shingle long, n long, is_total boolean")
-    summed = written(docs.sparkSession, counts.groupBy("is_total", "shingle").agg(F.sum("n").alias("n")), "shingle-counts")
-    total = summed.where("is_total").first()
-    if not total:
-        return Weights([])
-    common = summed.where(~F.col("is_total") & (F.col("n") >= RARE * total.n)).select("shingle", (F.col("n") / total.n).alias("share"))
-    return Weights([(row.shingle, min(row.share, 1.0)) for row in common.collect()])
+    def send(run: pa.Table) -> pa.Table:
+        _, _, shingle, held = shingles_of_run(run)
+        ends = np.searchsorted(shingle >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)).astype("i4")
+        lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(column)) for column in (shingle.astype("u4").view("i4"), held.astype("i4"))]
+        return pa.table([pa.repeat(run["run"][0], 1 << bits), pa.array(np.arange(1 << bits)), *lists], names=["run", "bucket", "shingles", "held"])
+
+    def count(bucket: pa.Table) -> pa.Table:
+        bucket = bucket.combine_chunks()
+        shingle, held = (bucket[c].combine_chunks().flatten().to_numpy() for c in ("shingles", "held"))
+        _, at = np.unique(shingle, return_inverse=True)
+        ends = np.concatenate([[0], np.cumsum(bucket["shingles"].combine_chunks().value_lengths().to_numpy())]).astype("i4")
+        summed = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.bincount(at, held)[at].astype("i4")))
+        return pa.table([bucket["run"], bucket["bucket"], summed], names=["run", "bucket", "held"])
+
+    sent = texts.groupBy("run").applyInArrow(send, "run long, bucket long, shingles array<int>, held array<int>")
+    return sent.where(F.size("shingles") > 0).groupBy("bucket").applyInArrow(count, "run long, bucket long, held array<int>")
 
 
 def draws(text: str, weights: Weights) -> np.ndarray:
@@ -149,15 +173,23 @@ def draws(text: str, weights: Weights) -> np.ndarray:
     return drawn.astype(np.uint32).view(np.int32)
 
 
-def sketches(docs: DataFrame, weights: Weights) -> DataFrame:
-    """For each row of ``docs`` (doc_id, text): a digest of the text, and its draws."""
+def sketches(docs: DataFrame) -> tuple[DataFrame, int]:
+    """For each different text of ``docs`` its digest, its draws and how many texts hold each of its shingles; and the number of texts with words."""
+    size = docs.agg(F.sum(F.length("text")).alias("characters"), F.count_distinct(F.when(F.col("text").rlike(r"[^ \t\n\x0B\f\r]"), F.md5("text"))).alias("texts")).first()
+    runs = (size.characters or 0) // RUN + 1
+    texts = text_runs(docs, runs)
 
-    def draw(batches):
-        for batch in batches:
-            found = [draws(text, weights) for text in texts_of(batch["text"])]
-            yield pa.record_batch([batch["doc_id"], batch["digest"], pa.array(found, pa.list_(pa.int32()))], names=["doc_id", "digest", "draws"])
+    def draw(run: pa.Table, counts: pa.Table) -> pa.Table:
+        digests, found, shingle, _ = shingles_of_run(run)
+        held = counts.sort_by("bucket")["held"].combine_chunks().flatten().to_numpy()
+        weights = Weights(shingle, held, size.texts)
+        text = dict(zip(run["digest"].to_pylist(), run["text"].to_pylist()))
+        drawn = [draws(text[digest], weights) for digest in digests]
+        of_each = [held[np.searchsorted(shingle, own)] for own in found]
+        return pa.table([pa.array(digests, pa.string()), pa.array(drawn, pa.list_(pa.int32())), pa.array(of_each, pa.list_(pa.int32()))], names=["digest", "draws", "held"])
 
-    return docs.select(F.col("doc_id").cast("long"), F.md5("text").alias("digest"), "text").mapInArrow(draw, "doc_id long, digest string, draws array<int>")
+    counts = document_frequencies(texts, max(1, (runs - 1).bit_length()))
+    return texts.groupBy("run").cogroup(counts.groupBy("run")).applyInArrow(draw, "digest string, draws array<int>, held array<int>"), size.texts
 
 
 def likely_pairs(pairs: DataFrame, sketch: DataFrame) -> DataFrame:
@@ -328,18 +360,21 @@ def join_classes(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     return found if more.isEmpty() else components(first.union(more))
 
 
-def weighted_shingles(texts: DataFrame, weights: Weights) -> DataFrame:
-    """The weighted shingles of ``texts`` (digest, text)."""
+def weighted_shingles(texts: DataFrame, n: int) -> DataFrame:
+    """The weighted shingles of ``texts`` (digest, text, and how many of all ``n`` texts hold each shingle)."""
 
     def weigh(batches):
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [weights.of(text) for text in texts_of(part["text"])]
-                columns = [part["digest"], pa.array([x.view("i8") for x, _ in found], pa.list_(pa.int64())), pa.array([w for _, w in found], pa.list_(pa.float64()))]
-                yield pa.record_batch(columns, names=["digest", "shingles", "weights"])
+                found = [shingles(text) for text in texts_of(part["text"])]
+                counts = np.concatenate([n_own for _, n_own in found])
+                ends = pa.array(np.concatenate([[0], np.cumsum([len(x) for x, _ in found])]).astype("i4"))
+                weights = counts * inverse_frequency(part["held"].flatten().to_numpy(), n)
+                lists = [pa.ListArray.from_arrays(ends, pa.array(column)) for column in (np.concatenate([x for x, _ in found]).view("i8"), weights)]
+                yield pa.record_batch([part["digest"], *lists], names=["digest", "shingles", "weights"])
 
-    return texts.select("digest", "text").mapInArrow(weigh, "digest string, shingles array<long>, weights array<double>")
+    return texts.select("digest", "text", "held").mapInArrow(weigh, "digest string, shingles array<long>, weights array<double>")
 
 
 def similar_pairs(pairs: DataFrame, texts: DataFrame) -> DataFrame:
@@ -368,16 +403,16 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     are alone: their class_id is null.
     """
     spark = docs.sparkSession
-    weights = common_shingles(docs)
-    rows = written(spark, sketches(docs, weights), "sketches")
+    sketched, n = sketches(docs)
+    rows = written(spark, sketched, "sketches").where(F.size("draws") > 0)
     bands = F.array(*(F.xxhash64(F.slice("draws", 1 + band * DRAWS, DRAWS)) for band in range(BANDS)))
-    members = rows.where(F.size("draws") > 0).select("digest", bands.alias("bands")).distinct().select("digest", F.posexplode("bands").alias("band", "hash"))
+    members = rows.select("digest", bands.alias("bands")).select("digest", F.posexplode("bands").alias("band", "hash"))
     sizes = members.groupBy("band", "hash").agg(F.count("*").alias("size")).where("size > 1")
     members = written(spark, members.join(sizes, ["band", "hash"]), "members")
     found = members.select("digest").distinct()
-    sketch = written(spark, rows.select("digest", "draws").join(found, "digest", "left_semi").dropDuplicates(["digest"]), "sketch")
+    sketch = written(spark, rows.select("digest", "draws").join(found, "digest", "left_semi"), "sketch")
     texts = docs.select(F.md5("text").alias("digest"), "text").join(found, "digest", "left_semi").dropDuplicates(["digest"])
-    wanted = written(spark, weighted_shingles(texts, weights), "shingles")
+    wanted = written(spark, weighted_shingles(texts.join(rows.select("digest", "held"), "digest"), n), "shingles")
 
     small, large = members.where(F.col("size") <= PAIRED), members.where(F.col("size") > PAIRED)
     group = ["band", "hash"]
@@ -391,8 +426,8 @@ def near_copy_classes(docs: DataFrame) -> DataFrame:
     joined = join_classes(pairs, wanted).toDF("class", "joined")
     lone = joined.join(found, F.col("class") == F.col("node"), "left_anti").select(F.col("class").alias("node"), F.col("class").alias("component"))
     found = found.union(lone).join(joined, F.col("component") == F.col("class"), "left").select("node", F.coalesce("joined", "component").alias("component"))
-    named = rows.join(found, F.col("digest") == F.col("node"), "left")
-    return named.select("doc_id", "digest", F.when(F.size("draws") > 0, F.coalesce("component", "digest")).alias("class_id"))
+    named = rows.join(found, F.col("digest") == F.col("node"), "left").select("digest", F.coalesce("component", "digest").alias("class_id"))
+    return docs.select(F.col("doc_id").cast("long"), F.md5("text").alias("digest")).join(named, "digest", "left").select("doc_id", "digest", "class_id")
 
 
 def representatives(classes: DataFrame) -> DataFrame:
