@@ -69,6 +69,7 @@ def test_each_shingle_is_weighted_by_the_texts_that_hold_it(spark, monkeypatch):
         assert np.allclose(counts * near_copies.inverse_frequency(np.array(row.held), n), expected.of(text)[1])
         assert row.draws == near_copies.draws(text, expected).tolist()
     assert len({held for row in rows.values() for held in row.held}) > 5
+    assert [row.draws for row in near_copies.sketches(documents(spark, ["", " "]))[0].collect()] == [[], []]
 
 
 def pairs_on_a_template(spark, others, pairs):

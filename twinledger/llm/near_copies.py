@@ -124,11 +124,11 @@ def text_runs(docs: DataFrame, runs: int) -> DataFrame:
     return texts.select(F.pmod(F.xxhash64("digest"), F.lit(runs)).alias("run"), "digest", "text")
 
 
-def shingles_of_run(run: pa.Table) -> tuple[list[str], list[np.ndarray], np.ndarray, np.ndarray]:
-    """The digests of the different texts of ``run``, the shingles of each, and all shingles with the number of texts that hold them."""
+def shingles_of_run(run: pa.Table) -> tuple[list[str], list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """The digests of the different texts of ``run``, the shingles of each with their counts, and the shingles of all in one array."""
     texts = dict(zip(run["digest"].to_pylist(), run["text"].to_pylist()))
-    found = [shingles(text)[0] for text in texts.values()]
-    return list(texts), found, *np.unique(np.concatenate([np.zeros(0, dtype=np.uint64), *found]), return_counts=True)
+    found = [shingles(text) for text in texts.values()]
+    return list(texts), found, np.concatenate([np.zeros(0, dtype=np.uint64), *(own for own, _ in found)])
 
 
 def document_frequencies(texts: DataFrame, bits: int) -> DataFrame:
@@ -139,7 +139,7 @@ def document_frequencies(texts: DataFrame, bits: int) -> DataFrame:
     """
 
     def send(run: pa.Table) -> pa.Table:
-        _, _, shingle, held = shingles_of_run(run)
+        shingle, held = np.unique(shingles_of_run(run)[2], return_counts=True)
         ends = np.searchsorted(shingle >> np.uint64(64 - bits), np.arange((1 << bits) + 1, dtype=np.uint64)).astype("i4")
         lists = [pa.ListArray.from_arrays(pa.array(ends), pa.array(column)) for column in (shingle.astype("u4").view("i4"), held.astype("i4"))]
         return pa.table([pa.repeat(run["run"][0], 1 << bits), pa.array(np.arange(1 << bits)), *lists], names=["run", "bucket", "shingles", "held"])
@@ -157,8 +157,12 @@ def document_frequencies(texts: DataFrame, bits: int) -> DataFrame:
 
 
 def draws(text: str, weights: Weights) -> np.ndarray:
-    """For each hash function, 32 bits that name the shingle and level that consistent weighted sampling draws from ``text``."""
-    found, weight = weights.of(text)
+    """What ``sampled`` draws from ``text``."""
+    return sampled(*weights.of(text))
+
+
+def sampled(found: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """For each hash function, 32 bits that name the shingle and level that consistent weighted sampling draws from weighted shingles."""
     if not len(found):
         return np.zeros(0, dtype=np.int32)
     h = found * _ODD[:, None]
@@ -180,13 +184,13 @@ def sketches(docs: DataFrame) -> tuple[DataFrame, int]:
     texts = text_runs(docs, runs)
 
     def draw(run: pa.Table, counts: pa.Table) -> pa.Table:
-        digests, found, shingle, _ = shingles_of_run(run)
-        held = counts.sort_by("bucket")["held"].combine_chunks().flatten().to_numpy()
-        weights = Weights(shingle, held, size.texts)
-        text = dict(zip(run["digest"].to_pylist(), run["text"].to_pylist()))
-        drawn = [draws(text[digest], weights) for digest in digests]
-        of_each = [held[np.searchsorted(shingle, own)] for own in found]
-        return pa.table([pa.array(digests, pa.string()), pa.array(drawn, pa.list_(pa.int32())), pa.array(of_each, pa.list_(pa.int32()))], names=["digest", "draws", "held"])
+        digests, found, together = shingles_of_run(run)
+        _, at = np.unique(together, return_inverse=True)
+        held = counts.sort_by("bucket")["held"].combine_chunks().flatten().to_numpy()[at]
+        weights, ends = inverse_frequency(held, size.texts), np.cumsum([0, *(len(own) for own, _ in found)])
+        drawn = [sampled(own, n * weights[i:j]) for (own, n), i, j in zip(found, ends.tolist(), ends[1:].tolist())]
+        of_each = pa.ListArray.from_arrays(pa.array(ends.astype("i4")), pa.array(held))
+        return pa.table([pa.array(digests, pa.string()), pa.array(drawn, pa.list_(pa.int32())), of_each], names=["digest", "draws", "held"])
 
     counts = document_frequencies(texts, max(1, (runs - 1).bit_length()))
     return texts.groupBy("run").cogroup(counts.groupBy("run")).applyInArrow(draw, "digest string, draws array<int>, held array<int>"), size.texts
