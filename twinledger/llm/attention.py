@@ -29,7 +29,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.llm.subwords import encoder
+from twinledger.llm.subwords import encoder, forget_encoders
 from twinledger.llm.tables import read_table, texts_of, written
 
 WINDOW, STEP, WIDTH = 32, 24, 16
@@ -214,6 +214,7 @@ def train_everywhere(rows: DataFrame, classes) -> dict[str, np.ndarray]:
     """Weights averaged over the partitions of ``rows`` (held_out, ids), by the windows each has trained on."""
 
     def fit(batches):
+        forget_encoders()
         own, draw = classes.value, np.random.default_rng(TaskContext.get().partitionId())
         w, state, n, end = start_weights(own), {}, 0, len(own.group) - 1
         for batch in batches:

@@ -8,6 +8,7 @@ the tokenizer sees only new units.
 
 from __future__ import annotations
 
+import gc
 import os
 import re
 from collections.abc import Callable
@@ -112,3 +113,9 @@ def encoder(path: str) -> Encoder:
     if path not in _encoders:
         _encoders[path] = Encoder(path)
     return _encoders[path]
+
+
+def forget_encoders() -> None:
+    """Free the encoders of this Python worker, for tasks that follow an encoding and need the memory themselves."""
+    _encoders.clear()
+    gc.collect()  # an encoder and its memo refer to each other
