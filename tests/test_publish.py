@@ -291,3 +291,14 @@ def test_only_arrived_loads_are_taken_in_and_a_load_can_be_replaced(spark, scrat
     rest = tp.Feeds(f.in_raw.where(~january), f.zebra_raw, f.types)
     loads.redeliver(spark, rest, t, tp.IN_SIDE, "202401")
     same_as_full_run(rest)
+
+
+def test_loads_are_counted_once_and_summed_once_for_each_step(spark, scratch_dir, monkeypatch):
+    f = feeds_of(spark, GOLDEN_IN, GOLDEN_ZEBRA)
+    t = publish.Targets(os.path.join(scratch_dir, "once"), "t_detail_once", "t_summary_once").resolved()
+    counted, replaced, sizes, replace = [], [], loads.load_sizes, loads.replace_days
+    monkeypatch.setattr(loads, "load_sizes", lambda f: counted.append(f) or sizes(f))
+    monkeypatch.setattr(loads, "replace_days", lambda spark, fresh, *rest: replaced.append(fresh) or replace(spark, fresh, *rest))
+    loads.run_incremental(spark, f, t)
+    assert len(counted) == 1 and len(replaced) > 2
+    assert not any("Aggregate" in rows._jdf.queryExecution().optimizedPlan().toString() for rows in replaced)

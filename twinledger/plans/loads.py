@@ -106,14 +106,15 @@ class LoadBook:
         return stored if parts is None else stored.where(F.col("day_part").isin(parts))
 
 
-def replace_days(spark: SparkSession, fresh: DataFrame, parts: list[str], table: str) -> None:
+def replace_days(spark: SparkSession, fresh: DataFrame, present: DataFrame, parts: list[str], table: str) -> None:
     """Replace the days of ``parts`` in a published table with the rows of ``fresh``; other days stay as they are.
 
+    ``present`` has at least one row for each day of ``fresh``, and for no other.
     Days that still have rows are overwritten together.  A day left without
     any is emptied on its own, also where a partition value is null.
     """
     values = [F.nullif(F.col(c), F.lit("")).alias(f"_{c}") for c in PARTITION_COLUMNS]
-    present = fresh.select(*values).distinct()
+    present = present.select(*values).distinct()
     published = spark.table(table).where(day_part().isin(parts)).select(*PARTITION_COLUMNS).distinct()
     same = [published[c].eqNullSafe(present[f"_{c}"]) for c in PARTITION_COLUMNS]
     emptied = published.join(present, same, "left_anti").collect()  # partitions, not rows
@@ -124,17 +125,18 @@ def replace_days(spark: SparkSession, fresh: DataFrame, parts: list[str], table:
         sinks.replace_partitions(spark, nothing, table, partition.asDict(), [])
 
 
-def take_in(spark: SparkSession, f: tp.Feeds, targets: Targets, steps: list[list[Load]]) -> DataFrame:
+def take_in(spark: SparkSession, f: tp.Feeds, targets: Targets, steps: list[list[Load]], sizes: dict[Load, int] | None = None) -> DataFrame:
     """Take in loads of ``f``, those of each step together, and return the detail table.
 
     A load taken in before is replaced in full, also by one that has become
     empty.  After each step both tables equal a reconciliation of all loads
     that count by then; empty text in year, month and day reads back as null.
+    ``sizes`` are the ``load_sizes`` of ``f``, if they are known.
     """
     t = targets.resolved()
     sinks.create_partitioned_table(spark, t.detail_table, t.detail_location, DETAIL_SCHEMA, PARTITION_COLUMNS)
     sinks.create_partitioned_table(spark, t.summary_table, t.summary_location, SUMMARY_SCHEMA, PARTITION_COLUMNS)
-    book, sizes = LoadBook(spark, t.root), load_sizes(f)
+    book, sizes = LoadBook(spark, t.root), load_sizes(f) if sizes is None else sizes
     record = book.record()
     counting = {load: row["delivery"] for load, row in record.items()}
     last = max((row["step"] for row in record.values()), default=0)
@@ -150,8 +152,11 @@ def take_in(spark: SparkSession, f: tp.Feeds, targets: Targets, steps: list[list
             staged = f"{t.root}/load-steps/{next(iter(new.values()))}"
             tp.detail_from_counts(known).write.mode("overwrite").parquet(staged)
             detail = spark.read.schema(DETAIL_SCHEMA).parquet(staged)
-            replace_days(spark, detail, parts, t.detail_table)
-            replace_days(spark, tp.summary_unordered(detail), parts, t.summary_table)
+            # The summary has the same days in far fewer rows, so the detail is read once for it and once for its own table.
+            tp.summary_unordered(detail).write.mode("overwrite").parquet(f"{staged}-summary")
+            summary = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{staged}-summary")
+            replace_days(spark, detail, summary, parts, t.detail_table)
+            replace_days(spark, summary, summary, parts, t.summary_table)
         book.note(new, sizes, number)
     return spark.table(t.detail_table)
 
@@ -162,10 +167,10 @@ def run_incremental(spark: SparkSession, f: tp.Feeds, targets: Targets) -> DataF
     A load counts as arrived if it is new or its number of rows has changed.
     A corrected load with as many rows as before needs ``redeliver``.
     """
-    known = LoadBook(spark, targets.resolved().root).record()
-    arrived = sorted(load for load, rows in load_sizes(f).items() if load not in known or known[load]["rows"] != rows)
+    known, sizes = LoadBook(spark, targets.resolved().root).record(), load_sizes(f)
+    arrived = sorted(load for load, rows in sizes.items() if load not in known or known[load]["rows"] != rows)
     months = sorted({month for _, month in arrived})
-    return take_in(spark, f, targets, [[load for load in arrived if load[1] == month] for month in months])
+    return take_in(spark, f, targets, [[load for load in arrived if load[1] == month] for month in months], sizes)
 
 
 def redeliver(spark: SparkSession, f: tp.Feeds, targets: Targets, side: str, month: str) -> DataFrame:
