@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from twinledger.llm.subwords import encoder
-from twinledger.llm.tables import read_table, texts_of
+from twinledger.llm.tables import read_table, small_batches, texts_of
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = f"{PIECES}, sequence_id long, offset long"
@@ -60,7 +60,7 @@ def cut_into_pieces(docs: DataFrame, tokenizer: str, room: int = 2048, end_id: i
     def cut(batches):
         encode_text = encoder(tokenizer).encode
         end = np.array([end_id], dtype="<u4").tobytes()
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), texts_of(batch["text"])):
                 ids = encode_text(text) + end

@@ -22,7 +22,8 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.llm.tables import joinable, read_table, texts_of, written
+from twinledger.llm.subwords import forget_encoders
+from twinledger.llm.tables import joinable, read_table, small_batches, texts_of, written
 
 ORDER, BITS = 4, 16
 #: N-grams whose probabilities are looked up in the tasks; all others are joined.
@@ -61,17 +62,11 @@ def text_grams(texts: list[str], most: int = 1 << 19):
         yield begin, grams[within[: len(grams)]].view(np.int64), np.concatenate([[0], np.cumsum(lengths - ORDER + 2)[:-1]])
 
 
-def small_batches(batches, rows: int = 1000):
-    """``batches`` in slices, so that few texts at a time are held as Python strings."""
-    for batch in batches:
-        for at in range(0, batch.num_rows, rows):
-            yield batch.slice(at, rows)
-
-
 def count_grams(docs: DataFrame) -> DataFrame:
     """How often each n-gram of characters occurs in the texts of ``docs``."""
 
     def count(batches):
+        forget_encoders()
         for batch in small_batches(batches):
             for _, grams, _ in text_grams(texts_of(batch["text"])):
                 gram, n = np.unique(grams, return_counts=True)

@@ -24,7 +24,7 @@ import pyarrow.compute
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.llm.tables import read_table, record_batches, texts_of
+from twinledger.llm.tables import read_table, record_batches, small_batches, texts_of
 
 
 @dataclass(frozen=True)
@@ -177,7 +177,7 @@ def find_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
     def find(batches):
         index = TrigramIndex(rules)
         base = {place for place, rule in enumerate(rules) if rule in BASE}
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, digests, joined = [], [], []
             for _, spans in spans_of(batch["text"], index):
                 named = [(place, f"{rules[place].kind}:{start}:{end}") for start, place, end in spans]
@@ -200,7 +200,7 @@ def mask_secrets(docs: DataFrame, rules: tuple[Rule, ...] = RULES) -> DataFrame:
 
     def mask(batches):
         index = TrigramIndex(rules)
-        for batch in batches:
+        for batch in small_batches(batches):
             texts = []
             for text, spans in spans_of(batch["text"], index):
                 parts, at = [], 0

@@ -117,5 +117,6 @@ def encoder(path: str) -> Encoder:
 
 def forget_encoders() -> None:
     """Free the encoders of this Python worker, for tasks that follow an encoding and need the memory themselves."""
-    _encoders.clear()
-    gc.collect()  # an encoder and its memo refer to each other
+    if _encoders:
+        _encoders.clear()
+        gc.collect()  # an encoder and its memo refer to each other

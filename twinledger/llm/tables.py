@@ -27,6 +27,19 @@ def written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def small_batches(batches: Iterable[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
+    """``batches`` in slices, so that few texts at a time are held as Python strings.
+
+    Arrow's memory of earlier batches goes back to the system, which the
+    worker of a long job would otherwise keep.
+    """
+    for batch in batches:
+        for at in range(0, batch.num_rows, rows):
+            yield batch.slice(at, rows)
+        del batch
+        pa.default_memory_pool().release_unused()
+
+
 def record_batches(schema: pa.Schema, columns: Iterable, most_bytes: int = 32 << 20) -> Iterator[pa.RecordBatch]:
     """One set of result columns as record batches of at most about ``most_bytes``."""
     table = pa.table(list(columns), schema=schema)
@@ -53,7 +66,7 @@ def keep_rows(docs: DataFrame, columns: list[str], chooser: Callable[[], Callabl
 
     def keep(batches):
         chosen = chooser()
-        for batch in batches:
+        for batch in small_batches(batches):
             yield batch.filter(pa.array(chosen(*(batch[c] for c in columns)), pa.bool_()))
 
     return docs.mapInArrow(keep, docs.schema)

@@ -16,8 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from twinledger.llm.subwords import Memo
-from twinledger.llm.tables import keep_rows, read_table, texts_of, written
+from twinledger.llm.subwords import Memo, forget_encoders
+from twinledger.llm.tables import keep_rows, read_table, small_batches, texts_of, written
 
 #: Labelled documents that a model is fitted on at most (in expectation), and features it keeps at most.
 MOST_DOCUMENTS = 20_000
@@ -53,8 +53,9 @@ def choose_features(sample: DataFrame, most: int = MOST_FEATURES, least_document
     """The terms that set apart the positive documents of ``sample``, with their log odds."""
 
     def count(batches):
+        forget_encoders()
         terms, seen, n = Memo(_terms, REMEMBERED), {0: Counter(), 1: Counter()}, Counter()
-        for batch in batches:
+        for batch in small_batches(batches):
             for text, label in zip(texts_of(batch["text"]), batch["label"].to_pylist()):
                 seen[int(label > 0)].update(features(text, terms))
                 n[int(label > 0)] += 1
@@ -134,7 +135,7 @@ def train_severity(docs: DataFrame, labels: DataFrame, grades: tuple[int, ...] =
 
     def grade(batches):
         terms = Memo(_terms, REMEMBERED)
-        for batch in batches:
+        for batch in small_batches(batches):
             found = [[place[t] for t in features(text, terms) if t in place] for text in texts_of(batch["text"])]
             telling = [sum(odds[names[k]] > 3 and not names[k].endswith("*") for k in row) for row in found]
             levels = [int(label > 0) and 1 + sum(n >= least for least in grades) for n, label in zip(telling, batch["label"].to_pylist())]
@@ -156,7 +157,7 @@ def grade_documents(docs: DataFrame, model: Severity) -> DataFrame:
 
     def score(batches):
         terms = _known_terms(model)
-        for batch in batches:
+        for batch in small_batches(batches):
             above = model.above(texts_of(batch["text"]), terms)
             yield pa.record_batch([batch["doc_id"], pa.array(above.sum(1)), pa.array(above[:, 0]), pa.array(above[:, 0] >= 0.5)], names=["doc_id", "severity", "p_toxic", "toxic"])
 
@@ -167,6 +168,7 @@ def drop_toxic(docs: DataFrame, model: Severity) -> DataFrame:
     """The rows of ``docs`` that are more likely clean than toxic, with all their columns."""
 
     def chooser():
+        forget_encoders()
         terms = _known_terms(model)
         return lambda text: model.above(texts_of(text), terms)[:, 0] < 0.5
 
