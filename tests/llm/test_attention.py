@@ -92,3 +92,14 @@ def test_weights_are_trained_on_all_windows(spark):
 
 def test_empty_table(spark):
     assert model.score_texts(spark.createDataFrame([], DOCUMENT), TOKENIZER).count() == 0
+
+
+def test_large_weights_give_finite_probabilities():
+    classes = model.Classes.from_counts(np.arange(3000.0))
+    w = {name: value * 40 for name, value in model.start_weights(classes).items()}
+    inputs = np.random.default_rng(5).integers(0, 2048, (3, model.WINDOW))
+    p, _ = model.forward(w, inputs)
+    assert np.isfinite(p).all() and np.allclose(p.sum(-1), 1, atol=1e-4)
+    # What comes after a position has no part in it.
+    inputs[:, -1] = 7
+    assert np.allclose(model.forward(w, inputs)[0][:, :-1], p[:, :-1], atol=1e-4)

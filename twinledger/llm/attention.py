@@ -149,7 +149,10 @@ def windows(texts: list[np.ndarray], end: int) -> tuple[np.ndarray, np.ndarray,
 
 
 SHAPES = {"embedding": (EMBEDDED, WIDTH), "place": (WINDOW, WIDTH), "query": (WIDTH, WIDTH), "key": (WIDTH, WIDTH), "value": (WIDTH, WIDTH), "own": (WIDTH, CLASSES), "seen": (WIDTH, CLASSES), "bias": (CLASSES,)}
-_MASK = np.where(np.arange(WINDOW) <= np.arange(WINDOW - STEP, WINDOW)[:, None], 0, -1e9).astype("f4")
+#: Which positions each scored one attends to: itself and those before.
+_BEFORE = (np.arange(WINDOW) <= np.arange(WINDOW - STEP, WINDOW)[:, None]).astype("f4")
+#: The places of each embedding's values among all.
+_PLACES = np.arange(EMBEDDED * WIDTH).reshape(EMBEDDED, WIDTH)
 
 
 def start_weights(classes: Classes) -> dict[str, np.ndarray]:
@@ -159,55 +162,104 @@ def start_weights(classes: Classes) -> dict[str, np.ndarray]:
     return weights | {"bias": classes.prior.copy()}
 
 
-def _softmax(x: np.ndarray) -> np.ndarray:
-    x -= x.max(-1, keepdims=True)
+def _exp(x: np.ndarray, there: np.ndarray | None = None) -> np.ndarray:
+    """exp(x) where ``there`` is 1, else 0; in place, and up to a factor for each row, which keeps large values finite."""
+    if x.size and max(x.max(), -x.min()) > 60:
+        if there is not None:
+            x[:, there == 0] = -np.inf
+        x -= x.max(-1, keepdims=True)
     np.exp(x, out=x)
-    x /= x.sum(-1, keepdims=True)
+    if there is not None:
+        x *= there
     return x
 
 
+def _row_sums(x: np.ndarray) -> np.ndarray:
+    """Sums over the last axis, which stays; a product is much faster than ``sum`` for short rows."""
+    return (x.reshape(-1, x.shape[-1]) @ np.ones(x.shape[-1], x.dtype)).reshape(*x.shape[:-1], 1)
+
+
+def _joined(w: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """The weights that are applied together: query (scaled), key and value; own and seen."""
+    return np.hstack([w["query"] * np.float32(WIDTH**-0.5), w["key"], w["value"]]), np.vstack([w["own"], w["seen"]])
+
+
 def forward(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
     """Class probabilities at the last STEP positions of each window (ids by embedding), and what led to them."""
-    x = w["embedding"][inputs] + w["place"]
-    last = x[:, WINDOW - STEP :]
-    query, key, value = last @ w["query"], x @ w["key"], x @ w["value"]
-    attention = _softmax(query @ key.transpose(0, 2, 1) * np.float32(WIDTH**-0.5) + _MASK)
-    seen = attention @ value
-    return _softmax(last @ w["own"] + seen @ w["seen"] + w["bias"]), (x, last, query, key, value, attention, seen)
+    p, led = odds(w, inputs)
+    p /= _row_sums(p)
+    return p, led
+
+
+def odds(w: dict[str, np.ndarray], inputs: np.ndarray) -> tuple:
+    """As ``forward``, with class probabilities up to a factor for each position."""
+    read, write = _joined(w)
+    x = w["embedding"].take(inputs, axis=0)
+    x += w["place"]
+    mixed = (x.reshape(-1, WIDTH) @ read).reshape(len(x), WINDOW, 3 * WIDTH)
+    query, key, value = mixed[:, WINDOW - STEP :, :WIDTH], mixed[..., WIDTH : 2 * WIDTH], mixed[..., 2 * WIDTH :]
+    attention = _exp(query @ key.transpose(0, 2, 1), _BEFORE)
+    attention /= _row_sums(attention)
+    hidden = np.concatenate([x[:, WINDOW - STEP :], attention @ value], axis=2)
+    p = hidden.reshape(-1, 2 * WIDTH) @ write
+    p += w["bias"]
+    return _exp(p).reshape(len(x), STEP, CLASSES), (x, query, key, value, attention, hidden)
 
 
 def gradients(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray) -> dict[str, np.ndarray]:
     """Gradients of the mean negative log probability of the target classes (-1: not scored)."""
-    p, (x, last, query, key, value, attention, seen) = forward(w, inputs)
-    there = targets >= 0
-    d = p * there[..., None]
-    b, s = np.nonzero(there)
-    d[b, s, targets[b, s]] -= 1
-    d /= max(len(b), 1)
-    flat = lambda a: a.reshape(-1, a.shape[-1])
-    d_seen = d @ w["seen"].T
-    d_attention = d_seen @ value.transpose(0, 2, 1)
-    d_scores = attention * (d_attention - (attention * d_attention).sum(-1, keepdims=True)) * np.float32(WIDTH**-0.5)
-    d_query, d_key, d_value = d_scores @ key, d_scores.transpose(0, 2, 1) @ query, attention.transpose(0, 2, 1) @ d_seen
-    d_x = d_key @ w["key"].T + d_value @ w["value"].T
-    d_x[:, WINDOW - STEP :] += d_query @ w["query"].T + d @ w["own"].T
-    flat_x, places = flat(d_x), inputs.reshape(-1)
-    embedding = np.stack([np.bincount(places, column, EMBEDDED) for column in flat_x.T], axis=1)
+    p, (x, query, key, value, attention, hidden) = forward(w, inputs)
+    read, write = _joined(w)
+    goal, d = targets.reshape(-1), p.reshape(-1, CLASSES)
+    scored = np.flatnonzero(goal >= 0)
+    d[goal < 0] = 0
+    d[scored, goal[scored]] -= 1
+    d /= max(len(scored), 1)
+    d_hidden = (d @ write.T).reshape(hidden.shape)
+    d_seen = d_hidden[..., WIDTH:]
+    d_scores = d_seen @ value.transpose(0, 2, 1)
+    d_scores -= _row_sums(d_seen * hidden[..., WIDTH:])
+    d_scores *= attention
+    d_mixed = np.zeros((len(x), WINDOW, 3 * WIDTH), x.dtype)
+    d_mixed[:, WINDOW - STEP :, :WIDTH] = d_scores @ key
+    d_mixed[..., WIDTH : 2 * WIDTH] = d_scores.transpose(0, 2, 1) @ query
+    d_mixed[..., 2 * WIDTH :] = attention.transpose(0, 2, 1) @ d_seen
+    d_x = (d_mixed.reshape(-1, 3 * WIDTH) @ read.T).reshape(x.shape)
+    d_x[:, WINDOW - STEP :] += d_hidden[..., :WIDTH]
+    places = _PLACES.take(inputs, axis=0)
+    d_read, d_write = (x.transpose(0, 2, 1) @ d_mixed).sum(0), (hidden.transpose(0, 2, 1) @ p).sum(0)
     return {
-        "embedding": embedding, "place": d_x.sum(0), "query": flat(last).T @ flat(d_query), "key": flat(x).T @ flat(d_key), "value": flat(x).T @ flat(d_value),
-        "own": flat(last).T @ flat(d), "seen": flat(seen).T @ flat(d), "bias": flat(d).sum(0),
+        "embedding": np.bincount(places.reshape(-1), d_x.reshape(-1), EMBEDDED * WIDTH).reshape(EMBEDDED, WIDTH), "place": d_x.sum(0),
+        "query": d_read[:, :WIDTH] * np.float32(WIDTH**-0.5), "key": d_read[:, WIDTH : 2 * WIDTH], "value": d_read[:, 2 * WIDTH :],
+        "own": d_write[:WIDTH], "seen": d_write[WIDTH:], "bias": d.sum(0),
     }
 
 
 def train(w: dict[str, np.ndarray], inputs: np.ndarray, targets: np.ndarray, state: dict, batch: int = 64, rate: float = 0.01) -> None:
     """One pass of Adam over the windows, in place."""
+    values = np.concatenate([w[name].reshape(-1) for name in SHAPES])
+    ends = np.cumsum([math.prod(shape) for shape in SHAPES.values()])[:-1]
+    now = {name: part.reshape(shape) for (name, shape), part in zip(SHAPES.items(), np.split(values, ends))}
+    # In doubles, as small squares would be subnormal in single precision, which is slow.
+    mean, square = state.setdefault("mean", np.zeros(len(values))), state.setdefault("square", np.zeros(len(values)))
     for at in range(0, len(inputs), batch):
         state["step"] = step = state.get("step", 0) + 1
-        for name, g in gradients(w, inputs[at : at + batch], targets[at : at + batch]).items():
-            mean, square = state.get(name, (0.0, 0.0))
-            mean, square = 0.9 * mean + 0.1 * g, 0.99 * square + 0.01 * g * g
-            state[name] = mean, square
-            w[name] -= (rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-8)).astype("f4")
+        found = gradients(now, inputs[at : at + batch], targets[at : at + batch])
+        g = np.concatenate([found[name].reshape(-1) for name in SHAPES], dtype="f8")
+        mean *= 0.9
+        mean += 0.1 * g
+        g *= g
+        g *= 0.01
+        square *= 0.99
+        square += g
+        change = np.sqrt(square)
+        change *= (1 - 0.99**step) ** -0.5
+        change += 1e-8
+        np.divide(mean, change, out=change)
+        change *= rate / (1 - 0.9**step)
+        values -= change.astype(values.dtype)
+    for name in SHAPES:
+        w[name][...] = now[name]
 
 
 def train_everywhere(rows: DataFrame, classes) -> dict[str, np.ndarray]:
@@ -237,14 +289,14 @@ def train_everywhere(rows: DataFrame, classes) -> dict[str, np.ndarray]:
     return {name: part.reshape(shape).astype("f4") for (name, shape), part in zip(SHAPES.items(), np.split(mean, ends))}
 
 
-def text_scores(w: dict[str, np.ndarray], classes: Classes, texts: list[np.ndarray], batch: int = 128) -> np.ndarray:
+def text_scores(w: dict[str, np.ndarray], classes: Classes, texts: list[np.ndarray], batch: int = 64) -> np.ndarray:
     """The log10 probability of each text, its end included."""
     inputs, targets, text = windows(texts, len(classes.group) - 1)
     sums = np.zeros(len(inputs))
     for at in range(0, len(inputs), batch):
         goal = targets[at : at + batch]
-        p, _ = forward(w, classes.embedded[inputs[at : at + batch]])
-        of_class = np.take_along_axis(p, classes.group[goal][..., None], 2)[..., 0]
+        p, _ = odds(w, classes.embedded[inputs[at : at + batch]])
+        of_class = p.reshape(-1)[classes.group[goal] + np.arange(goal.size).reshape(goal.shape) * CLASSES] / _row_sums(p)[..., 0]
         sums[at : at + batch] = ((np.log(np.maximum(of_class, 1e-30)) + classes.within[goal]) * (goal >= 0)).sum(1, dtype="f8")
     return np.bincount(text, sums, len(texts)) / math.log(10)
 
