@@ -302,3 +302,38 @@ def test_loads_are_counted_once_and_summed_once_for_each_step(spark, scratch_dir
     loads.run_incremental(spark, f, t)
     assert len(counted) == 1 and len(replaced) > 2
     assert not any("Aggregate" in rows._jdf.queryExecution().optimizedPlan().toString() for rows in replaced)
+
+
+def test_loads_taken_in_together_share_one_pass_and_each_step_is_published(spark, scratch_dir, monkeypatch):
+    f = feeds_of(spark, GOLDEN_IN, GOLDEN_ZEBRA)
+    # Made-up late rows: one without an amount that comes twice, and the counterparts of two January top-ups.
+    late = [(None, None, None, None, None, "W", None, "u91", "BASIC", "2024", "03", "20240101")] * 2
+    late += [(None, None, None, None, 5.0, "W", None, n, "BASIC", "2024", "04", "20240102") for n in ("u92", None)]
+    early = [(n, None, None, None, "CA Wave", 5, None, "BASIC", *[None] * 8, "2024", "01", "20240102") for n in ("u92", None)]
+    f = tp.Feeds(f.in_raw.unionByName(spark.createDataFrame(early, IN_FEED_SCHEMA)), f.zebra_raw.unionByName(spark.createDataFrame(late, ZEBRA_FEED_SCHEMA)), f.types)
+    t = publish.Targets(os.path.join(scratch_dir, "steps"), "t_detail_steps", "t_summary_steps").resolved()
+    grouped, published, group, note = [], [], tp.grouped, loads.LoadBook.note
+
+    def noted(book, deliveries, *rest):
+        published.append((set(deliveries), rows_of(spark.table(t.detail_table)), rows_of(spark.table(t.summary_table))))
+        note(book, deliveries, *rest)
+
+    monkeypatch.setattr(tp, "grouped", lambda rows, keys: grouped.append(keys) or group(rows, keys))
+    monkeypatch.setattr(loads.LoadBook, "note", noted)
+    loads.run_incremental(spark, f, t)
+    assert len(published) > 3 and grouped.count(tp.MATCH_COLUMNS) == 1
+
+    arrived = set()
+    for taken, detail_rows, summary_rows in published:
+        arrived |= taken
+        so_far = [raw.where(loads.load_key().isin([load for owner, load in arrived if owner == side])) for side, raw in ((tp.IN_SIDE, f.in_raw), (tp.ZEBRA_SIDE, f.zebra_raw))]
+        detail = tp.detail(*tp.conformed_sides(tp.Feeds(*so_far, f.types)))
+        assert detail_rows == _nullif_partitions(rows_of(detail), tp.DETAIL_COLUMNS)
+        assert summary_rows == _nullif_partitions(rows_of(tp.summary_unordered(detail)), tp.SUMMARY_COLUMNS)
+
+
+def test_steps_are_joined_until_a_load_is_replaced():
+    a, b, c = [("IN", "202401")], [("IN", "202402")], [("IN", "202403")]
+    assert loads.joint_steps([a, b, c], {}) == [[a, b, c]]
+    assert loads.joint_steps([a, b, c], {b[0]: "earlier"}) == [[a], [b, c]]
+    assert loads.joint_steps([a, b, a], {}) == [[a, b], [a]]

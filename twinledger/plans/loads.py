Loads: find what only one feed has once for all steps

Symptom: reconcile_incremental_loads shuffled 692 MB for 91 MB of feeds. Every month's step shuffled all top-ups of the days it touched again, and the last load touches nearly all days.
Evidence: In Spark's event log, the steps' groupings of stored counts took 342 of the 692 MB; 5.3 million different top-ups were shuffled 12.4 million times.
Fix: One grouping now finds the step since which each feed has a top-up. Each step reads its days' one-sided top-ups from that result. A step that replaces an earlier delivery starts a new grouping.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 2191 -> 1599 s, shuffle 6.90 -> 3.64 GB, spill 0.00 -> 0.00 GB, read 1.81 -> 1.23 GB, longest task 25 -> 21 s, peak JVM execution memory of a task 872 -> 503 MB; at 6 GB of input CPU 9223 -> 7253 s, shuffle 41.57 -> 21.90 GB, spill 0.00 -> 0.00 GB, read 11.05 -> 7.19 GB, longest task 51 -> 42 s, peak JVM execution memory of a task 1275 -> 638 MB; with hot keys, at 1 GB of input CPU 2128 -> 2020 s, shuffle 6.48 -> 4.14 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.40 GB, longest task 24 -> 36 s, peak JVM execution memory of a task 738 -> 537 MB.

@@ -3,10 +3,11 @@
 A load is the rows of one feed stored with one year and month.  Each delivery
 of a load is conformed once and kept as copy counts in folders by delivery and
 day; a record names the delivery that counts for each load.  Taking in a load
-reads the counts of the days it touches and replaces those days in both
-published tables.  A load delivered again takes the place of its earlier
-delivery, whose counts then no longer count.  Nothing else is read or written,
-however long the history is.
+replaces the days it touches in both published tables.  Loads that are taken in
+one after another share one pass over the counts of all their days, which finds
+the step since which each feed has a top-up.  A load delivered again takes the
+place of its earlier delivery, whose counts then no longer count.  Nothing else
+is read or written, however long the history is.
 
 A delivery is recorded after both tables hold it, so a run that stopped part
 way takes the same loads in again and ends the same.
@@ -15,7 +16,8 @@ way takes the same loads in again and ends the same.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterable
+from collections import defaultdict
+from collections.abc import Container, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,6 +38,12 @@ COUNTS_SCHEMA = (
     "numero string, type_recharge string, formule string, montant double, day string, "
     f"{diff.LEFT_COPIES} long, {diff.RIGHT_COPIES} long, delivery string, day_part string"
 )
+#: For each feed's copies, the column with the first step at which the feed has a top-up.
+SINCE = {diff.LEFT_COPIES: "in_since", diff.RIGHT_COPIES: "zebra_since"}
+SINCE_SCHEMA = (
+    "numero string, type_recharge string, formule string, montant double, day string, "
+    f"{', '.join(f'{c} long' for c in SINCE.values())}, day_part string"
+)
 RECORD_SCHEMA = "side string, load string, delivery string, rows long, step long"
 
 
@@ -105,6 +113,41 @@ class LoadBook:
         stored = stored.where(F.col("delivery").isin(list(deliveries)))
         return stored if parts is None else stored.where(F.col("day_part").isin(parts))
 
+    def days(self, deliveries: Iterable[str]) -> dict[str, set[str]]:
+        """The day folders of each of some deliveries."""
+        found = defaultdict(set)
+        for row in self.counts(deliveries).select("delivery", "day_part").distinct().collect():  # bounded by the calendar
+            found[row.delivery].add(row.day_part)
+        return found
+
+    def one_sided(self, since: dict[str, int], parts: list[str], folder: str) -> DataFrame:
+        """The top-ups of some days that only one feed has after some step, with the step since which each feed has them.
+
+        ``since`` gives the step at which each delivery begins to count.  The
+        rows are kept in ``folder`` by day, so a step reads its own days only.
+        """
+        starts = self.spark.createDataFrame(list(since.items()), "delivery string, step long")
+        rows = self.counts(since, parts).join(F.broadcast(starts), "delivery")  # one row for each load
+        steps = rows.select(*tp.MATCH_COLUMNS, *[F.when(F.col(copies) > 0, F.col("step")).alias(c) for copies, c in SINCE.items()])
+        first = tp.grouped(steps, tp.MATCH_COLUMNS).agg(*[F.min(c).alias(c) for c in SINCE.values()])
+        apart = first.where(~F.equal_null(*SINCE.values())).hint("rebalance", "day")
+        apart.withColumn("day_part", day_part()).write.mode("overwrite").partitionBy("day_part").parquet(folder)
+        return self.spark.read.schema(SINCE_SCHEMA).parquet(folder)
+
+
+def joint_steps(steps: list[list[Load]], known: Container[Load]) -> list[list[list[Load]]]:
+    """``steps`` in groups of which only the first step replaces loads taken in before.
+
+    The other steps of a group only add top-ups, so a feed that has one keeps it to the group's end.
+    """
+    groups, seen = [], set()
+    for step in steps:
+        if not groups or any(load in known or load in seen for load in step):
+            groups.append([])
+        groups[-1].append(step)
+        seen.update(step)
+    return groups
+
 
 def replace_days(spark: SparkSession, fresh: DataFrame, present: DataFrame, parts: list[str], table: str) -> None:
     """Replace the days of ``parts`` in a published table with the rows of ``fresh``; other days stay as they are.
@@ -140,24 +183,29 @@ def take_in(spark: SparkSession, f: tp.Feeds, targets: Targets, steps: list[list
     record = book.record()
     counting = {load: row["delivery"] for load, row in record.items()}
     last = max((row["step"] for row in record.values()), default=0)
-    names = book.add(f, [load for step in steps for load in step]) if steps else {}
-    for number, step in enumerate(steps, last + 1):
-        new = {load: names[load] for load in step}
-        changed = [*new.values(), *(counting[load] for load in step if load in counting)]
-        parts = [row.day_part for row in book.counts(changed).select("day_part").distinct().collect()]  # bounded by the calendar
-        counting |= new
-        if parts:
-            known = tp.grouped(book.counts(counting.values(), parts), tp.MATCH_COLUMNS).agg(*[F.sum(c).alias(c) for c in (diff.LEFT_COPIES, diff.RIGHT_COPIES)])
-            known = known.withColumns({"year": year_of_day("day"), "month": month_of_day("day")})
-            staged = f"{t.root}/load-steps/{next(iter(new.values()))}"
-            tp.detail_from_counts(known).write.mode("overwrite").parquet(staged)
-            detail = spark.read.schema(DETAIL_SCHEMA).parquet(staged)
-            # The summary has the same days in far fewer rows, so the detail is read once for it and once for its own table.
-            tp.summary_unordered(detail).write.mode("overwrite").parquet(f"{staged}-summary")
-            summary = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{staged}-summary")
-            replace_days(spark, detail, summary, parts, t.detail_table)
-            replace_days(spark, summary, summary, parts, t.summary_table)
-        book.note(new, sizes, number)
+    if not steps:
+        return spark.table(t.detail_table)
+    names = book.add(f, [load for step in steps for load in step])
+    days = book.days([*names.values(), *(counting[load] for load in names if load in counting)])
+    number, staging = last, f"{t.root}/load-steps/{uuid.uuid4().hex[:12]}"
+    for group in joint_steps(steps, counting):
+        touched = [{part for load in step for name in (names[load], counting.get(load)) for part in days.get(name, ())} for step in group]
+        counting |= {load: names[load] for step in group for load in step}
+        begun = {names[load]: n for n, step in enumerate(group, number + 1) for load in step}
+        since = {name: begun.get(name, 0) for name in counting.values()}
+        one_sided = book.one_sided(since, sorted(set().union(*touched)), f"{staging}/one-sided-{number}")
+        for step, parts in zip(group, map(sorted, touched), strict=True):
+            number += 1
+            if parts:
+                held = {copies: F.coalesce(F.col(c) <= number, F.lit(False)).cast("long") for copies, c in SINCE.items()}
+                known = one_sided.where(F.col("day_part").isin(parts)).withColumns({**held, "year": year_of_day("day"), "month": month_of_day("day")})
+                detail = tp.detail_from_counts(known)
+                # The summary has the same days in far fewer rows, so it is stored once for all that read it.
+                tp.summary_unordered(detail).write.mode("overwrite").parquet(f"{staging}/summary-{number}")
+                summary = spark.read.schema(SUMMARY_SCHEMA).parquet(f"{staging}/summary-{number}")
+                replace_days(spark, detail, summary, parts, t.detail_table)
+                replace_days(spark, summary, summary, parts, t.summary_table)
+            book.note({load: names[load] for load in step}, sizes, number)
     return spark.table(t.detail_table)
 
 
