@@ -8,7 +8,9 @@ import pytest
 from fixtures import GOLDEN_IN, GOLDEN_ZEBRA, feeds_of, rows_of, write_data_dir
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.readwriter import DataFrameWriter
 
+from twinledger.operators import diff
 from twinledger.plans import loads, publish
 from twinledger.plans import topup as tp
 from twinledger.sources import feeds, sinks
@@ -337,3 +339,26 @@ def test_steps_are_joined_until_a_load_is_replaced():
     assert loads.joint_steps([a, b, c], {}) == [[a, b, c]]
     assert loads.joint_steps([a, b, c], {b[0]: "earlier"}) == [[a], [b, c]]
     assert loads.joint_steps([a, b, a], {}) == [[a, b], [a]]
+
+
+def test_a_delivery_is_stored_with_one_shuffle_and_keeps_every_copy(spark, scratch_dir, monkeypatch):
+    f = feeds_of(spark, GOLDEN_IN * 2, GOLDEN_ZEBRA * 3)
+    book, plans, write = loads.LoadBook(spark, scratch_dir), [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *to: plans.append(w._df._jdf.queryExecution().executedPlan().toString()) or write(w, *to))
+    names = book.add(f, loads.load_sizes(f))
+    assert [plan.count("Exchange") for plan in plans] == [1]
+    copies = [diff.LEFT_COPIES, diff.RIGHT_COPIES]
+    stored = book.counts(names.values()).groupBy(*tp.MATCH_COLUMNS).agg(*[F.sum(c).alias(c) for c in copies])
+    assert rows_of(stored) == rows_of(tp.copy_counts(*tp.conformed_sides(f)).select(*tp.MATCH_COLUMNS, *copies))
+
+
+def test_one_step_stages_its_rows_without_a_further_shuffle(spark, scratch_dir, monkeypatch):
+    f = feeds_of(spark, GOLDEN_IN, GOLDEN_ZEBRA)
+    book = loads.LoadBook(spark, scratch_dir)
+    names = book.add(f, loads.load_sizes(f))
+    plans, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda w, *to: plans.append(w._df._jdf.queryExecution().executedPlan().toString()) or write(w, *to))
+    parts = sorted(set().union(*book.days(names.values()).values()))
+    staged = [book.one_sided(dict.fromkeys(names.values(), 1), parts, f"{scratch_dir}/staged-{by_day}", by_day) for by_day in (False, True)]
+    assert [plan.count(" Exchange") for plan in plans] == [1, 2]
+    assert rows_of(staged[0]) == rows_of(staged[1]) and staged[0].count() == tp.detail(*tp.conformed_sides(f)).count()

@@ -88,22 +88,26 @@ class LoadBook:
         self.spark.createDataFrame(rows, RECORD_SCHEMA).coalesce(1).write.mode("append").parquet(f"{self.root}/load-record")
 
     def add(self, f: tp.Feeds, loads: Iterable[Load]) -> dict[Load, str]:
-        """Conform ``loads`` in one pass over each feed and write their copy counts; returns the new deliveries' names."""
+        """Conform ``loads`` in one pass over each feed and write their copy counts; returns the new deliveries' names.
+
+        Each row counts for itself.  Equal top-ups come together where days are
+        compared, across loads, so they need no shuffle of their own here.
+        """
         run = uuid.uuid4().hex[:12]
         names = {load: f"{run}-{load[0]}-{load[1]}" for load in loads}
-        counted = []
+        sides = []
         for side, raw, conform in ((tp.IN_SIDE, f.in_raw, tp.conform_in), (tp.ZEBRA_SIDE, f.zebra_raw, tp.conform_zebra)):
             wanted = raw.withColumn("load", load_key()).where(F.col("load").isin([load for owner, load in names if owner == side]))
-            counted.append(
-                tp.grouped(conform(wanted, f.types, further=["load"]), [*tp.MATCH_COLUMNS, "load"]).agg(F.count("*").alias("n")).select(
-                    *tp.MATCH_COLUMNS,
-                    (F.col("n") if side == tp.IN_SIDE else F.lit(0).cast("long")).alias(diff.LEFT_COPIES),
-                    (F.col("n") if side == tp.ZEBRA_SIDE else F.lit(0).cast("long")).alias(diff.RIGHT_COPIES),
-                    F.concat(F.lit(f"{run}-{side}-"), "load").alias("delivery"),
-                    day_part().alias("day_part"),
-                )
-            )
-        rows = counted[0].unionByName(counted[1]).hint("rebalance", "delivery", "day_part")
+            sides.append(conform(wanted, f.types, further=["load"]).select(*tp.MATCH_COLUMNS, F.lit(side).alias("side"), "load"))
+        # The other columns follow from these, so they are added after the shuffle.
+        rows = sides[0].unionByName(sides[1]).hint("rebalance", "side", "load", "day")
+        rows = rows.select(
+            *tp.MATCH_COLUMNS,
+            (F.col("side") == tp.IN_SIDE).cast("long").alias(diff.LEFT_COPIES),
+            (F.col("side") == tp.ZEBRA_SIDE).cast("long").alias(diff.RIGHT_COPIES),
+            F.concat_ws("-", F.lit(run), "side", "load").alias("delivery"),
+            day_part().alias("day_part"),
+        )
         rows.write.mode("append").partitionBy("delivery", "day_part").parquet(f"{self.root}/load-counts")
         return names
 
@@ -120,18 +124,20 @@ class LoadBook:
             found[row.delivery].add(row.day_part)
         return found
 
-    def one_sided(self, since: dict[str, int], parts: list[str], folder: str) -> DataFrame:
+    def one_sided(self, since: dict[str, int], parts: list[str], folder: str, by_day: bool) -> DataFrame:
         """The top-ups of some days that only one feed has after some step, with the step since which each feed has them.
 
         ``since`` gives the step at which each delivery begins to count.  The
-        rows are kept in ``folder`` by day, so a step reads its own days only.
+        rows are kept in ``folder``; ``by_day`` costs a shuffle and lets each of
+        several steps read its own days only.
         """
         starts = self.spark.createDataFrame(list(since.items()), "delivery string, step long")
         rows = self.counts(since, parts).join(F.broadcast(starts), "delivery")  # one row for each load
         steps = rows.select(*tp.MATCH_COLUMNS, *[F.when(F.col(copies) > 0, F.col("step")).alias(c) for copies, c in SINCE.items()])
         first = tp.grouped(steps, tp.MATCH_COLUMNS).agg(*[F.min(c).alias(c) for c in SINCE.values()])
-        apart = first.where(~F.equal_null(*SINCE.values())).hint("rebalance", "day")
-        apart.withColumn("day_part", day_part()).write.mode("overwrite").partitionBy("day_part").parquet(folder)
+        apart = first.where(~F.equal_null(*SINCE.values()))
+        staged = (apart.hint("rebalance", "day") if by_day else apart).withColumn("day_part", day_part()).write.mode("overwrite")
+        (staged.partitionBy("day_part") if by_day else staged).parquet(folder)
         return self.spark.read.schema(SINCE_SCHEMA).parquet(folder)
 
 
@@ -193,7 +199,7 @@ def take_in(spark: SparkSession, f: tp.Feeds, targets: Targets, steps: list[list
         counting |= {load: names[load] for step in group for load in step}
         begun = {names[load]: n for n, step in enumerate(group, number + 1) for load in step}
         since = {name: begun.get(name, 0) for name in counting.values()}
-        one_sided = book.one_sided(since, sorted(set().union(*touched)), f"{staging}/one-sided-{number}")
+        one_sided = book.one_sided(since, sorted(set().union(*touched)), f"{staging}/one-sided-{number}", by_day=len(group) > 1)
         for step, parts in zip(group, map(sorted, touched), strict=True):
             number += 1
             if parts:
